@@ -144,3 +144,12 @@ def extract_bucket_corpus(spark: SparkSession, root: str, out_root: str | None =
     return stored.join(paths.select("object_id", "written_path"), "object_id", "left").select(
         "object_id", "version_id", "object_key", "format", "status", "written_path", "message"
     )
+
+
+def resume_generation_backlog(spark: SparkSession, root: str, backend: str = "local") -> DataFrame:
+    """Lines of current text documents with no successful call yet, so a restart repeats none."""
+    lines = text_lines.split_lines(text_lines.text_documents(_listing(spark, root), latest_only=True))
+    contexts = text_lines.line_contexts(text_lines.drop_table_lines(lines)).select("version_id", "line_no", "context")
+    replies = read_table(spark, root, "model_replies")
+    done = replies.where((F.col("backend") == backend) & F.col("error").isNull()).select("version_id", "line_no")
+    return contexts.join(done, ["version_id", "line_no"], "left_anti")

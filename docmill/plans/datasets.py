@@ -45,3 +45,34 @@ def build_instruction_dataset(
 
 def instruction_dataset_rejects(replies: DataFrame, max_lines: int | None = 100) -> DataFrame:
     return ops.instruction_layout_rejects(instruction_pairs(replies, "hosted", max_lines))
+
+
+def load_edited_jsonl(spark, root: str, rejects_path: str | None = None) -> DataFrame:
+    """Reload edited JSONL lines; quarantined lines are written to a rejects table."""
+    from docmill.session import work_dir
+    from docmill.sources.jsonl import load_edited_jsonl as load
+    from docmill.sources.tables import read_table
+
+    loaded = load(read_table(spark, root, "qa_jsonl_lines"))
+    quarantined = loaded.where(F.col("status") == "quarantined").select("file_name", "line_no")
+    raw = read_table(spark, root, "qa_jsonl_lines")
+    quarantined.join(raw, ["file_name", "line_no"]).write.mode("overwrite").parquet(
+        rejects_path or work_dir(spark, "jsonl-rejects")
+    )
+    return loaded
+
+
+def publish_edited_dataset(spark, root: str, out: str | None = None, seed: int = 42) -> DataFrame:
+    """Publish ok edited records as split partitions and return what was published."""
+    from docmill.session import work_dir
+    from docmill.sinks.datasets import publish_splits
+    from docmill.sources.jsonl import load_edited_jsonl as load
+    from docmill.sources.jsonl import publishable_records
+    from docmill.sources.tables import read_table
+
+    records = publishable_records(load(read_table(spark, root, "qa_jsonl_lines")), seed)
+    target = out or work_dir(spark, "edited-dataset")
+    publish_splits(records, target)
+    return spark.read.parquet(target).select(
+        "file_name", "line_no", "layout", "question", "input", "answer", "source", "split"
+    )
