@@ -153,3 +153,27 @@ def resume_generation_backlog(spark: SparkSession, root: str, backend: str = "lo
     replies = read_table(spark, root, "model_replies")
     done = replies.where((F.col("backend") == backend) & F.col("error").isNull()).select("version_id", "line_no")
     return contexts.join(done, ["version_id", "line_no"], "left_anti")
+
+
+def scan_docx_blocks(spark: SparkSession, root: str) -> DataFrame:
+    from docmill.sources.office import scan_docx_blocks as scan
+
+    return scan(_listing(spark, root))
+
+
+def scan_slide_runs(spark: SparkSession, root: str) -> DataFrame:
+    from docmill.sources.office import scan_slide_runs as scan
+
+    return scan(_listing(spark, root))
+
+
+def scan_pdf_elements(spark: SparkSession, root: str) -> DataFrame:
+    from docmill.sources.pdf import scan_pdf_elements as scan
+
+    return scan(_listing(spark, root))
+
+
+def scan_hwp_records(spark: SparkSession, root: str) -> DataFrame:
+    from docmill.sources.hwp import scan_hwp_records as scan
+
+    return scan(_listing(spark, root))
