@@ -33,12 +33,9 @@ def key_suffix(key: Column) -> Column:
 
 
 def route_format(key: Column) -> Column:
-    """One of the seven routes, or 'invalid'."""
-    suffix = F.lower(key_suffix(key))
-    expr = F.lit("invalid")
-    for ext, route in ROUTES.items():
-        expr = F.when(suffix == ext, route).otherwise(expr)
-    return F.when(suffix.isNull(), "invalid").otherwise(expr)
+    """One of the seven routes, or 'invalid' (one regex evaluation and one map lookup)."""
+    routes = F.create_map(*[F.lit(x) for pair in ROUTES.items() for x in pair])
+    return F.coalesce(F.try_element_at(routes, F.lower(key_suffix(key))), F.lit("invalid"))
 
 
 def is_legacy(key: Column) -> Column:

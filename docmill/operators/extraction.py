@@ -14,7 +14,7 @@ from docmill.functions.paths import flat_out_path, is_legacy, key_area, route_fo
 from docmill.functions.text import decode_utf8, normalise_text
 from docmill.operators import assembly, pdf_layout
 from docmill.operators.routing import mark_collisions
-from docmill.sources.listing import latest_version_ids
+from docmill.sources.listing import latest_versions
 
 # Decoder table of each decoded format.
 DECODER_TABLES = {
@@ -39,11 +39,17 @@ def decoder_errors(decoded: dict[str, DataFrame]) -> DataFrame:
 
 
 def current_objects(listing: DataFrame) -> DataFrame:
-    """Current version of each object with the facts a status needs; no bytes shuffled."""
+    """Current version of each object with the facts a status needs; no bytes shuffled.
+
+    Facts are computed per listing row before the one ``max_by`` aggregate, so
+    only small columns reach the shuffle.
+    """
     key = F.col("object_key")
     fmt = route_format(key)
-    versions = listing.select(
+    facts = listing.select(
+        "object_id",
         "version_id",
+        "modified_at",
         "object_key",
         "size_bytes",
         "fetch_error",
@@ -51,8 +57,10 @@ def current_objects(listing: DataFrame) -> DataFrame:
         is_legacy(key).alias("legacy"),
         F.col("content").isNotNull().alias("fetched"),
         F.when(fmt.isin("txt", "csv"), decode_utf8(F.col("content")).isNotNull()).alias("utf8_ok"),
-    ).dropDuplicates(["version_id"])
-    return latest_version_ids(listing).join(versions, "version_id")
+    )
+    return latest_versions(
+        facts, ["object_key", "size_bytes", "fetch_error", "format", "legacy", "fetched", "utf8_ok"]
+    )
 
 
 def extraction_status(listing: DataFrame, decoded: dict[str, DataFrame]) -> DataFrame:

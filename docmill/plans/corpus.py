@@ -101,12 +101,17 @@ def extraction_status(spark: SparkSession, root: str) -> DataFrame:
     return status.select("object_id", "version_id", "object_key", "format", "status")
 
 
-def route_by_status(spark: SparkSession, root: str, rejects_path: str | None = None) -> DataFrame:
-    """Both sides from one status computation; the rejects side is written as a table."""
+def route_by_status(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Both sides from one status computation, stored once; rejects are also written alone.
+
+    The routed statuses are written to ``out``/routed and read back, so the
+    rejects table and the returned corpus/rejects split are the same rows.
+    """
     status = extraction.extraction_status(_listing(spark, root), decoded_tables(spark, root))
-    routed = extraction.route_by_status(status)
-    target = rejects_path or work_dir(spark, "rejects")
-    routed.where(F.col("destination") == "rejects").write.mode("overwrite").parquet(target)
+    target = out or work_dir(spark, "routed")
+    extraction.route_by_status(status).write.mode("overwrite").parquet(f"{target}/routed")
+    routed = spark.read.parquet(f"{target}/routed")
+    routed.where(F.col("destination") == "rejects").write.mode("overwrite").parquet(f"{target}/rejects")
     return routed
 
 

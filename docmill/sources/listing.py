@@ -52,11 +52,15 @@ def latest_version_ids(listing: DataFrame) -> DataFrame:
 
 
 def latest_versions(listing: DataFrame, columns=LISTING_COLUMNS) -> DataFrame:
-    """Listing rows of each object's current version, one per object."""
+    """Listing rows of each object's current version, one per object.
+
+    A single ``max_by`` aggregate per object: redelivered copies are identical,
+    so they cannot change the pick, and map-side partial aggregation means a
+    task forwards at most one candidate row (and one set of bytes) per object.
+    """
     cols = [c for c in dict.fromkeys(["version_id", *columns]) if c != "object_id"]
-    current = latest_version_ids(listing)
-    versions = distinct_versions(listing, cols)
-    return current.join(versions, "version_id")
+    pick = F.max_by(F.struct(*cols), F.struct("modified_at", "version_id"))
+    return listing.groupBy("object_id").agg(pick.alias("_v")).select("object_id", "_v.*")
 
 
 def with_format(df: DataFrame, key_col: str = "object_key") -> DataFrame:
