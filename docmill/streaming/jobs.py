@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docmill.functions.replies import parse_objects
+from docmill.sinks.tables import read_if_exists
 
 LISTING_SCHEMA = (
     "version_id bigint, object_id bigint, bucket string, object_key string, size_bytes bigint, "
@@ -84,7 +85,10 @@ def latest_per_key(changelog: DataFrame, keys: list[str]) -> DataFrame:
     return changelog.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("_batch")).alias("_v")).select(*keys, "_v.*")
 
 
-def _aggregate_to_changelog(agg: DataFrame, out: str, checkpoint: str, timeout_s: float | None) -> None:
+def _aggregate_to_changelog(
+    agg: DataFrame, keys: list[str], out: str, checkpoint: str, timeout_s: float | None
+) -> DataFrame:
+    """Run the aggregate to the change log and return the current result."""
     query = (
         agg.writeStream.outputMode("update")
         .foreachBatch(_changelog_writer(out))
@@ -93,6 +97,11 @@ def _aggregate_to_changelog(agg: DataFrame, out: str, checkpoint: str, timeout_s
         .start()
     )
     _run(query, timeout_s)
+    spark = agg.sparkSession
+    changelog = read_if_exists(spark, out)
+    if changelog is None:  # nothing has arrived yet
+        return spark.createDataFrame([], agg.schema)
+    return latest_per_key(changelog, keys)
 
 
 def reply_stream_pair_counts(
@@ -116,8 +125,7 @@ def reply_stream_pair_counts(
             F.sum(pairs).cast("bigint").alias("pairs"),
         )
     )
-    _aggregate_to_changelog(counts, out, checkpoint, timeout_s)
-    return latest_per_key(spark.read.parquet(out), ["version_id", "backend"])
+    return _aggregate_to_changelog(counts, ["version_id", "backend"], out, checkpoint, timeout_s)
 
 
 def hourly_reply_volume(
@@ -150,5 +158,4 @@ def hourly_reply_volume(
             (F.col("_latency_sum") / F.col("calls")).alias("mean_latency_ms"),
         )
     )
-    _aggregate_to_changelog(hourly, out, checkpoint, timeout_s)
-    return latest_per_key(spark.read.parquet(out), ["backend", "window_start"])
+    return _aggregate_to_changelog(hourly, ["backend", "window_start"], out, checkpoint, timeout_s)
