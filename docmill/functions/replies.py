@@ -27,12 +27,24 @@ def unfence(reply: Column) -> Column:
     return unicode_strip(s)
 
 
+def wrapped(reply: Column) -> Column:
+    return F.concat(F.lit("["), unfence(reply), F.lit("]"))
+
+
 def parse_objects(reply: Column) -> Column:
     """``array<map<string,string>>`` of the reply's objects, or NULL if unparseable."""
-    parsed = F.from_json(F.concat(F.lit("["), unfence(reply), F.lit("]")), OBJECTS, STRICT_JSON)
+    parsed = F.from_json(wrapped(reply), OBJECTS, STRICT_JSON)
     return F.when(F.exists(parsed, lambda m: m.isNull()), F.lit(None)).otherwise(parsed)
 
 
+def object_texts(reply: Column) -> Column:
+    """Each object of the reply as JSON text, values keeping their JSON types.
+
+    Aligned with ``parse_objects``: element i is the text of object i.
+    """
+    return F.from_json(wrapped(reply), "array<string>", STRICT_JSON)
+
+
 def ordered_entries(obj: Column) -> Column:
     """Distinct keys in first-appearance order, each with the last value given for it."""
     raw = F.map_entries(obj)

@@ -120,10 +120,26 @@ def final_pairs(replies: DataFrame, backend: str, max_line_no: int | None = None
 
 
 def generation_audit(replies: DataFrame) -> DataFrame:
-    """Every parsed pair with its line, context and the pair as JSON text."""
-    pairs = parse_responses(replies)
-    return pairs.select(
-        "reply_id", "version_id", "line_no", "backend", "context", "pair_no", R.entries_json(F.col("entries")).alias("pair")
+    """Every parsed pair with its line, context and the object as JSON text.
+
+    The JSON text is the object as the model returned it (compacted), so
+    numbers and nested values keep their JSON types; a repeated key reads
+    back with its last value.
+    """
+    parsed = with_parsed(distinct_replies(replies).where(F.col("error").isNull())).withColumn(
+        "_texts", R.object_texts(F.col("reply"))
+    )
+    exploded = parsed.select(
+        "reply_id", "version_id", "line_no", "backend", "context", "_texts", F.posexplode("objects").alias("pair_no", "_obj")
+    )
+    return exploded.select(
+        "reply_id",
+        "version_id",
+        "line_no",
+        "backend",
+        "context",
+        F.col("pair_no").cast("int").alias("pair_no"),
+        F.element_at(F.col("_texts"), F.col("pair_no") + 1).alias("pair"),
     )
 
 

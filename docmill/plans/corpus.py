@@ -85,15 +85,30 @@ def manifest_coverage(spark: SparkSession, root: str) -> DataFrame:
     return catalog.manifest_coverage(_listing(spark, root), read_table(spark, root, "source_manifest"))
 
 
-def upsert_object_catalog(spark: SparkSession, root: str) -> DataFrame:
-    return catalog.upsert_object_catalog(_listing(spark, root))
+def upsert_object_catalog(spark: SparkSession, root: str, catalog_path: str | None = None) -> DataFrame:
+    """Merge the listing into the catalog table (a fresh one unless a path is given)."""
+    from docmill.plans.incremental import merge_into_catalog
+
+    return merge_into_catalog(spark, _listing(spark, root), catalog_path or work_dir(spark, "catalog"))
 
 
 DEFAULT_SINCE = dt.datetime(2025, 1, 1)
 
 
-def changed_objects_since(spark: SparkSession, root: str, since: dt.datetime = DEFAULT_SINCE) -> DataFrame:
-    return catalog.changed_objects_since(_listing(spark, root), since)
+def changed_objects_since(
+    spark: SparkSession,
+    root: str,
+    since: dt.datetime = DEFAULT_SINCE,
+    state_path: str | None = None,
+    out: str | None = None,
+) -> DataFrame:
+    """New or changed versions since the committed mark (``since`` on a first run)."""
+    from docmill.plans.incremental import ingest_changed_objects
+
+    base = work_dir(spark, "changes")
+    return ingest_changed_objects(
+        spark, _listing(spark, root), state_path or f"{base}/state", out or f"{base}/changes", since
+    )
 
 
 def extraction_status(spark: SparkSession, root: str) -> DataFrame:

@@ -165,3 +165,21 @@ def test_reply_streams(spark, scratch):
     hourly = jobs.hourly_reply_volume(spark, src, os.path.join(scratch, "h"), os.path.join(scratch, "hc"), glob="*.parquet")
     got = {(r.backend, r.window_start): (r.calls, r.failed, r.mean_latency_ms) for r in hourly.collect()}
     assert got == {("local", dt.datetime(2024, 5, 1, 10)): (2, 1, 200.0), ("hosted", dt.datetime(2024, 5, 1, 11)): (1, 0, 50.0)}
+
+
+def test_catalog_job_and_high_water_mark(spark, scratch):
+    from docmill.plans.incremental import ingest_changed_objects, merge_into_catalog
+
+    rows = listing_rows()
+    cat = os.path.join(scratch, "catalog")
+    merge_into_catalog(spark, spark.createDataFrame(rows[:2], LISTING), cat)
+    merged = merge_into_catalog(spark, spark.createDataFrame(rows, LISTING), cat)
+    again = merge_into_catalog(spark, spark.createDataFrame(rows[2:], LISTING), cat)
+    assert {tuple(r) for r in merged.collect()} == {tuple(r) for r in again.collect()}
+    assert merged.count() == 3
+
+    state, out = os.path.join(scratch, "mark"), os.path.join(scratch, "changes")
+    first = ingest_changed_objects(spark, spark.createDataFrame(rows[:3], LISTING), state, out, dt.datetime(2024, 1, 1))
+    assert sorted(r.version_id for r in first.collect()) == [1, 2]
+    second = ingest_changed_objects(spark, spark.createDataFrame(rows, LISTING), state, out, dt.datetime(2024, 1, 1))
+    assert sorted((r.version_id, r.change) for r in second.collect()) == [(3, "new"), (4, "new")]

@@ -96,3 +96,13 @@ def test_final_reply_prefers_success_then_attempt(spark):
     df = df.withColumn("received_at", F.current_timestamp())
     out = ops.select_final_reply(df).collect()
     assert [(r.line_no, r.reply_id, r.attempts) for r in out] == [(0, 3, 3)]
+
+
+def test_audit_pair_text_keeps_types_and_last_values(spark):
+    import json
+
+    df = replies_df(spark, ['```json\n{"q":"x","n":1.5,"q":"y"},{"a":{"b":[1,2]}}\n```'])
+    rows = sorted(ops.generation_audit(df).collect(), key=lambda r: r.pair_no)
+    first = json.loads(rows[0].pair)
+    assert list(first.items()) == [("q", "y"), ("n", 1.5)]
+    assert json.loads(rows[1].pair) == {"a": {"b": [1, 2]}}
