@@ -32,9 +32,16 @@ def wrapped(reply: Column) -> Column:
 
 
 def parse_objects(reply: Column) -> Column:
-    """``array<map<string,string>>`` of the reply's objects, or NULL if unparseable."""
+    """``array<map<string,string>>`` of the reply's objects, or NULL if unparseable.
+
+    The JSON reader stops after the closing bracket, so text after it would be
+    ignored; requiring the unfenced reply to be empty or to start with '{' and
+    end with '}' rejects such tails.
+    """
+    body = unfence(reply)
+    shaped = (body == "") | (body.startswith("{") & body.endswith("}"))
     parsed = F.from_json(wrapped(reply), OBJECTS, STRICT_JSON)
-    return F.when(F.exists(parsed, lambda m: m.isNull()), F.lit(None)).otherwise(parsed)
+    return F.when(~shaped | F.exists(parsed, lambda m: m.isNull()), F.lit(None)).otherwise(parsed)
 
 
 def object_texts(reply: Column) -> Column:

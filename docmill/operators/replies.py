@@ -44,7 +44,9 @@ def with_parsed(replies: DataFrame) -> DataFrame:
 
 def parse_responses(replies: DataFrame) -> DataFrame:
     """One row per returned object: pair_no and ordered, de-duplicated entries."""
-    parsed = with_parsed(distinct_replies(replies).where(F.col("error").isNull()))
+    # Copies of a reply are identical, so filtering before de-duplication is safe
+    # and keeps failed calls out of the shuffle.
+    parsed = with_parsed(distinct_replies(replies.where(F.col("error").isNull())))
     cols = [c for c in ("reply_id", "version_id", "line_no", "backend", "context") if c in parsed.columns]
     exploded = parsed.select(*cols, F.posexplode("objects").alias("pair_no", "_obj"))
     return exploded.select(
@@ -126,7 +128,7 @@ def generation_audit(replies: DataFrame) -> DataFrame:
     numbers and nested values keep their JSON types; a repeated key reads
     back with its last value.
     """
-    parsed = with_parsed(distinct_replies(replies).where(F.col("error").isNull())).withColumn(
+    parsed = with_parsed(distinct_replies(replies.where(F.col("error").isNull()))).withColumn(
         "_texts", R.object_texts(F.col("reply"))
     )
     exploded = parsed.select(

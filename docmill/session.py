@@ -6,12 +6,23 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Settings the jobs are tuned for.  Shuffle partition counts are left to the
+# cluster: adaptive execution coalesces small partitions and splits skewed ones.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Byte decoders and model calls receive whole files or prompts per record;
+    # smaller Arrow batches bound the Python worker's memory.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1024",
+    # Streaming de-duplication keeps one key per object version or reply;
+    # RocksDB keeps that state off the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 

@@ -16,6 +16,9 @@ PAIR_COUNTS = [
     ('{"q":"x"},null', None),
     ('{"a": NaN}', None),
     ("Sure! Here you go", None),
+    ('{"a":"b"}] junk [', None),
+    ('{"a":"b"}]', None),
+    ("  \n", 0),
 ]
 
 FUZZY = [
