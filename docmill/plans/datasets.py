@@ -65,7 +65,7 @@ def load_edited_jsonl(spark, root: str, rejects_path: str | None = None) -> Data
 def publish_edited_dataset(spark, root: str, out: str | None = None, seed: int = 42) -> DataFrame:
     """Publish ok edited records as split partitions and return what was published."""
     from docmill.session import work_dir
-    from docmill.sinks.datasets import publish_splits
+    from docmill.sinks.datasets import publish_splits, read_published
     from docmill.sources.jsonl import load_edited_jsonl as load
     from docmill.sources.jsonl import publishable_records
     from docmill.sources.tables import read_table
@@ -73,6 +73,6 @@ def publish_edited_dataset(spark, root: str, out: str | None = None, seed: int =
     records = publishable_records(load(read_table(spark, root, "qa_jsonl_lines")), seed)
     target = out or work_dir(spark, "edited-dataset")
     publish_splits(records, target)
-    return spark.read.parquet(target).select(
+    return read_published(spark, target, records).select(
         "file_name", "line_no", "layout", "question", "input", "answer", "source", "split"
     )

@@ -81,7 +81,7 @@ def _inputs(spark: SparkSession, root: str):
 
 def build_qa_dataset(spark: SparkSession, root: str, out: str | None = None, seed: int = 42) -> DataFrame:
     """Read the replies once, write the dataset as train/valid/test partitions, log bad replies."""
-    from docmill.sinks.datasets import publish_splits
+    from docmill.sinks.datasets import publish_splits, read_published
 
     replies, listing, manifest = _inputs(spark, root)
     target = out or work_dir(spark, "qa-dataset")
@@ -93,7 +93,7 @@ def build_qa_dataset(spark: SparkSession, root: str, out: str | None = None, see
     publish_splits(dataset, f"{target}/dataset")
     local = replies.where(F.col("backend") == "local")
     append_new(ops.generation_errors(local), f"{target}/generation_errors", ["reply_id", "stage", "message"])
-    return spark.read.parquet(f"{target}/dataset").select(*datasets.QA_COLUMNS, "split")
+    return read_published(spark, f"{target}/dataset", dataset.select(*datasets.QA_COLUMNS, "split"))
 
 
 def split_dataset(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
@@ -114,18 +114,19 @@ def write_qa_jsonl(spark: SparkSession, root: str, out: str | None = None) -> Da
 
 def build_instruction_dataset(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Hosted-flow dataset: JSONL written in key order, all rows published as train."""
-    from docmill.sinks.datasets import publish_splits
+    from docmill.sinks.datasets import publish_splits, read_published
     from docmill.sinks.jsonl import write_jsonl
 
     replies, listing, manifest = _inputs(spark, root)
     target = out or work_dir(spark, "instruction-dataset")
     records = datasets.build_instruction_dataset(replies, listing, manifest)
     write_jsonl(records.select("instruction", "input", "output", "source"), f"{target}/jsonl")
-    publish_splits(records.withColumn("split", F.lit("train")), f"{target}/dataset")
+    published = records.withColumn("split", F.lit("train"))
+    publish_splits(published, f"{target}/dataset")
     hosted = replies.where((F.col("backend") == "hosted") & (F.col("line_no") < 100))
     errors = ops.generation_errors(hosted).unionByName(
         ops.layout_reject_errors(datasets.instruction_dataset_rejects(replies).withColumn("backend", F.lit("hosted")).withColumn("context", F.lit(None).cast("string"))),
         allowMissingColumns=True,
     )
     append_new(errors, f"{target}/generation_errors", ["reply_id", "stage", "message"])
-    return spark.read.parquet(f"{target}/dataset").select(*datasets.INSTRUCTION_COLUMNS)
+    return read_published(spark, f"{target}/dataset", published).select(*datasets.INSTRUCTION_COLUMNS)
