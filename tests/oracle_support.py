@@ -9,11 +9,11 @@ import os
 
 import duckdb
 
-from docmill.plans import corpus, datasets, layout, replies
+from docmill.plans import corpus, datasets, layout, replies, streams
 
 
 def job(name: str):
-    for module in (corpus, layout, replies, datasets):
+    for module in (corpus, layout, replies, datasets, streams):
         fn = getattr(module, name, None)
         if callable(fn):
             return fn
