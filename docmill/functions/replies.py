@@ -27,8 +27,16 @@ def unfence(reply: Column) -> Column:
     return unicode_strip(s)
 
 
-def wrapped(reply: Column) -> Column:
-    return F.concat(F.lit("["), unfence(reply), F.lit("]"))
+def parse_body(body: Column) -> Column:
+    """Parse an unfenced reply body; see ``parse_objects``."""
+    shaped = (body == "") | (body.startswith("{") & body.endswith("}"))
+    parsed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), OBJECTS, STRICT_JSON)
+    return F.when(~shaped | F.exists(parsed, lambda m: m.isNull()), F.lit(None)).otherwise(parsed)
+
+
+def body_texts(body: Column) -> Column:
+    """Each object of an unfenced body as JSON text, aligned with ``parse_body``."""
+    return F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>", STRICT_JSON)
 
 
 def parse_objects(reply: Column) -> Column:
@@ -38,10 +46,7 @@ def parse_objects(reply: Column) -> Column:
     ignored; requiring the unfenced reply to be empty or to start with '{' and
     end with '}' rejects such tails.
     """
-    body = unfence(reply)
-    shaped = (body == "") | (body.startswith("{") & body.endswith("}"))
-    parsed = F.from_json(wrapped(reply), OBJECTS, STRICT_JSON)
-    return F.when(~shaped | F.exists(parsed, lambda m: m.isNull()), F.lit(None)).otherwise(parsed)
+    return parse_body(unfence(reply))
 
 
 def object_texts(reply: Column) -> Column:
@@ -49,7 +54,7 @@ def object_texts(reply: Column) -> Column:
 
     Aligned with ``parse_objects``: element i is the text of object i.
     """
-    return F.from_json(wrapped(reply), "array<string>", STRICT_JSON)
+    return body_texts(unfence(reply))
 
 
 def ordered_entries(obj: Column) -> Column:

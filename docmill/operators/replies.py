@@ -35,9 +35,13 @@ def distinct_replies(replies: DataFrame, columns=REPLY_COLUMNS) -> DataFrame:
 
 
 def with_parsed(replies: DataFrame) -> DataFrame:
-    """Add ``objects`` (parsed array or NULL) and ``parse_ok`` for successful calls."""
-    objects = R.parse_objects(F.col("reply"))
-    return replies.withColumn("objects", F.when(F.col("error").isNull(), objects)).withColumn(
+    """Add ``_body`` (the unfenced reply), ``objects`` (parsed array or NULL) and ``parse_ok``.
+
+    The body is its own projection so the trimming regexes run once per reply.
+    """
+    staged = replies.withColumn("_body", R.unfence(F.col("reply")))
+    objects = F.when(F.col("error").isNull(), R.parse_body(F.col("_body")))
+    return staged.withColumn("objects", objects).withColumn(
         "parse_ok", F.col("error").isNull() & F.col("objects").isNotNull()
     )
 
@@ -129,7 +133,7 @@ def generation_audit(replies: DataFrame) -> DataFrame:
     back with its last value.
     """
     parsed = with_parsed(distinct_replies(replies.where(F.col("error").isNull()))).withColumn(
-        "_texts", R.object_texts(F.col("reply"))
+        "_texts", R.body_texts(F.col("_body"))
     )
     exploded = parsed.select(
         "reply_id", "version_id", "line_no", "backend", "context", "_texts", F.posexplode("objects").alias("pair_no", "_obj")
