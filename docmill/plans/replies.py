@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from docmill.operators import monitoring
 from docmill.operators import replies as ops
+from docmill.operators.dataset import exact_split
 from docmill.plans import datasets
 from docmill.session import work_dir
 from docmill.sinks.tables import append_new
@@ -85,14 +86,17 @@ def build_qa_dataset(spark: SparkSession, root: str, out: str | None = None, see
 
     replies, listing, manifest = _inputs(spark, root)
     target = out or work_dir(spark, "qa-dataset")
-    # Materialise the replies once so every branch reads identical rows.
+    # Read the local flow's replies once into a snapshot, so the dataset and the
+    # error log derive from identical rows even if the source keeps growing.
     snapshot = f"{target}/_replies"
-    replies.write.mode("overwrite").parquet(snapshot)
+    replies.where(F.col("backend") == "local").write.mode("overwrite").parquet(snapshot)
     replies = spark.read.parquet(snapshot)
-    dataset = datasets.build_qa_dataset(replies, listing, manifest, seed)
+    # Parse once: the split counts and ranks records in two passes, so the
+    # records are stored before splitting rather than parsed twice.
+    datasets.qa_records(replies, listing, manifest).write.mode("overwrite").parquet(f"{target}/_records")
+    dataset = exact_split(spark.read.parquet(f"{target}/_records"), ["version_id", "line_no", "pair_no"], seed)
     publish_splits(dataset, f"{target}/dataset")
-    local = replies.where(F.col("backend") == "local")
-    append_new(ops.generation_errors(local), f"{target}/generation_errors", ["reply_id", "stage", "message"])
+    append_new(ops.generation_errors(replies), f"{target}/generation_errors", ["reply_id", "stage", "message"])
     return read_published(spark, f"{target}/dataset", dataset.select(*datasets.QA_COLUMNS, "split"))
 
 
