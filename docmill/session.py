@@ -29,8 +29,8 @@ RECOMMENDED_CONF = {
 def build_session(master: str | None = None, app_name: str = "docmill", **conf: str) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs are tuned for.
 
-    The web UI is off unless ``spark_ui_enabled="true"`` style settings are
-    passed in ``conf`` (keys use '.' as usual; pass them as a dict with ``**``).
+    The web UI is off.  Extra settings override the defaults, e.g.
+    ``build_session("local[8]", **{"spark.sql.shuffle.partitions": "64"})``.
     """
     builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
     if master:
