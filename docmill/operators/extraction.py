@@ -173,3 +173,9 @@ def text_corpus_paths(corpus: DataFrame) -> DataFrame:
         F.lit(".txt"),
     )
     return marked.withColumn("written_path", F.when(F.col("is_winner"), F.col("out_path")).otherwise(loser_path))
+
+
+def partition_by_status(status: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(corpus side, rejects side) of one status table; store it first so both read the same rows."""
+    ok = F.col("status") == "ok"
+    return status.where(ok), status.where(~ok)

@@ -48,3 +48,35 @@ def publishable_records(loaded: DataFrame, seed: int = 42) -> DataFrame:
     qa = exact_split(ok.where(F.col("layout") == "qa"), ["file_name", "line_no"], seed)
     instructions = ok.where(F.col("layout") == "instruction").withColumn("split", F.lit("train"))
     return qa.unionByName(instructions)
+
+
+def jsonl_file_lines(spark, path: str, glob: str = "*.jsonl") -> DataFrame:
+    """Physical lines of JSON Lines files as (file_name, line_no, raw).
+
+    Files are read whole by the ``binaryFile`` source and cut into lines in the
+    JVM, so each line keeps its position.  Terminators are dropped; a BOM
+    stays on the first line for the loader to remove.  Undecodable files give
+    no lines.
+    """
+    from docmill.functions.text import decode_utf8, line_array
+
+    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", "true").load(path)
+    text = F.regexp_replace(decode_utf8(F.col("content")), r"\r\n?", "\n")
+    lines = files.select(
+        F.col("path").alias("file_name"), F.posexplode(line_array(text)).alias("line_no", "raw")
+    )
+    return lines.select(
+        "file_name", F.col("line_no").cast("int").alias("line_no"), F.regexp_replace("raw", r"\n\z", "").alias("raw")
+    )
+
+
+def read_qa_jsonl(spark, path: str, layout: str | None = None, glob: str = "*.jsonl") -> DataFrame:
+    """Reload generated or hand-edited JSONL files (with or without a BOM) as typed records.
+
+    ``layout`` ('qa' or 'instruction') keeps only records of that layout;
+    quarantined lines are kept with status 'quarantined' unless a layout is given.
+    """
+    loaded = load_edited_jsonl(jsonl_file_lines(spark, path, glob))
+    if layout is not None:
+        loaded = loaded.where((F.col("status") == "ok") & (F.col("layout") == layout))
+    return loaded

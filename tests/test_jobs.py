@@ -183,3 +183,15 @@ def test_catalog_job_and_high_water_mark(spark, scratch):
     assert sorted(r.version_id for r in first.collect()) == [1, 2]
     second = ingest_changed_objects(spark, spark.createDataFrame(rows, LISTING), state, out, dt.datetime(2024, 1, 1))
     assert sorted((r.version_id, r.change) for r in second.collect()) == [(3, "new"), (4, "new")]
+
+
+def test_read_jsonl_files_with_bom(spark, scratch):
+    from docmill.sources.jsonl import read_qa_jsonl
+
+    # Made-up records: a BOM, a CRLF line, a blank line and a truncated line.
+    text = '﻿{"question": "q1", "input": "", "answer": "a1", "source": "s"}\r\n\n{"question": "q2", "answer": "a2"}\n{"question": "q3"'
+    with open(os.path.join(scratch, "a.jsonl"), "w", encoding="utf-8") as fh:
+        fh.write(text)
+    rows = read_qa_jsonl(spark, scratch).orderBy("line_no").collect()
+    assert [(r.line_no, r.status, r.question) for r in rows] == [(0, "ok", "q1"), (2, "ok", "q2"), (3, "quarantined", None)]
+    assert [r.answer for r in read_qa_jsonl(spark, scratch, layout="qa").orderBy("line_no").collect()] == ["a1", "a2"]
