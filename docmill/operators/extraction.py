@@ -38,15 +38,21 @@ def decoder_errors(decoded: dict[str, DataFrame]) -> DataFrame:
     return errors.groupBy("version_id", "format").agg(F.min("error").alias("decode_error"))
 
 
-def current_objects(listing: DataFrame) -> DataFrame:
-    """Current version of each object with the facts a status needs; no bytes shuffled.
+FACT_COLUMNS = ["object_key", "size_bytes", "fetch_error", "format", "legacy", "fetched", "utf8_ok"]
 
-    Facts are computed per listing row before the one ``max_by`` aggregate, so
-    only small columns reach the shuffle.
+
+def current_objects(listing: DataFrame, payloads: bool = False) -> DataFrame:
+    """Current version of each object with the facts a status needs.
+
+    Facts are computed per listing row before the one ``max_by`` aggregate.
+    With ``payloads`` the same single scan also yields the decoded text of
+    text files and the bytes of CSV files for the current version only, so the
+    listing's bytes are read once for the whole extraction.
     """
     key = F.col("object_key")
     fmt = route_format(key)
-    facts = listing.select(
+    decoded = decode_utf8(F.col("content"))
+    cols = [
         "object_id",
         "version_id",
         "modified_at",
@@ -56,16 +62,24 @@ def current_objects(listing: DataFrame) -> DataFrame:
         fmt.alias("format"),
         is_legacy(key).alias("legacy"),
         F.col("content").isNotNull().alias("fetched"),
-        F.when(fmt.isin("txt", "csv"), decode_utf8(F.col("content")).isNotNull()).alias("utf8_ok"),
-    )
-    return latest_versions(
-        facts, ["object_key", "size_bytes", "fetch_error", "format", "legacy", "fetched", "utf8_ok"]
-    )
-
-
-def extraction_status(listing: DataFrame, decoded: dict[str, DataFrame]) -> DataFrame:
+        F.when(fmt.isin("txt", "csv"), decoded.isNotNull()).alias("utf8_ok"),
+    ]
+    keep = list(FACT_COLUMNS)
+    if payloads:
+        cols += [
+            F.when(fmt == "txt", normalise_text(decoded)).alias("txt_text"),
+            F.when(fmt == "csv", F.col("content")).alias("csv_content"),
+        ]
+        keep += ["txt_text", "csv_content"]
+    return latest_versions(listing.select(*cols), keep)
+
+
+def extraction_status(
+    listing: DataFrame, decoded: dict[str, DataFrame], current: DataFrame | None = None
+) -> DataFrame:
     """Status per object (current version): ok, unsupported or error, with reason and message."""
-    objects = current_objects(listing).join(decoder_errors(decoded), ["version_id", "format"], "left")
+    current = current_objects(listing) if current is None else current
+    objects = current.join(decoder_errors(decoded), ["version_id", "format"], "left")
     unsupported = (F.col("format") == "invalid") | F.col("legacy")
     status = (
         F.when(~F.col("fetched"), "error")
@@ -117,21 +131,32 @@ def extraction_summary(status: DataFrame) -> DataFrame:
     )
 
 
-def document_texts(listing: DataFrame, decoded: dict[str, DataFrame], tables: str = "drop", compat: bool = False) -> DataFrame:
-    """(version_id, text) from every route: text files, CSV, workbooks and the decoders."""
-    from docmill.sources.csv_tables import csv_markdown
+def document_texts(
+    current: DataFrame, decoded: dict[str, DataFrame], tables: str = "drop", compat: bool = False
+) -> DataFrame:
+    """(version_id, text) of current versions from every route.
 
-    txt = listing.where(route_format(F.col("object_key")) == "txt").select(
-        "version_id", normalise_text(decode_utf8(F.col("content"))).alias("text")
-    ).dropDuplicates(["version_id"])
+    ``current`` comes from ``current_objects(listing, payloads=True)``.
+    Decoder rows are narrowed to current versions before assembly.
+    """
+    from docmill.sources.csv_tables import parse_csv_versions, records_markdown
+
+    ids = current.select("version_id")
+
+    def only_current(df: DataFrame) -> DataFrame:
+        return df.join(ids, "version_id", "left_semi")
+
+    csv_versions = current.where(F.col("csv_content").isNotNull()).select(
+        "version_id", F.col("csv_content").alias("content")
+    )
     parts = [
-        txt.where(F.col("text").isNotNull()),
-        csv_markdown(listing).select("version_id", F.col("markdown").alias("text")),
-        assembly.workbook_markdown(decoded["xlsx"]).select("version_id", F.col("markdown").alias("text")),
-        assembly.assemble_docx_text(decoded["docx"]),
-        assembly.assemble_slide_text(decoded["pptx"]),
-        assembly.assemble_hwp_text(decoded["hwp"]),
-        pdf_layout.assemble_pdf_text(decoded["pdf"], tables=tables, compat=compat),
+        current.where(F.col("txt_text").isNotNull()).select("version_id", F.col("txt_text").alias("text")),
+        records_markdown(parse_csv_versions(csv_versions)).select("version_id", F.col("markdown").alias("text")),
+        assembly.workbook_markdown(only_current(decoded["xlsx"])).select("version_id", F.col("markdown").alias("text")),
+        assembly.assemble_docx_text(only_current(decoded["docx"])),
+        assembly.assemble_slide_text(only_current(decoded["pptx"])),
+        assembly.assemble_hwp_text(only_current(decoded["hwp"])),
+        pdf_layout.assemble_pdf_text(only_current(decoded["pdf"]), tables=tables, compat=compat),
     ]
     out = parts[0]
     for part in parts[1:]:
@@ -139,10 +164,21 @@ def document_texts(listing: DataFrame, decoded: dict[str, DataFrame], tables: st
     return out
 
 
-def extract_corpus(listing: DataFrame, decoded: dict[str, DataFrame], tables: str = "drop", compat: bool = False) -> DataFrame:
-    """One row per object: current version, format, status, text (ok only) and message."""
-    status = extraction_status(listing, decoded)
-    texts = document_texts(listing, decoded, tables, compat)
+def extract_corpus(
+    listing: DataFrame,
+    decoded: dict[str, DataFrame],
+    tables: str = "drop",
+    compat: bool = False,
+    current: DataFrame | None = None,
+) -> DataFrame:
+    """One row per object: current version, format, status, text (ok only) and message.
+
+    Pass ``current`` (from ``current_objects(listing, payloads=True)``, ideally
+    stored or checkpointed) to share one scan of the listing's bytes.
+    """
+    current = current_objects(listing, payloads=True) if current is None else current
+    status = extraction_status(listing, decoded, current)
+    texts = document_texts(current, decoded, tables, compat)
     joined = status.join(texts, "version_id", "left")
     ok = F.col("status") == "ok"
     return joined.select(

@@ -136,7 +136,16 @@ def extraction_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def extract_corpus(spark: SparkSession, root: str, tables: str = "drop", compat: bool = False) -> DataFrame:
-    return extraction.extract_corpus(_listing(spark, root), decoded_tables(spark, root), tables, compat)
+    """One text and status per object.
+
+    The current versions, with text-file text and CSV bytes, come from one scan
+    of the listing and are checkpointed to the shared checkpoint folder, so the
+    listing's bytes are read once however many branches use them.
+    """
+    listing = _listing(spark, root)
+    work_dir(spark, "extract")  # makes sure the checkpoint folder is set
+    current = extraction.current_objects(listing, payloads=True).checkpoint()
+    return extraction.extract_corpus(listing, decoded_tables(spark, root), tables, compat, current)
 
 
 def write_text_corpus(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
