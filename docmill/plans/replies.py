@@ -117,19 +117,28 @@ def write_qa_jsonl(spark: SparkSession, root: str, out: str | None = None) -> Da
 
 
 def build_instruction_dataset(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Hosted-flow dataset: JSONL written in key order, all rows published as train."""
+    """Hosted-flow dataset: JSONL written in key order, all rows published as train.
+
+    The hosted replies of each document's first 100 lines are read once into a
+    snapshot; records are stored once and both sinks read them.
+    """
     from docmill.sinks.datasets import publish_splits, read_published
     from docmill.sinks.jsonl import write_jsonl
 
     replies, listing, manifest = _inputs(spark, root)
     target = out or work_dir(spark, "instruction-dataset")
-    records = datasets.build_instruction_dataset(replies, listing, manifest)
+    snapshot = f"{target}/_replies"
+    replies.where((F.col("backend") == "hosted") & (F.col("line_no") < 100)).write.mode("overwrite").parquet(snapshot)
+    hosted = spark.read.parquet(snapshot)
+    records_path = f"{target}/_records"
+    datasets.build_instruction_dataset(hosted, listing, manifest).write.mode("overwrite").parquet(records_path)
+    records = spark.read.parquet(records_path)
     write_jsonl(records.select("instruction", "input", "output", "source"), f"{target}/jsonl")
     published = records.withColumn("split", F.lit("train"))
     publish_splits(published, f"{target}/dataset")
-    hosted = replies.where((F.col("backend") == "hosted") & (F.col("line_no") < 100))
+    rejects = datasets.instruction_dataset_rejects(hosted).withColumn("backend", F.lit("hosted"))
     errors = ops.generation_errors(hosted).unionByName(
-        ops.layout_reject_errors(datasets.instruction_dataset_rejects(replies).withColumn("backend", F.lit("hosted")).withColumn("context", F.lit(None).cast("string"))),
+        ops.layout_reject_errors(rejects.withColumn("context", F.lit(None).cast("string"))),
         allowMissingColumns=True,
     )
     append_new(errors, f"{target}/generation_errors", ["reply_id", "stage", "message"])
