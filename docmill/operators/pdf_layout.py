@@ -5,10 +5,10 @@ decide which elements reach the text and in what order.  Every step is keyed
 by ``(version_id, page_no)``: a page is bounded in size, so even a document
 with a huge number of pages spreads over many groups and tasks.
 
-``compat=True`` reproduces the original tool's output exactly, defects
-included: only the first table of a page masks text, elements with the same
-integer top overwrite each other, dropping tables loses the page's text and
-keeping tables loses the text after the last one.
+``compat=True`` gives the legacy layout behaviour, for outputs that must
+match texts produced earlier: only the first table of a page masks text,
+elements with the same integer top overwrite each other, dropping tables
+loses the page's text and keeping tables loses the text after the last one.
 """
 
 from __future__ import annotations

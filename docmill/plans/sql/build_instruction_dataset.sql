@@ -38,11 +38,11 @@ cites AS (
       list_contains(list_transform(entries, lambda e: e.key), 'answer') AS a_lower,
       list_contains(list_transform(entries, lambda e: e.key), 'QUESTION') AS q_upper,
       list_contains(list_transform(entries, lambda e: e.key), 'ANSWER') AS a_upper FROM entries),
-  judged AS (SELECT *, CASE WHEN q_lower THEN a_lower ELSE q_upper AND a_upper END AS ok FROM has_q)
+  checked AS (SELECT *, CASE WHEN q_lower THEN a_lower ELSE q_upper AND a_upper END AS ok FROM has_q)
 SELECT j.version_id, j.line_no, j.pair_no,
   list_filter(entries, lambda e: e.key = CASE WHEN q_lower THEN 'question' ELSE 'QUESTION' END)[1].value AS instruction,
   '' AS input,
   list_filter(entries, lambda e: e.key = CASE WHEN q_lower THEN 'answer' ELSE 'ANSWER' END)[1].value AS output,
   c.citation AS source
-FROM judged j LEFT JOIN keys k USING (version_id) LEFT JOIN cites c ON c.object_key = k.object_key
+FROM checked j LEFT JOIN keys k USING (version_id) LEFT JOIN cites c ON c.object_key = k.object_key
 WHERE ok
