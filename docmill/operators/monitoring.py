@@ -70,3 +70,23 @@ def distinct_context_estimate(replies: DataFrame, rsd: float = 0.01) -> DataFram
         F.approx_count_distinct("context", rsd).cast("bigint").alias("approx_contexts"),
         F.count(F.lit(1)).alias("n_rows"),
     )
+
+
+def qa_pairs_per_source(records: DataFrame) -> DataFrame:
+    """Dataset composition: documents, lines and QA pairs per citation (NULL: uncited)."""
+    return records.groupBy("source").agg(
+        F.countDistinct("version_id").alias("n_documents"),
+        F.countDistinct("version_id", "line_no").alias("n_lines"),
+        F.count(F.lit(1)).alias("n_pairs"),
+    )
+
+
+def corpus_text_stats(corpus: DataFrame) -> DataFrame:
+    """Per format and status: objects, extracted characters and lines of the text corpus."""
+    text = F.coalesce("text", F.lit(""))
+    lines = F.size(F.regexp_extract_all(text, F.lit(r"[^\n]*\n|[^\n]+"), 0))
+    return corpus.groupBy("format", "status").agg(
+        F.count(F.lit(1)).alias("n_objects"),
+        F.sum(F.length(text)).cast("bigint").alias("n_chars"),
+        F.sum(lines).cast("bigint").alias("n_lines"),
+    )

@@ -206,3 +206,10 @@ def scan_hwp_records(spark: SparkSession, root: str) -> DataFrame:
     from docmill.sources.hwp import scan_hwp_records as scan
 
     return scan(_listing(spark, root))
+
+
+def corpus_text_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Objects, characters and lines of extracted text per format and status."""
+    from docmill.operators.monitoring import corpus_text_stats as stats
+
+    return stats(extract_corpus(spark, root))

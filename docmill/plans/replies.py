@@ -143,3 +143,9 @@ def build_instruction_dataset(spark: SparkSession, root: str, out: str | None =
     )
     append_new(errors, f"{target}/generation_errors", ["reply_id", "stage", "message"])
     return read_published(spark, f"{target}/dataset", published).select(*datasets.INSTRUCTION_COLUMNS)
+
+
+def qa_pairs_per_source(spark: SparkSession, root: str) -> DataFrame:
+    """How many documents, lines and QA pairs each citation contributes to the local-flow dataset."""
+    replies, listing, manifest = _inputs(spark, root)
+    return monitoring.qa_pairs_per_source(datasets.qa_records(replies, listing, manifest))

@@ -62,3 +62,20 @@ def test_qa_dataset_split_sizes_and_records(spark, data_dir, scratch):
     assert again == {(r.version_id, r.line_no, r.pair_no): r.split for r in out}
     published = sorted(os.listdir(os.path.join(scratch, "qa", "dataset")))
     assert [p for p in published if p.startswith("split=")] == ["split=test", "split=train", "split=valid"]
+
+
+def test_corpus_text_stats_match_brute_force(spark, data_dir):
+    from docmill.plans import corpus
+
+    root = os.path.join(data_dir, "sf0.001")
+    rows = corpus.extract_corpus(spark, root).collect()
+    want = {}
+    for r in rows:
+        text = r.text or ""
+        lines = len(text.splitlines(keepends=True)) if "\r" not in text else None
+        n, chars, nl = want.get((r.format, r.status), (0, 0, 0))
+        want[(r.format, r.status)] = (n + 1, chars + len(text), nl + (lines if lines is not None else 0))
+    got = {(r.format, r.status): (r.n_objects, r.n_chars, r.n_lines) for r in corpus.corpus_text_stats(spark, root).collect()}
+    assert set(got) == set(want)
+    for key, (n, chars, _) in want.items():
+        assert got[key][:2] == (n, chars)
