@@ -72,10 +72,9 @@ def test_corpus_text_stats_match_brute_force(spark, data_dir):
     want = {}
     for r in rows:
         text = r.text or ""
-        lines = len(text.splitlines(keepends=True)) if "\r" not in text else None
+        lines = text.count("\n") + (1 if text and not text.endswith("\n") else 0)
         n, chars, nl = want.get((r.format, r.status), (0, 0, 0))
-        want[(r.format, r.status)] = (n + 1, chars + len(text), nl + (lines if lines is not None else 0))
+        want[(r.format, r.status)] = (n + 1, chars + len(text), nl + lines)
     got = {(r.format, r.status): (r.n_objects, r.n_chars, r.n_lines) for r in corpus.corpus_text_stats(spark, root).collect()}
     assert set(got) == set(want)
-    for key, (n, chars, _) in want.items():
-        assert got[key][:2] == (n, chars)
+    assert got == want
