@@ -28,35 +28,44 @@ def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
-def _chat_batches(factory: Callable[[], object]):
+def _timed_call(backend, prompt: str):
+    start, t0 = _now(), time.perf_counter()
+    ((reply, error),) = backend.complete([prompt])
+    return start, _now(), int((time.perf_counter() - t0) * 1000), reply, error
+
+
+def _chat_batches(factory: Callable[[], object], concurrency: int = 1):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from concurrent.futures import ThreadPoolExecutor
+
         backend = factory()
-        for batch in batches:
-            cols = {name: batch.column(name).to_pylist() for name in batch.schema.names}
-            out = {k: [] for k in ("requested_at", "received_at", "latency_ms", "reply", "error")}
-            for prompt in cols["prompt"]:
-                start, t0 = _now(), time.perf_counter()
-                ((reply, error),) = backend.complete([prompt])
-                out["requested_at"].append(start)
-                out["received_at"].append(_now())
-                out["latency_ms"].append(int((time.perf_counter() - t0) * 1000))
-                out["reply"].append(reply)
-                out["error"].append(error)
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "version_id": pa.array(cols["version_id"], pa.int64()),
-                    "line_no": pa.array(cols["line_no"], pa.int32()),
-                    "attempt": pa.array(cols["attempt"], pa.int32()),
-                    "context": pa.array(cols["context"], pa.string()),
-                    "domain": pa.array(cols["domain"], pa.string()),
-                    "num_questions": pa.array(cols["num_questions"], pa.int32()),
-                    "requested_at": pa.array(out["requested_at"], pa.timestamp("us")),
-                    "received_at": pa.array(out["received_at"], pa.timestamp("us")),
-                    "latency_ms": pa.array(out["latency_ms"], pa.int64()),
-                    "reply": pa.array(out["reply"], pa.string()),
-                    "error": pa.array(out["error"], pa.string()),
-                }
-            )
+        pool = ThreadPoolExecutor(max_workers=concurrency) if concurrency > 1 else None
+        try:
+            for batch in batches:
+                cols = {name: batch.column(name).to_pylist() for name in batch.schema.names}
+                if pool is None:
+                    results = [_timed_call(backend, p) for p in cols["prompt"]]
+                else:
+                    results = list(pool.map(lambda p: _timed_call(backend, p), cols["prompt"]))
+                requested, received, latency, reply, error = (list(x) for x in zip(*results)) if results else ([],) * 5
+                yield pa.RecordBatch.from_pydict(
+                    {
+                        "version_id": pa.array(cols["version_id"], pa.int64()),
+                        "line_no": pa.array(cols["line_no"], pa.int32()),
+                        "attempt": pa.array(cols["attempt"], pa.int32()),
+                        "context": pa.array(cols["context"], pa.string()),
+                        "domain": pa.array(cols["domain"], pa.string()),
+                        "num_questions": pa.array(cols["num_questions"], pa.int32()),
+                        "requested_at": pa.array(requested, pa.timestamp("us")),
+                        "received_at": pa.array(received, pa.timestamp("us")),
+                        "latency_ms": pa.array(latency, pa.int64()),
+                        "reply": pa.array(reply, pa.string()),
+                        "error": pa.array(error, pa.string()),
+                    }
+                )
+        finally:
+            if pool is not None:
+                pool.shutdown()
 
     return run
 
@@ -67,11 +76,15 @@ def generate_replies(
     backend: str,
     model: str,
     partitions: int | None = None,
+    concurrency: int = 1,
 ) -> DataFrame:
     """One reply or error row per prompt row (version_id, line_no, context, domain, num_questions, prompt[, attempt]).
 
-    ``reply_id`` is a hash of (version_id, line_no, backend, attempt), so a
-    retried task reproduces the same ids.
+    ``partitions`` spreads the calls over that many tasks; ``concurrency``
+    keeps that many calls in flight per task (the backend must be
+    thread-safe; the HTTP backends are).  ``reply_id`` is a hash of
+    (version_id, line_no, backend, attempt), so a retried task reproduces the
+    same ids.
     """
     if "attempt" not in prompts.columns:
         prompts = prompts.withColumn("attempt", F.lit(1))
@@ -86,7 +99,7 @@ def generate_replies(
     )
     if partitions:
         calls_in = calls_in.repartition(partitions, "version_id", "line_no")
-    calls = calls_in.mapInArrow(_chat_batches(factory), CALLS)
+    calls = calls_in.mapInArrow(_chat_batches(factory, concurrency), CALLS)
     return calls.select(
         F.xxhash64("version_id", "line_no", F.lit(backend), "attempt").alias("reply_id"),
         "version_id",

@@ -45,10 +45,12 @@ def generate_model_replies(
     flow: str = "local",
     out: str | None = None,
     partitions: int | None = None,
+    concurrency: int = 1,
 ) -> DataFrame:
     """Call the model once per prompt and store one reply or error row per call."""
     target = out or work_dir(spark, "replies")
-    replies = generation.generate_replies(flow_prompts(spark, root, flow), factory, flow, model, partitions)
+    prompts = flow_prompts(spark, root, flow)
+    replies = generation.generate_replies(prompts, factory, flow, model, partitions, concurrency)
     replies.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 

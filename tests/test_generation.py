@@ -55,3 +55,21 @@ def test_embeddings_keep_vectors_and_errors(spark):
     rows = {r.line_no: r for r in generation.embed_lines(lines, HalfBroken).collect()}
     assert rows[0].embedding == [3.0, 0.5] and rows[0].error is None and rows[0].elapsed_s >= 0
     assert rows[1].embedding is None and rows[1].error == "too long"
+
+
+def test_concurrent_calls_keep_rows_aligned(spark):
+    import time as _time
+
+    class SlowEcho:
+        # A stand-in model, made up for the test: replies with the prompt's number.
+        def complete(self, prompts):
+            _time.sleep(0.01)
+            return [('{"question": "%s", "answer": "a"}' % p.split()[-1], None) for p in prompts]
+
+    prompts = spark.createDataFrame(
+        [(1, i, "c", "d", 3, f"prompt {i}") for i in range(40)],
+        "version_id bigint, line_no int, context string, domain string, num_questions int, prompt string",
+    )
+    out = generation.generate_replies(prompts, SlowEcho, "local", "m", partitions=2, concurrency=8).collect()
+    assert len(out) == 40
+    assert all(f'"question": "{r.line_no}"' in r.reply for r in out)
