@@ -40,16 +40,30 @@ def build_session(master: str | None = None, app_name: str = "docmill", **conf:
     return builder.getOrCreate()
 
 
+def _shared_root(spark: SparkSession) -> str:
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if root:
+        return root
+    if sc.master.startswith("local"):
+        # A single-machine session has no shared folder to name; a local one is
+        # as shared as it gets.  Clusters must set spark.checkpoint.dir.
+        import tempfile
+
+        root = tempfile.mkdtemp(prefix="docmill-work-")
+        sc.setCheckpointDir(root)
+        return root
+    raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+
+
 def work_dir(spark: SparkSession, name: str | None = None) -> str:
     """A fresh folder under the cluster's shared ``spark.checkpoint.dir``.
 
     Jobs that cut lineage, keep streaming checkpoints or stage tables write
-    there, never to a machine-local temporary folder.  The setting must be
-    present; tests and local runs set it themselves.
+    there, never to a machine-local temporary folder on a cluster.  Only a
+    local-mode session without the setting gets a local folder of its own.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+    root = _shared_root(spark)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     leaf = f"{name or 'run'}-{uuid.uuid4().hex[:12]}"
