@@ -91,3 +91,50 @@ def scan_binary_files(spark: SparkSession, root: str, glob: str | None = None) -
         F.current_timestamp().alias("listed_at"),
         F.col("content"),
     )
+
+
+FETCHED = "object_key string, content binary, fetch_error string"
+
+
+def _fetcher(root: str, max_bytes: int):
+    import pyarrow as pa
+
+    def fetch(batches):
+        from pyarrow import fs as pafs
+
+        filesystem, base = pafs.FileSystem.from_uri(root)
+        for batch in batches:
+            keys, contents, errors = [], [], []
+            for key in batch.column("object_key").to_pylist():
+                keys.append(key)
+                try:
+                    info = filesystem.get_file_info(f"{base.rstrip('/')}/{key}")
+                    if info.type != pafs.FileType.File:
+                        raise FileNotFoundError(key)
+                    if info.size is not None and info.size > max_bytes:
+                        raise ValueError(f"object is larger than {max_bytes} bytes")
+                    with filesystem.open_input_stream(info.path) as fh:
+                        contents.append(fh.read())
+                    errors.append(None)
+                except (OSError, ValueError) as exc:
+                    contents.append(None), errors.append(f"{type(exc).__name__}: {exc}")
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(keys, pa.string()), pa.array(contents, pa.binary()), pa.array(errors, pa.string())],
+                names=["object_key", "content", "fetch_error"],
+            )
+
+    return fetch
+
+
+def fetch_objects(keys: DataFrame, root: str, max_bytes: int = 1 << 30) -> DataFrame:
+    """Fetch the bytes of listed keys on the executors.
+
+    ``keys`` holds ``object_key`` (relative to ``root``), e.g. from a bucket
+    inventory.  Unlike the ``binaryFile`` source this keeps empty files and
+    names starting with '_' or '.'; a missing or oversized object gets NULL
+    content and a ``fetch_error``, so every listed key is accounted for.
+    """
+    if not root.startswith(("/", "file:", "hdfs:", "s3:", "s3a:", "gs:", "abfs:", "abfss:", "viewfs:")):
+        raise ValueError("root must be an absolute path or URI")
+    fetched = keys.select("object_key").distinct().mapInArrow(_fetcher(root, max_bytes), FETCHED)
+    return keys.join(fetched, "object_key", "left")

@@ -195,3 +195,22 @@ def test_read_jsonl_files_with_bom(spark, scratch):
     rows = read_qa_jsonl(spark, scratch).orderBy("line_no").collect()
     assert [(r.line_no, r.status, r.question) for r in rows] == [(0, "ok", "q1"), (2, "ok", "q2"), (3, "quarantined", None)]
     assert [r.answer for r in read_qa_jsonl(spark, scratch, layout="qa").orderBy("line_no").collect()] == ["a1", "a2"]
+
+
+def test_fetch_listed_objects_keeps_every_key(spark, scratch):
+    from docmill.sources.listing import fetch_objects, scan_binary_files
+
+    # Made-up files: a normal one, an empty one, names starting with '_' and '.'.
+    files = {"hr/a.txt": b"hello", "hr/empty.txt": b"", "_notes.txt": b"x", "hr/x/.pdf": b"%PDF", "보고서 1.csv": b"a,b\n"}
+    for key, data in files.items():
+        path = os.path.join(scratch, key)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "wb") as fh:
+            fh.write(data)
+    keys = spark.createDataFrame([(k,) for k in [*files, "missing.txt"]], "object_key string")
+    got = {r.object_key: (r.content, r.fetch_error) for r in fetch_objects(keys, scratch).collect()}
+    for key, data in files.items():
+        assert got[key] == (data, None)
+    assert got["missing.txt"][0] is None and got["missing.txt"][1]
+    listed = {r.object_key for r in scan_binary_files(spark, scratch).collect()}
+    assert "hr/a.txt" in listed and "보고서 1.csv" in listed
