@@ -94,7 +94,7 @@ def workbook_rows(cells: DataFrame, sheet_no: int = 0) -> DataFrame:
     widths = sheet.groupBy("version_id").agg((F.max("col_no") + 1).alias("width"))
     rows = (
         sheet.groupBy("version_id", "row_no")
-        .agg(F.map_from_entries(F.collect_list(F.struct("col_no", "value"))).alias("_m"))
+        .agg(F.map_from_entries(F.array_distinct(F.collect_list(F.struct("col_no", "value")))).alias("_m"))
         .join(widths, "version_id")
         .select(
             "version_id",

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType, _parse_datatype_string
+from pyspark.sql.types import StructType
 
 from docmill.functions.paths import route_format
 from docmill.sources.listing import distinct_versions
@@ -54,7 +54,7 @@ def _batches(decoder: Decoder, schema: StructType, max_rows: int):
 
 def decode_objects(listing: DataFrame, fmt: str, decoder: Decoder, schema: str, max_rows: int = 10000) -> DataFrame:
     """Rows of ``schema`` for every fetched version whose key routes to ``fmt``."""
-    struct = _parse_datatype_string(schema)
+    struct = StructType.fromDDL(schema)
     routed = listing.where((route_format(F.col("object_key")) == fmt) & F.col("content").isNotNull())
     versions = distinct_versions(routed, ["content"]).select("version_id", "content")
     return versions.mapInArrow(_batches(decoder, struct, max_rows), struct)
