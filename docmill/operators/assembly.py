@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from docmill.functions.markdown import escape_cell, rule_line, table_line
+from docmill.functions.markdown import rule_line, table_line
 from docmill.functions.text import ordered_join, strip_control, strip_han
 
 
@@ -143,14 +143,3 @@ def workbook_markdown(cells: DataFrame, sheet_no: int = 0) -> DataFrame:
     rows = workbook_rows(cells, sheet_no).where(F.col("error").isNull())
     widths = rows.groupBy("version_id").agg(F.max(F.size("cells")).alias("width"))
     return rows_markdown(rows, widths)
-
-
-__all__ = [
-    "assemble_docx_text",
-    "assemble_slide_text",
-    "assemble_hwp_text",
-    "workbook_rows",
-    "workbook_markdown",
-    "rows_markdown",
-    "escape_cell",
-]
