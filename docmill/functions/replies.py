@@ -23,17 +23,29 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
 def unfence(reply: Column) -> Column:
     """Trim, drop one opening ```json fence and one closing fence, trim again."""
     s = unicode_strip(reply)
-    s = F.regexp_replace(F.regexp_replace(s, FENCE_OPEN, ""), FENCE_CLOSE, "")
-    return unicode_strip(s)
+    opened = F.when(s.startswith(FENCE_OPEN), F.substr(s, F.lit(len(FENCE_OPEN) + 1))).otherwise(s)
+    closed = F.when(
+        opened.endswith(FENCE_CLOSE), F.substr(opened, F.lit(1), F.char_length(opened) - len(FENCE_CLOSE))
+    ).otherwise(opened)
+    return unicode_strip(closed)
 
 
-def parse_body(body: Column) -> Column:
-    """Parse an unfenced reply body; see ``parse_objects``."""
+def parse_json_array(body: Column) -> Column:
+    """The body wrapped in brackets and read as ``array<map<string,string>>`` (NULL if not strict JSON)."""
+    return F.from_json(F.concat(F.lit("["), body, F.lit("]")), OBJECTS, STRICT_JSON)
+
+
+def accept_objects(body: Column, parsed: Column) -> Column:
+    """``parsed`` if the body is shaped like objects and no element is JSON null, else NULL."""
     shaped = (body == "") | (body.startswith("{") & body.endswith("}"))
-    parsed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), OBJECTS, STRICT_JSON)
     return F.when(~shaped | F.exists(parsed, lambda m: m.isNull()), F.lit(None)).otherwise(parsed)
 
 
+def parse_body(body: Column) -> Column:
+    """Parse an unfenced reply body; see ``parse_objects``."""
+    return accept_objects(body, parse_json_array(body))
+
+
 def body_texts(body: Column) -> Column:
     """Each object of an unfenced body as JSON text, aligned with ``parse_body``."""
     return F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>", STRICT_JSON)
@@ -59,7 +71,15 @@ def object_texts(reply: Column) -> Column:
 
 def ordered_entries(obj: Column) -> Column:
     """Distinct keys in first-appearance order, each with the last value given for it."""
-    raw = F.map_entries(obj)
+    return dedupe_entries(F.map_entries(obj))
+
+
+def dedupe_entries(raw: Column) -> Column:
+    """``ordered_entries`` of an already extracted ``map_entries`` array.
+
+    Pass a column reference so the lambdas read the stored array instead of
+    re-evaluating the expression for every key.
+    """
     keys = F.array_distinct(F.transform(raw, lambda e: e["key"]))
     return F.transform(
         keys,

@@ -14,11 +14,16 @@ REFLOW = r"(?<![.?!])\n"  # a newline that does not end a sentence
 GLYPH_MARKER = r"\(cid:[0-9]+\)"  # unresolved-glyph marker written by PDF decoders
 HAN = r"[\x{4e00}-\x{9fff}]+"  # CJK Unified Ideographs block only
 CONTROL = r"\p{C}"  # Unicode general category C: Cc, Cf, Cs, Co, Cn
-# Unicode white space as str.strip() sees it: \s in Unicode mode plus the
-# information separators U+001C..U+001F.
-EDGE_SPACE = r"(?U)\A[\s\x1c-\x1f]+|[\s\x1c-\x1f]+\z"
-FENCE_OPEN = r"\A```json\n"
-FENCE_CLOSE = r"\n```\z"
+# Unicode white space as str.strip() sees it: the White_Space property
+# (U+0009-U+000D, U+0020, U+0085, U+00A0, U+1680, U+2000-U+200A, U+2028,
+# U+2029, U+202F, U+205F, U+3000) plus the separators U+001C-U+001F.
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+FENCE_OPEN = "```json\n"
+FENCE_CLOSE = "\n```"
 
 
 def decode_utf8(content: Column) -> Column:
@@ -54,8 +59,11 @@ def strip_control(text: Column) -> Column:
 
 
 def unicode_strip(text: Column) -> Column:
-    """Remove leading and trailing Unicode white space (``trim`` removes only spaces)."""
-    return F.regexp_replace(text, EDGE_SPACE, "")
+    """Remove leading and trailing Unicode white space (plain ``trim`` removes only spaces).
+
+    ``btrim`` with an explicit character set is a linear scan from both ends.
+    """
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
 def pipe_count(text: Column) -> Column:

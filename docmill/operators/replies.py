@@ -39,10 +39,14 @@ def with_parsed(replies: DataFrame) -> DataFrame:
 
     The body is its own projection so the trimming regexes run once per reply.
     """
-    staged = replies.withColumn("_body", R.unfence(F.col("reply")))
-    objects = F.when(F.col("error").isNull(), R.parse_body(F.col("_body")))
-    return staged.withColumn("objects", objects).withColumn(
-        "parse_ok", F.col("error").isNull() & F.col("objects").isNotNull()
+    staged = replies.withColumn("_body", R.unfence(F.col("reply"))).withColumn(
+        "_json", F.when(F.col("error").isNull(), R.parse_json_array(F.col("_body")))
+    )
+    objects = R.accept_objects(F.col("_body"), F.col("_json"))
+    return (
+        staged.withColumn("objects", objects)
+        .drop("_json")
+        .withColumn("parse_ok", F.col("error").isNull() & F.col("objects").isNotNull())
     )
 
 
@@ -53,8 +57,9 @@ def parse_responses(replies: DataFrame) -> DataFrame:
     parsed = with_parsed(distinct_replies(replies.where(F.col("error").isNull())))
     cols = [c for c in ("reply_id", "version_id", "line_no", "backend", "context") if c in parsed.columns]
     exploded = parsed.select(*cols, F.posexplode("objects").alias("pair_no", "_obj"))
-    return exploded.select(
-        *cols, F.col("pair_no").cast("int").alias("pair_no"), R.ordered_entries(F.col("_obj")).alias("entries")
+    staged = exploded.withColumn("_raw", F.map_entries("_obj"))
+    return staged.select(
+        *cols, F.col("pair_no").cast("int").alias("pair_no"), R.dedupe_entries(F.col("_raw")).alias("entries")
     )
 
 
@@ -120,9 +125,12 @@ def final_pairs(replies: DataFrame, backend: str, max_line_no: int | None = None
     """Parsed objects of the final replies: (version_id, line_no, reply_id, pair_no, entries)."""
     final = final_replies(replies, backend, max_line_no).withColumn("error", F.lit(None).cast("string"))
     parsed = with_parsed(final)
-    return parsed.select(
+    exploded = parsed.select(
         "version_id", "line_no", "reply_id", F.posexplode("objects").alias("pair_no", "_obj")
-    ).select("version_id", "line_no", "reply_id", F.col("pair_no").cast("int").alias("pair_no"), R.ordered_entries(F.col("_obj")).alias("entries"))
+    ).withColumn("_raw", F.map_entries("_obj"))
+    return exploded.select(
+        "version_id", "line_no", "reply_id", F.col("pair_no").cast("int").alias("pair_no"), R.dedupe_entries(F.col("_raw")).alias("entries")
+    )
 
 
 def generation_audit(replies: DataFrame) -> DataFrame:
