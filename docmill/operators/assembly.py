@@ -8,7 +8,7 @@ than one level of a large document.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docmill.functions.markdown import rule_line, table_line
@@ -110,36 +110,40 @@ def workbook_rows(cells: DataFrame, sheet_no: int = 0) -> DataFrame:
     return rows.unionByName(errors)
 
 
-def rows_markdown(rows: DataFrame, widths: DataFrame) -> DataFrame:
+def rows_markdown(rows: DataFrame, width: str = "max") -> DataFrame:
     """Markdown of tables given as (version_id, row_no, cells) rows; row 0 is the header.
 
-    ``widths`` holds (version_id, width) for every table to render.  Each line
-    is rendered where its row lives and only finished lines are gathered per
-    table.  Body rows are numbered from 0 in row_no order.
+    One aggregate per table gathers its rows; the lines are then rendered with
+    array functions on the sorted rows.  Body rows are numbered from 0 in
+    row_no order.  ``width`` is 'max' (the widest row) or 'header' (the
+    header's length, in which case tables with a longer row are left out).
     """
-    w = Window.partitionBy("version_id").orderBy("row_no")
-    body = rows.where(F.col("row_no") > 0).withColumn("_i", F.row_number().over(w) - 1)
-    header = widths.join(rows.where(F.col("row_no") == 0), "version_id", "left")
-
-    def padded(width):
-        cells = F.coalesce("cells", F.array().cast("array<string>"))
-        return F.concat(cells, F.array_repeat(F.lit(""), F.greatest(width - F.size(cells), F.lit(0))))
-
-    head_lines = header.select(
-        "version_id", F.lit(-2).alias("_i"), table_line(F.lit(""), padded(F.col("width"))).alias("piece")
-    )
-    rule_lines = widths.select("version_id", F.lit(-1).alias("_i"), rule_line(F.col("width")).alias("piece"))
-    body_lines = body.join(widths, "version_id").select(
-        "version_id", "_i", table_line(F.col("_i").cast("string"), padded(F.col("width"))).alias("piece")
+    tables = rows.groupBy("version_id").agg(
+        F.collect_list(F.struct("row_no", "cells")).alias("_rows"),
+        F.max(F.size("cells")).alias("_longest"),
+        F.max(F.when(F.col("row_no") == 0, F.size("cells"))).alias("_header_width"),
     )
-    lines = head_lines.unionByName(rule_lines).unionByName(body_lines)
-    return lines.groupBy("version_id").agg(
-        ordered_join(F.collect_list(F.struct("_i", "piece")), "\n").alias("markdown")
+    if width == "header":
+        tables = tables.where(F.col("_header_width").isNotNull() & (F.col("_longest") <= F.col("_header_width")))
+        w = F.col("_header_width")
+    else:
+        w = F.greatest(F.coalesce(F.col("_longest"), F.lit(0)), F.lit(0))
+    ordered = F.array_sort("_rows")
+    header = F.try_element_at(F.filter(ordered, lambda r: r["row_no"] == 0), F.lit(1))["cells"]
+    body = F.filter(ordered, lambda r: r["row_no"] > 0)
+
+    def padded(cells):
+        cells = F.coalesce(cells, F.array().cast("array<string>"))
+        return F.concat(cells, F.array_repeat(F.lit(""), F.greatest(w - F.size(cells), F.lit(0))))
+
+    lines = F.concat(
+        F.array(table_line(F.lit(""), padded(header)), rule_line(w)),
+        F.transform(body, lambda r, i: table_line(i.cast("string"), padded(r["cells"]))),
     )
+    return tables.select("version_id", F.array_join(lines, "\n").alias("markdown"))
 
 
 def workbook_markdown(cells: DataFrame, sheet_no: int = 0) -> DataFrame:
     """First sheet of each good workbook as a Markdown table with an index column."""
     rows = workbook_rows(cells, sheet_no).where(F.col("error").isNull())
-    widths = rows.groupBy("version_id").agg(F.max(F.size("cells")).alias("width"))
-    return rows_markdown(rows, widths)
+    return rows_markdown(rows, width="max")
