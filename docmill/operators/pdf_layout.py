@@ -157,7 +157,7 @@ def render_markdown_tables(elements: DataFrame, compat: bool = False) -> DataFra
     return tables.select(*PAGE, "seq", table_markdown(F.col("grid"), compat).alias("markdown"))
 
 
-def assemble_pages(blocks: DataFrame, compat: bool = False) -> DataFrame:
+def assemble_pages(blocks: DataFrame, compat: bool = False, with_tables: bool = True) -> DataFrame:
     """Page pieces from policy-filtered blocks: (version_id, page_no, piece).
 
     Runs of consecutive text lines are reflowed together; a table becomes
@@ -165,8 +165,14 @@ def assemble_pages(blocks: DataFrame, compat: bool = False) -> DataFrame:
     of tables before it on the page, so no per-page loop is needed.
     """
     order = ["y", "x0", "kind", "seq"]
-    w = Window.partitionBy(*PAGE).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     is_table = F.col("kind") == "table"
+    if not with_tables:
+        # Only text lines reach the page: one run per page, no window needed.
+        pieces = blocks.groupBy(*PAGE).agg(
+            F.collect_list(F.struct(*order, F.concat(F.coalesce("text", F.lit("")), F.lit("\n")).alias("piece"))).alias("_p")
+        )
+        return pieces.select(*PAGE, strip_glyph_markers(reflow(ordered_join(F.col("_p")))).alias("piece"))
+    w = Window.partitionBy(*PAGE).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     numbered = blocks.withColumn("_run", F.coalesce(F.count(F.when(is_table, 1)).over(w), F.lit(0)))
     text_runs = (
         numbered.where(~is_table)
@@ -204,4 +210,5 @@ def assemble_pdf_text(elements: DataFrame, tables: str = "drop", compat: bool =
     per page.
     """
     blocks = apply_table_policy(merge_page_elements(elements, compat), tables, compat)
-    return assemble_documents(assemble_pages(blocks, compat), good_versions(elements))
+    pages = assemble_pages(blocks, compat, with_tables=tables == "keep")
+    return assemble_documents(pages, good_versions(elements))
