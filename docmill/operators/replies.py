@@ -157,9 +157,14 @@ def generation_audit(replies: DataFrame) -> DataFrame:
     )
 
 
-def generation_errors(replies: DataFrame) -> DataFrame:
-    """One row per failed call (stage 'call') or unparseable reply (stage 'parse')."""
-    parsed = with_parsed(distinct_replies(replies))
+def parsed_replies(replies: DataFrame) -> DataFrame:
+    """Every distinct reply with ``objects`` and ``parse_ok``: the parse, done once, that
+    the error log and the final-reply records can both be derived from."""
+    return with_parsed(distinct_replies(replies)).drop("_body")
+
+
+def errors_of(parsed: DataFrame) -> DataFrame:
+    """Error rows of already parsed replies (see ``generation_errors``)."""
     failed_call = F.col("error").isNotNull()
     bad_parse = F.col("error").isNull() & ~F.col("parse_ok")
     return parsed.where(failed_call | bad_parse).select(
@@ -175,6 +180,29 @@ def generation_errors(replies: DataFrame) -> DataFrame:
     )
 
 
+def generation_errors(replies: DataFrame) -> DataFrame:
+    """One row per failed call (stage 'call') or unparseable reply (stage 'parse')."""
+    return errors_of(parsed_replies(replies))
+
+
+def final_pairs_of(parsed: DataFrame, by=("version_id", "line_no")) -> DataFrame:
+    """Objects of the final reply per line, from already parsed replies.
+
+    The final reply has no error and the greatest attempt, then reply_id; an
+    unparseable final reply yields no pairs.
+    """
+    chosen = (
+        parsed.where(F.col("error").isNull())
+        .groupBy(*by)
+        .agg(F.max_by(F.struct("reply_id", "objects"), F.struct("attempt", "reply_id")).alias("_c"))
+    )
+    exploded = chosen.select(*by, F.col("_c.reply_id").alias("reply_id"), F.posexplode("_c.objects").alias("pair_no", "_obj"))
+    staged = exploded.withColumn("_raw", F.map_entries("_obj"))
+    return staged.select(
+        *by, "reply_id", F.col("pair_no").cast("int").alias("pair_no"), R.dedupe_entries(F.col("_raw")).alias("entries")
+    )
+
+
 def layout_reject_errors(rejects: DataFrame) -> DataFrame:
     """Strict-layout rejects in the error-table layout (stage 'layout')."""
     return rejects.select(

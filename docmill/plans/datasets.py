@@ -14,7 +14,11 @@ INSTRUCTION_COLUMNS = ["version_id", "line_no", "pair_no", "instruction", "input
 
 def qa_records(replies: DataFrame, listing: DataFrame, manifest: DataFrame, backend: str = "local") -> DataFrame:
     """Local-flow records: final reply per line, fuzzy keys, citation."""
-    pairs = ops.final_pairs(replies, backend)
+    return qa_records_of(ops.final_pairs(replies, backend), listing, manifest)
+
+
+def qa_records_of(pairs: DataFrame, listing: DataFrame, manifest: DataFrame) -> DataFrame:
+    """QA records (fuzzy keys, citation) of final-reply pairs."""
     records = ops.to_qa_records(pairs)
     return records.join(version_sources(listing, manifest), "version_id", "left").select(*QA_COLUMNS)
 

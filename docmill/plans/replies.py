@@ -86,17 +86,18 @@ def build_qa_dataset(spark: SparkSession, root: str, out: str | None = None, see
 
     replies, listing, manifest = _inputs(spark, root)
     target = out or work_dir(spark, "qa-dataset")
-    # Read the local flow's replies once into a snapshot, so the dataset and the
-    # error log derive from identical rows even if the source keeps growing.
-    snapshot = f"{target}/_replies"
-    replies.where(F.col("backend") == "local").write.mode("overwrite").parquet(snapshot)
-    replies = spark.read.parquet(snapshot)
-    # Parse once: the split counts and ranks records in two passes, so the
-    # records are stored before splitting rather than parsed twice.
-    datasets.qa_records(replies, listing, manifest).write.mode("overwrite").parquet(f"{target}/_records")
+    # Read and parse the local flow's replies once; the stored parse feeds both
+    # the dataset (final reply per line) and the error log (every reply), and
+    # stays consistent even if the source keeps growing.
+    snapshot = f"{target}/_parsed_replies"
+    ops.parsed_replies(replies.where(F.col("backend") == "local")).write.mode("overwrite").parquet(snapshot)
+    parsed = spark.read.parquet(snapshot)
+    # The split counts and ranks records in two passes, so records are stored first.
+    records = datasets.qa_records_of(ops.final_pairs_of(parsed), listing, manifest)
+    records.write.mode("overwrite").parquet(f"{target}/_records")
     dataset = exact_split(spark.read.parquet(f"{target}/_records"), ["version_id", "line_no", "pair_no"], seed)
     publish_splits(dataset, f"{target}/dataset")
-    append_new(ops.generation_errors(replies), f"{target}/generation_errors", ["reply_id", "stage", "message"])
+    append_new(ops.errors_of(parsed), f"{target}/generation_errors", ["reply_id", "stage", "message"])
     return read_published(spark, f"{target}/dataset", dataset.select(*datasets.QA_COLUMNS, "split"))
 
 
