@@ -194,12 +194,21 @@ def final_pairs_of(parsed: DataFrame, by=("version_id", "line_no")) -> DataFrame
     chosen = (
         parsed.where(F.col("error").isNull())
         .groupBy(*by)
-        .agg(F.max_by(F.struct("reply_id", "objects"), F.struct("attempt", "reply_id")).alias("_c"))
+        .agg(F.max_by(F.struct("reply_id", "context", "objects"), F.struct("attempt", "reply_id")).alias("_c"))
+    )
+    exploded = chosen.select(
+        *by,
+        F.col("_c.reply_id").alias("reply_id"),
+        F.col("_c.context").alias("context"),
+        F.posexplode("_c.objects").alias("pair_no", "_obj"),
     )
-    exploded = chosen.select(*by, F.col("_c.reply_id").alias("reply_id"), F.posexplode("_c.objects").alias("pair_no", "_obj"))
     staged = exploded.withColumn("_raw", F.map_entries("_obj"))
     return staged.select(
-        *by, "reply_id", F.col("pair_no").cast("int").alias("pair_no"), R.dedupe_entries(F.col("_raw")).alias("entries")
+        *by,
+        "reply_id",
+        "context",
+        F.col("pair_no").cast("int").alias("pair_no"),
+        R.dedupe_entries(F.col("_raw")).alias("entries"),
     )
 
 

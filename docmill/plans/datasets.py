@@ -43,7 +43,12 @@ def build_instruction_dataset(
     replies: DataFrame, listing: DataFrame, manifest: DataFrame, max_lines: int | None = 100
 ) -> DataFrame:
     """Hosted-flow records: first ``max_lines`` lines per document, strict keys, citation."""
-    records = ops.to_instruction_records(instruction_pairs(replies, "hosted", max_lines))
+    return instruction_records_of(instruction_pairs(replies, "hosted", max_lines), listing, manifest)
+
+
+def instruction_records_of(pairs: DataFrame, listing: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Instruction records (strict keys, citation) of final-reply pairs."""
+    records = ops.to_instruction_records(pairs)
     return records.join(version_sources(listing, manifest), "version_id", "left").select(*INSTRUCTION_COLUMNS)
 
 

@@ -128,20 +128,20 @@ def build_instruction_dataset(spark: SparkSession, root: str, out: str | None =
 
     replies, listing, manifest = _inputs(spark, root)
     target = out or work_dir(spark, "instruction-dataset")
-    snapshot = f"{target}/_replies"
-    replies.where((F.col("backend") == "hosted") & (F.col("line_no") < 100)).write.mode("overwrite").parquet(snapshot)
-    hosted = spark.read.parquet(snapshot)
+    snapshot = f"{target}/_parsed_replies"
+    hosted = replies.where((F.col("backend") == "hosted") & (F.col("line_no") < 100))
+    ops.parsed_replies(hosted).write.mode("overwrite").parquet(snapshot)
+    parsed = spark.read.parquet(snapshot)
+    ops.final_pairs_of(parsed).write.mode("overwrite").parquet(f"{target}/_pairs")
+    pairs = spark.read.parquet(f"{target}/_pairs")
     records_path = f"{target}/_records"
-    datasets.build_instruction_dataset(hosted, listing, manifest).write.mode("overwrite").parquet(records_path)
+    datasets.instruction_records_of(pairs, listing, manifest).write.mode("overwrite").parquet(records_path)
     records = spark.read.parquet(records_path)
     write_jsonl(records.select("instruction", "input", "output", "source"), f"{target}/jsonl")
     published = records.withColumn("split", F.lit("train"))
     publish_splits(published, f"{target}/dataset")
-    rejects = datasets.instruction_dataset_rejects(hosted).withColumn("backend", F.lit("hosted"))
-    errors = ops.generation_errors(hosted).unionByName(
-        ops.layout_reject_errors(rejects.withColumn("context", F.lit(None).cast("string"))),
-        allowMissingColumns=True,
-    )
+    rejects = ops.instruction_layout_rejects(pairs).withColumn("backend", F.lit("hosted"))
+    errors = ops.errors_of(parsed).unionByName(ops.layout_reject_errors(rejects))
     append_new(errors, f"{target}/generation_errors", ["reply_id", "stage", "message"])
     return read_published(spark, f"{target}/dataset", published).select(*datasets.INSTRUCTION_COLUMNS)
 
