@@ -149,10 +149,15 @@ def extract_corpus(spark: SparkSession, root: str, tables: str = "drop", compat:
 
 
 def write_text_corpus(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
-    """Write every ok object's text to ``out_root``/written_path and return the paths."""
-    corpus = extract_corpus(spark, root)
-    paths = extraction.text_corpus_paths(corpus)
-    target = out_root or work_dir(spark, "text-corpus")
+    """Write every ok object's text to ``out_root``/written_path and return the paths.
+
+    The paths and texts are stored once, so the files written and the rows
+    returned come from the same computation.
+    """
+    base = work_dir(spark, "text-corpus")
+    target = out_root or f"{base}/text"
+    extraction.text_corpus_paths(extract_corpus(spark, root)).write.mode("overwrite").parquet(f"{base}/paths")
+    paths = spark.read.parquet(f"{base}/paths")
     write_text_files(paths.select("written_path", "text"), target).count()
     return paths.select("object_id", "object_key", "area", "out_path", "written_path", "is_winner")
 

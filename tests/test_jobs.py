@@ -214,3 +214,18 @@ def test_fetch_listed_objects_keeps_every_key(spark, scratch):
     assert got["missing.txt"][0] is None and got["missing.txt"][1]
     listed = {r.object_key for r in scan_binary_files(spark, scratch).collect()}
     assert "hr/a.txt" in listed and "보고서 1.csv" in listed
+
+
+def test_text_corpus_files_round_trip(spark, data_dir, scratch):
+    from docmill.plans import corpus
+
+    root = os.path.join(data_dir, "sf0.001")
+    out = os.path.join(scratch, "corpus")
+    paths = {r.object_id: r.written_path for r in corpus.write_text_corpus(spark, root, out_root=out).collect()}
+    texts = {r.object_id: r.text for r in corpus.extract_corpus(spark, root).where("status = 'ok'").collect()}
+    assert set(paths) == set(texts) and len(set(paths.values())) == len(paths)
+    for object_id, rel in paths.items():
+        with open(os.path.join(out, rel), "rb") as fh:
+            assert fh.read() == texts[object_id].encode("utf-8")
+    written = [os.path.join(d, f) for d, _, files in os.walk(out) for f in files]
+    assert len(written) == len(paths)
