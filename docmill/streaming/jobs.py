@@ -159,3 +159,47 @@ def hourly_reply_volume(
         )
     )
     return _aggregate_to_changelog(hourly, ["backend", "window_start"], out, checkpoint, timeout_s)
+
+
+def file_stream_ingest(
+    spark: SparkSession,
+    root: str,
+    out: str,
+    checkpoint: str,
+    glob: str | None = None,
+    timeout_s: float | None = None,
+) -> DataFrame:
+    """Append files that appeared under ``root`` since the last run, as listing rows with bytes.
+
+    The file source remembers which files it has seen in the checkpoint, so a
+    second run picks up only new files.  Like the batch ``binaryFile`` source
+    it skips empty files and names starting with '_' or '.'.
+    """
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    reader = spark.readStream.format("binaryFile").schema(schema).option("recursiveFileLookup", "true")
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    files = reader.load(root)
+    prefix = root.rstrip("/") + "/"
+    path = F.regexp_replace(F.col("path"), r"^file:", "")
+    key = F.when(path.startswith(prefix), F.substr(path, F.lit(len(prefix) + 1))).otherwise(path)
+    rows = files.select(
+        F.xxhash64("path", "modificationTime").alias("version_id"),
+        F.xxhash64(key).alias("object_id"),
+        key.alias("object_key"),
+        F.col("length").alias("size_bytes"),
+        F.md5("content").alias("etag"),
+        F.col("modificationTime").alias("modified_at"),
+        F.current_timestamp().alias("listed_at"),
+        "content",
+    )
+    query = (
+        rows.writeStream.format("parquet")
+        .option("path", out)
+        .option("checkpointLocation", checkpoint)
+        .outputMode("append")
+        .trigger(availableNow=True)
+        .start()
+    )
+    _run(query, timeout_s)
+    return spark.read.parquet(out)

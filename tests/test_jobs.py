@@ -229,3 +229,20 @@ def test_text_corpus_files_round_trip(spark, data_dir, scratch):
             assert fh.read() == texts[object_id].encode("utf-8")
     written = [os.path.join(d, f) for d, _, files in os.walk(out) for f in files]
     assert len(written) == len(paths)
+
+
+def test_file_stream_picks_up_only_new_files(spark, scratch):
+    src = os.path.join(scratch, "bucket")
+    os.makedirs(os.path.join(src, "hr"))
+    # Made-up files.
+    for name, data in (("hr/a.txt", b"a\n"), ("b.csv", b"k,v\n")):
+        with open(os.path.join(src, name), "wb") as fh:
+            fh.write(data)
+    out, ckpt = os.path.join(scratch, "listing"), os.path.join(scratch, "ckpt")
+    first = jobs.file_stream_ingest(spark, src, out, ckpt)
+    assert sorted(r.object_key for r in first.collect()) == ["b.csv", "hr/a.txt"]
+    with open(os.path.join(src, "hr", "c.txt"), "wb") as fh:
+        fh.write(b"c\n")
+    second = jobs.file_stream_ingest(spark, src, out, ckpt)
+    rows = {r.object_key: r.content for r in second.collect()}
+    assert rows == {"b.csv": b"k,v\n", "hr/a.txt": b"a\n", "hr/c.txt": b"c\n"}
