@@ -7,7 +7,7 @@ caller asks for, so the file bytes cross a shuffle only when they are needed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docmill.functions.paths import route_format
@@ -67,24 +67,20 @@ def with_format(df: DataFrame, key_col: str = "object_key") -> DataFrame:
     return df.withColumn("format", route_format(F.col(key_col)))
 
 
-def scan_binary_files(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
-    """List a folder tree (local, HDFS or object store) as listing rows.
-
-    Uses the ``binaryFile`` source with recursive lookup; ``object_key`` is the
-    path relative to ``root``.  Note that this source skips empty files and
-    names starting with '_' or '.', which a stored listing keeps.
-    """
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    files = reader.load(root)
+def relative_key(path: Column, root: str) -> Column:
+    """A file's object key: its path relative to ``root`` (the whole path if outside it)."""
     prefix = root.rstrip("/") + "/"
-    key = F.regexp_replace(F.col("path"), r"^file:", "")
-    rel = F.when(key.startswith(prefix), F.expr(f"substring(regexp_replace(path, '^file:', ''), {len(prefix) + 1})"))
+    plain = F.regexp_replace(path, r"^file:", "")
+    return F.when(plain.startswith(prefix), F.substr(plain, F.lit(len(prefix) + 1))).otherwise(plain)
+
+
+def file_listing_rows(files: DataFrame, root: str) -> DataFrame:
+    """Listing rows (ids, key, size, etag, times, bytes) from ``binaryFile`` rows."""
+    key = relative_key(F.col("path"), root)
     return files.select(
         F.xxhash64("path", "modificationTime").alias("version_id"),
-        F.xxhash64(rel.otherwise(F.col("path"))).alias("object_id"),
-        rel.otherwise(F.col("path")).alias("object_key"),
+        F.xxhash64(key).alias("object_id"),
+        key.alias("object_key"),
         F.col("length").alias("size_bytes"),
         F.md5("content").alias("etag"),
         F.col("modificationTime").alias("modified_at"),
@@ -93,6 +89,20 @@ def scan_binary_files(spark: SparkSession, root: str, glob: str | None = None) -
     )
 
 
+def scan_binary_files(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
+    """List a folder tree (local, HDFS or object store) as listing rows.
+
+    Uses the ``binaryFile`` source with recursive lookup; ``object_key`` is the
+    path relative to ``root``.  Note that this source skips empty files and
+    names starting with '_' or '.', which a stored listing keeps; use
+    ``fetch_objects`` with a key inventory to keep them.
+    """
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    return file_listing_rows(reader.load(root), root)
+
+
 FETCHED = "object_key string, content binary, fetch_error string"
 
 

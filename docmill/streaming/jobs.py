@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from docmill.functions.replies import parse_objects
 from docmill.sinks.tables import read_if_exists
+from docmill.sources.listing import file_listing_rows
 
 LISTING_SCHEMA = (
     "version_id bigint, object_id bigint, bucket string, object_key string, size_bytes bigint, "
@@ -179,20 +180,7 @@ def file_stream_ingest(
     reader = spark.readStream.format("binaryFile").schema(schema).option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    files = reader.load(root)
-    prefix = root.rstrip("/") + "/"
-    path = F.regexp_replace(F.col("path"), r"^file:", "")
-    key = F.when(path.startswith(prefix), F.substr(path, F.lit(len(prefix) + 1))).otherwise(path)
-    rows = files.select(
-        F.xxhash64("path", "modificationTime").alias("version_id"),
-        F.xxhash64(key).alias("object_id"),
-        key.alias("object_key"),
-        F.col("length").alias("size_bytes"),
-        F.md5("content").alias("etag"),
-        F.col("modificationTime").alias("modified_at"),
-        F.current_timestamp().alias("listed_at"),
-        "content",
-    )
+    rows = file_listing_rows(reader.load(root), root)
     query = (
         rows.writeStream.format("parquet")
         .option("path", out)
