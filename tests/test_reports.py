@@ -78,3 +78,62 @@ def test_corpus_text_stats_match_brute_force(spark, data_dir):
     got = {(r.format, r.status): (r.n_objects, r.n_chars, r.n_lines) for r in corpus.corpus_text_stats(spark, root).collect()}
     assert set(got) == set(want)
     assert got == want
+
+
+def test_published_edited_dataset(spark, data_dir, scratch):
+    from docmill.plans import datasets
+    from docmill.sources.jsonl import load_edited_jsonl
+    from docmill.sources.tables import read_table
+
+    root = os.path.join(data_dir, "sf0.01")
+    out = os.path.join(scratch, "edited")
+    published = datasets.publish_edited_dataset(spark, root, out=out).collect()
+    loaded = load_edited_jsonl(read_table(spark, root, "qa_jsonl_lines")).where("status = 'ok'").collect()
+    assert {(r.file_name, r.line_no) for r in published} == {(r.file_name, r.line_no) for r in loaded}
+    qa = [r for r in published if r.layout == "qa"]
+    n, held = len(qa), (len(qa) + 4) // 5
+    test = (held + 1) // 2
+    assert sum(r.split == "test" for r in qa) == test and sum(r.split == "valid" for r in qa) == held - test
+    assert all(r.split == "train" for r in published if r.layout == "instruction")
+    assert {p for p in os.listdir(out) if p.startswith("split=")} <= {"split=train", "split=valid", "split=test"}
+
+
+def test_corpus_texts_agree_with_the_format_jobs(spark, data_dir):
+    from docmill.plans import corpus, layout
+
+    root = os.path.join(data_dir, "sf0.01")
+    rows = corpus.extract_corpus(spark, root).where("status = 'ok'").collect()
+    per_format = {
+        "txt": {r.version_id: r.text for r in corpus.extract_text_files(spark, root).collect()},
+        "csv": {r.version_id: r.markdown for r in layout.csv_markdown(spark, root).collect()},
+        "xlsx": {r.version_id: r.markdown for r in layout.workbook_markdown(spark, root).collect()},
+        "docx": {r.version_id: r.text for r in layout.assemble_docx_text(spark, root).collect()},
+        "pptx": {r.version_id: r.text for r in layout.assemble_slide_text(spark, root).collect()},
+        "hwp": {r.version_id: r.text for r in layout.assemble_hwp_text(spark, root).collect()},
+        "pdf": {r.version_id: r.text for r in layout.assemble_pdf_text(spark, root).collect()},
+    }
+    assert rows
+    for r in rows:
+        assert r.text == per_format[r.format].get(r.version_id, ""), (r.format, r.object_key)
+
+
+def test_pdf_scan_with_an_injected_decoder(spark):
+    from docmill.sources.pdf import scan_pdf_elements
+
+    def decoder(content):
+        # A stand-in decoder, made up for the test: one line and one table per file.
+        if content.startswith(b"bad"):
+            raise ValueError("broken xref table")
+        return [
+            {"page_no": 0, "kind": "text", "seq": 0, "x0": 1.0, "top": 2.0, "x1": 3.0, "bottom": 4.0, "text": content.decode()},
+            {"page_no": 0, "kind": "table", "seq": 0, "x0": 0.0, "top": 0.0, "x1": 9.0, "bottom": 9.0, "grid": [["k"], ["v"]]},
+        ]
+
+    listing = spark.createDataFrame(
+        [(1, 1, "a.pdf", bytearray(b"hello")), (2, 2, "b.PDF", bytearray(b"bad")), (3, 3, "c.txt", bytearray(b"x"))],
+        "version_id bigint, object_id bigint, object_key string, content binary",
+    )
+    rows = scan_pdf_elements(listing, decoder=decoder).collect()
+    assert sorted((r.version_id, r.kind) for r in rows) == [(1, "table"), (1, "text"), (2, None)]
+    assert [r.error for r in rows if r.version_id == 2][0].endswith("broken xref table")
+    assert [r.grid for r in rows if r.kind == "table"] == [[["k"], ["v"]]]
