@@ -38,33 +38,70 @@ def _y(top: Column) -> Column:
     return top.try_cast("int")
 
 
-def exclude_table_text(elements: DataFrame, compat: bool = False) -> DataFrame:
-    """Text lines not strictly inside a table of their page (all four sides).
+# Height of the horizontal bands used to pair lines with the tables that can
+# contain them, in points, and the most bands one table may span.
+BAND_HEIGHT = 64.0
+MAX_BANDS = 256
 
-    An anti join on the page key plus four inequalities; with ``compat`` only
-    the page's first detected table (seq 0) masks.
-    """
-    valid = valid_elements(elements)
-    lines = valid.where(F.col("kind") == "text")
-    tables = valid.where(F.col("kind") == "table")
-    if compat:
-        tables = tables.where(F.col("seq") == 0)
+
+def _finite(c: Column) -> Column:
+    return c.isNotNull() & ~F.isnan(c) & (F.abs(c) < F.lit(float("inf")))
+
+
+def _mask(lines: DataFrame, tables: DataFrame, keys: list[str]) -> DataFrame:
+    """Lines not strictly inside any table with equal ``keys`` (anti join plus four inequalities)."""
     t = tables.select(
-        *PAGE,
+        *keys,
         F.col("x0").alias("t_x0"),
         F.col("top").alias("t_top"),
         F.col("x1").alias("t_x1"),
         F.col("bottom").alias("t_bottom"),
     ).alias("t")
+    inside = F.lit(True)
+    for k in keys:
+        inside = inside & (F.col(f"l.{k}") == F.col(f"t.{k}"))
     inside = (
-        (F.col("l.version_id") == F.col("t.version_id"))
-        & (F.col("l.page_no") == F.col("t.page_no"))
+        inside
         & (F.col("t_x0") < F.col("l.x0"))
         & (F.col("t_top") < F.col("l.top"))
         & (F.col("t_x1") > F.col("l.x1"))
         & (F.col("t_bottom") > F.col("l.bottom"))
     )
-    return lines.alias("l").join(t, inside, "left_anti")
+    return lines.alias("l").join(t, inside, "left_anti").select(*[F.col(f"l.{c}") for c in lines.columns])
+
+
+def exclude_table_text(elements: DataFrame, compat: bool = False) -> DataFrame:
+    """Text lines not strictly inside a table of their page (all four sides).
+
+    With ``compat`` only the page's first detected table (seq 0) masks.
+
+    Lines are paired only with tables that can contain them: a table is
+    copied into each horizontal band (``BAND_HEIGHT`` points) its box spans,
+    a line goes to the band of its top, and the anti join runs on
+    (version_id, page_no, band) plus the four inequalities.  A crowded page
+    thus spreads over many small groups instead of comparing every line with
+    every table.  Tables spanning more than ``MAX_BANDS`` bands or with
+    non-finite coordinates, and lines with a non-finite top, take a plain
+    page-keyed anti join, so the result is the same as the plain join.
+    """
+    valid = valid_elements(elements)
+    lines = valid.where(F.col("kind") == "text")
+    tables = valid.where(F.col("kind") == "table")
+    if compat:
+        tables = tables.where(F.col("seq") == 0)
+    lo = F.floor(F.col("top") / BAND_HEIGHT)
+    hi = F.floor(F.col("bottom") / BAND_HEIGHT)
+    banded_ok = _finite(F.col("top")) & _finite(F.col("bottom")) & (hi - lo < MAX_BANDS)
+    narrow = tables.where(banded_ok)
+    wide = tables.where(~F.coalesce(banded_ok, F.lit(False)))
+    bands = narrow.withColumn("_band", F.explode(F.sequence(lo, F.greatest(hi, lo))))
+    finite_top = _finite(F.col("top"))
+    regular = lines.where(F.coalesce(finite_top, F.lit(False)) | F.col("top").isNull())
+    odd = lines.where(F.col("top").isNotNull() & ~finite_top)
+    banded_lines = regular.withColumn("_band", F.floor(F.col("top") / BAND_HEIGHT))
+    kept = _mask(banded_lines, bands, [*PAGE, "_band"]).drop("_band")
+    kept = _mask(kept, wide, PAGE)
+    return kept.unionByName(_mask(odd, tables, PAGE))
 
 
 def merge_page_elements(elements: DataFrame, compat: bool = False) -> DataFrame:

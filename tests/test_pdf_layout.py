@@ -1,7 +1,11 @@
 """Page layout cases: a y collision, a marker hiding a sentence end, two tables
 with text after the last one, and a line touching a table edge."""
 
+import math
+
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from docmill.operators import pdf_layout
 
@@ -98,3 +102,40 @@ def test_markdown_example(spark):
     grid = [["k", "v"], ["a", "1"], ["b", None]]
     df = spark.createDataFrame([(1, 0, "table", 0, 0.0, 0.0, 1.0, 1.0, None, grid, None)], SCHEMA)
     assert pdf_layout.render_markdown_tables(df).first().markdown == "|  | k | v |\n|---|---|---|\n| 0 | a | 1 |\n| 1 | b |  |"
+
+
+def spark_lt(a, b):
+    """a < b as Spark compares doubles: NULL never compares, NaN is the greatest value."""
+    if a is None or b is None:
+        return False
+    a_nan, b_nan = math.isnan(a), math.isnan(b)
+    if a_nan:
+        return False
+    if b_nan:
+        return True
+    return a < b
+
+
+coordinate = st.one_of(
+    st.none(),
+    st.sampled_from([float("nan"), float("inf"), float("-inf"), 1e7, -1e7]),
+    st.floats(min_value=-50, max_value=900, allow_nan=False).map(lambda v: round(v, 1)),
+)
+box = st.tuples(coordinate, coordinate, coordinate, coordinate)
+
+
+@settings(max_examples=12, deadline=None)
+@given(st.lists(box, min_size=1, max_size=12), st.lists(box, min_size=0, max_size=5))
+def test_masking_matches_brute_force(spark, line_boxes, table_boxes):
+    rows = [(1, 0, "text", i, *b, f"l{i}", None, None) for i, b in enumerate(line_boxes)]
+    rows += [(1, 0, "table", i, *b, None, [["h"]], None) for i, b in enumerate(table_boxes)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    got = sorted(r.seq for r in pdf_layout.exclude_table_text(df).collect())
+
+    def inside(line, table):
+        lx0, ltop, lx1, lbottom = line
+        tx0, ttop, tx1, tbottom = table
+        return spark_lt(tx0, lx0) and spark_lt(ttop, ltop) and spark_lt(lx1, tx1) and spark_lt(lbottom, tbottom)
+
+    want = [i for i, b in enumerate(line_boxes) if not any(inside(b, t) for t in table_boxes)]
+    assert got == want
