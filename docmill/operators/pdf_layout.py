@@ -81,8 +81,9 @@ def exclude_table_text(elements: DataFrame, compat: bool = False) -> DataFrame:
     (version_id, page_no, band) plus the four inequalities.  A crowded page
     thus spreads over many small groups instead of comparing every line with
     every table.  Tables spanning more than ``MAX_BANDS`` bands or with
-    non-finite coordinates, and lines with a non-finite top, take a plain
-    page-keyed anti join, so the result is the same as the plain join.
+    non-finite coordinates, and lines with a non-finite top or an inverted box
+    (top below bottom), take a plain page-keyed anti join, so the result is
+    the same as the plain join.
     """
     valid = valid_elements(elements)
     lines = valid.where(F.col("kind") == "text")
@@ -95,9 +96,13 @@ def exclude_table_text(elements: DataFrame, compat: bool = False) -> DataFrame:
     narrow = tables.where(banded_ok)
     wide = tables.where(~F.coalesce(banded_ok, F.lit(False)))
     bands = narrow.withColumn("_band", F.explode(F.sequence(lo, F.greatest(hi, lo))))
-    finite_top = _finite(F.col("top"))
-    regular = lines.where(F.coalesce(finite_top, F.lit(False)) | F.col("top").isNull())
-    odd = lines.where(F.col("top").isNotNull() & ~finite_top)
+    # A line inside a table has table top < line top <= line bottom < table bottom, so
+    # its top lies in one of the table's bands.  Lines whose box is inverted or whose
+    # top is not finite cannot rely on that and are compared with every table.
+    ordered = F.coalesce(F.col("top") <= F.col("bottom"), F.col("bottom").isNull())
+    is_regular = F.col("top").isNull() | (_finite(F.col("top")) & ordered)
+    regular = lines.where(is_regular)
+    odd = lines.where(~is_regular)
     banded_lines = regular.withColumn("_band", F.floor(F.col("top") / BAND_HEIGHT))
     kept = _mask(banded_lines, bands, [*PAGE, "_band"]).drop("_band")
     kept = _mask(kept, wide, PAGE)

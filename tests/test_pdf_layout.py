@@ -124,7 +124,7 @@ coordinate = st.one_of(
 box = st.tuples(coordinate, coordinate, coordinate, coordinate)
 
 
-@settings(max_examples=12, deadline=None)
+@settings(max_examples=25, deadline=None)
 @given(st.lists(box, min_size=1, max_size=12), st.lists(box, min_size=0, max_size=5))
 def test_masking_matches_brute_force(spark, line_boxes, table_boxes):
     rows = [(1, 0, "text", i, *b, f"l{i}", None, None) for i, b in enumerate(line_boxes)]
