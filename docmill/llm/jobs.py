@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docmill.llm import bpe, exact_dedup, line_dedup, secret_scan, token_shards
+from docmill.llm import bpe, exact_dedup, language_id, line_dedup, metric_search, secret_scan, soft_mixing, token_shards, url_filter
 from docmill.session import work_dir
 
 
@@ -68,3 +68,43 @@ def secret_spans(spark: SparkSession, root: str) -> DataFrame:
 def exact_copies(spark: SparkSession, root: str) -> DataFrame:
     """Groups of equal documents, capitals aside, and the one that stays of each."""
     return exact_dedup.find_copies(_table(spark, root, "documents"))
+
+
+URL_RULES = [
+    url_filter.Rule("allow", "org", "/"),
+    url_filter.Rule("block", "example.org", "/es/"),
+    url_filter.Rule("block", "example.org", "/en/1"),
+    url_filter.Rule("allow", "com", "/fr/"),
+    url_filter.Rule("block", "com", "/de/"),
+]
+
+
+def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each page may be used, by url rules and the verdicts on its aliases."""
+    return url_filter.judge(_table(spark, root, "pages"), URL_RULES)
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The ten best matches among all embeddings for every hundredth of them."""
+    vectors = _table(spark, root, "embeddings")
+    return metric_search.top_k(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every document, learned from three quarters of the labelled ones."""
+    docs = _table(spark, root, "documents")
+    held_out = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(4)) == 2, F.lit(False))
+    model = language_id.train_on(docs.where(~held_out & F.col("doc_id").isNotNull()))
+    return language_id.predict(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def quality_domains(labels: DataFrame) -> DataFrame:
+    """``doc_id`` and ``domain`` (good, poor or toxic) of labelled documents."""
+    domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 1, "good").when(F.col("quality") == 0, "poor")
+    return labels.select("doc_id", domain.alias("domain"))
+
+
+def mixing_rates(spark: SparkSession, root: str) -> DataFrame:
+    """How often to use each document so that four fifths of all tokens are of good quality."""
+    labels = quality_domains(_table(spark, root, "labels"))
+    return soft_mixing.mix(_table(spark, root, "documents"), labels, {"good": 0.8, "poor": 0.17, "toxic": 0.03})
