@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docmill.llm import bpe, exact_dedup, language_id, line_dedup, metric_search, secret_scan, soft_mixing, token_shards, url_filter
+from docmill.llm import bpe, exact_dedup, language_id, line_dedup, metric_search, ngram_join, secret_scan, soft_mixing, token_shards, url_filter
 from docmill.session import work_dir
 
 
@@ -15,7 +15,8 @@ def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
-def _byte_bpe() -> str:
+def byte_bpe() -> str:
+    """The tokenizer file all jobs use, in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
@@ -26,16 +27,16 @@ def token_shard_positions(spark: SparkSession, root: str) -> DataFrame:
     their checksum.
     """
     docs, out = _table(spark, root, "documents"), work_dir(spark, "token-shards")
-    token_shards.write_shards(docs, out, _byte_bpe())
+    token_shards.write_shards(docs, out, byte_bpe())
     found = token_shards.read_documents(spark, out, docs.select("doc_id"))
     return found.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 def bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Encode and decode every document; digests of the ids and of the decoded text."""
-    encoded = bpe.encode(_table(spark, root, "documents"), _byte_bpe())
+    encoded = bpe.encode(_table(spark, root, "documents"), byte_bpe())
     digests = encoded.select("doc_id", "n_tokens", "ids", F.sha2("ids", 256).alias("ids_sha256"))
-    decoded = bpe.decode(digests, _byte_bpe())
+    decoded = bpe.decode(digests, byte_bpe())
     return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
 
 
@@ -108,3 +109,8 @@ def mixing_rates(spark: SparkSession, root: str) -> DataFrame:
     """How often to use each document so that four fifths of all tokens are of good quality."""
     labels = quality_domains(_table(spark, root, "labels"))
     return soft_mixing.mix(_table(spark, root, "documents"), labels, {"good": 0.8, "poor": 0.17, "toxic": 0.03})
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that share four fifths of their five-word passages, as classes."""
+    return ngram_join.join_similar(_table(spark, root, "documents"))
