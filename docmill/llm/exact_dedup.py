@@ -82,10 +82,12 @@ def build_index(rows: DataFrame, entries: DataFrame, path: str, capacity: int =
 
     # Only rows of chains are read again.  Equal texts meet in the aggregate's key and
     # merge before the shuffle, so a text with very many copies travels as a few rows.
-    chained = entries.join(heads.where("size > 1").select("key"), "key", "left_semi").select("id").distinct()
+    several = heads.where("size > 1").select("key")
+    chained = entries.join(several, "key", "left_semi").select("id").distinct()
     texts = rows.join(chained.withColumnRenamed("id", "chained"), F.col("id").eqNullSafe(F.col("chained")), "left_semi")
     compared = texts.groupBy(F.xxhash64("text").alias("key"), "text").agg(F.max("id").alias("keep_id"), F.count("*").alias("size"))
-    chains = compared.select("key", F.sha2(F.col("text").cast("binary"), 256).alias("sha"), "keep_id", "size")
+    # Rows that share an id with a chain's row, or have none either, came along.
+    chains = compared.join(several, "key", "left_semi").select("key", F.sha2(F.col("text").cast("binary"), 256).alias("sha"), "keep_id", "size")
 
     placed = heads.where("size = 1").unionByName(chains).withColumn("prefix", prefix("key", depth))
     owned = placed.join(directory(rows.sparkSession, depth, buckets), "prefix").drop("prefix")
