@@ -19,7 +19,7 @@ from docmill.llm.storage import stored
 
 TRAIN_DOCS = 10_000  # about so many labelled documents are learned from
 CHANCE = 6.0  # standard errors by which a word's documents must be off the average
-VOCABULARY = 2000  # most telling words kept
+VOCABULARY = 500  # most telling words kept
 STEPS, TOLERANCE = 60, 0.001
 PUNCTUATION = ".,;:!?\"'()*&%$#|"
 
@@ -32,12 +32,14 @@ class Classifier(NamedTuple):
 
 
 def split_words(text: Column) -> Column:
-    return F.filter(F.split(text, r"\s+"), lambda w: w != "")
+    # Splitting at a single character needs no regular expression.
+    spaced = F.replace(F.replace(text, F.lit("\n"), F.lit(" ")), F.lit("\t"), F.lit(" "))
+    return F.filter(F.split(spaced, " "), lambda w: w != "")
 
 
-def with_plain(words: Column) -> Column:
-    """Distinct words as written, and in lower case without the signs around them."""
-    return F.array_union(words, F.transform(words, lambda w: F.lower(F.btrim(w, F.lit(PUNCTUATION)))))
+def plain(words: Column) -> Column:
+    """Words in lower case and without the signs around them."""
+    return F.transform(words, lambda w: F.lower(F.btrim(w, F.lit(PUNCTUATION))))
 
 
 def learn_domains(docs: DataFrame, labels: DataFrame, domains: list[str]) -> Classifier:
@@ -52,7 +54,8 @@ def learn_domains(docs: DataFrame, labels: DataFrame, domains: list[str]) -> Cla
     # The sample is bounded, so it may be broadcast; the texts stay where they are.
     sample = known.where(F.pmod(F.xxhash64("id"), F.lit(every)) == 0)
     texts = docs.where("text IS NOT NULL").join(F.broadcast(sample), "id").dropDuplicates(["text"])
-    texts = stored(texts.select("domain", with_plain(split_words(F.col("text"))).alias("words")), "labelled-words")
+    words = split_words(F.col("text"))
+    texts = stored(texts.select("domain", F.array_union(words, plain(words)).alias("words")), "labelled-words")
     sizes = {r.domain: r["count"] for r in texts.groupBy("domain").count().collect()}
     size, every_doc = [sizes.get(d, 0) for d in domains], max(1, sum(sizes.values()))
     counts = texts.select("domain", F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("docs"), *(F.count_if(F.col("domain") == d).alias(f"d{k}") for k, d in enumerate(domains)))
@@ -73,8 +76,14 @@ def memberships(docs: DataFrame, learned: Classifier) -> DataFrame:
         table = F.map_from_arrays(vocabulary, weights)
         return F.aggregate("found", F.lit(learned.priors[k]), lambda total, word: total + F.element_at(table, word))
 
-    words = docs.select("id", split_words(F.coalesce("text", F.lit(""))).alias("words"))
-    found = words.select("id", F.size("words").cast("bigint").alias("tokens"), F.array_intersect(with_plain(F.col("words")), vocabulary).alias("found"))
+    def telling(words: Column) -> Column:
+        found = F.array_union(F.array_intersect(words, vocabulary), F.array_intersect(plain(words), vocabulary))
+        return F.struct(F.size(words).cast("bigint").alias("tokens"), found.alias("found"))
+
+    # The lambda's argument is worked out once, however often it is used; storing the few
+    # words found does the same for the scores.
+    words = split_words(F.coalesce("text", F.lit("")))
+    found = stored(docs.select("id", F.inline(F.transform(F.array(words), telling))), "telling-words")
     scored = found.select("id", "tokens", F.array(*map(score, range(len(learned.priors)))).alias("scores"))
     likely = scored.select("id", "tokens", F.transform("scores", lambda s: F.exp(s - F.array_max("scores"))).alias("likely"))
     total = F.aggregate("likely", F.lit(0.0), lambda a, b: a + b)
