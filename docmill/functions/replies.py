@@ -30,9 +30,19 @@ def unfence(reply: Column) -> Column:
     return unicode_strip(closed)
 
 
+def whole_array(body: Column, kind: str) -> Column:
+    """The body wrapped in brackets and read as ``kind`` (NULL if not strict JSON to its end).
+
+    The JSON reader ignores what follows a complete value.  A second field after the
+    array is only reached if the body's brackets close where the body ends.
+    """
+    read = F.from_json(F.concat(F.lit('{"items":['), body, F.lit('],"closed":1}')), f"items {kind}, closed int", STRICT_JSON)
+    return F.when(read["closed"] == 1, read["items"])
+
+
 def parse_json_array(body: Column) -> Column:
-    """The body wrapped in brackets and read as ``array<map<string,string>>`` (NULL if not strict JSON)."""
-    return F.from_json(F.concat(F.lit("["), body, F.lit("]")), OBJECTS, STRICT_JSON)
+    """The body's objects as ``array<map<string,string>>``; see ``whole_array``."""
+    return whole_array(body, OBJECTS)
 
 
 def accept_objects(body: Column, parsed: Column) -> Column:
@@ -48,7 +58,7 @@ def parse_body(body: Column) -> Column:
 
 def body_texts(body: Column) -> Column:
     """Each object of an unfenced body as JSON text, aligned with ``parse_body``."""
-    return F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>", STRICT_JSON)
+    return whole_array(body, "array<string>")
 
 
 def parse_objects(reply: Column) -> Column:

@@ -151,7 +151,7 @@ def document_texts(
     )
     parts = [
         current.where(F.col("txt_text").isNotNull()).select("version_id", F.col("txt_text").alias("text")),
-        records_markdown(parse_csv_versions(csv_versions)).select("version_id", F.col("markdown").alias("text")),
+        records_markdown(parse_csv_versions(csv_versions), width="max").select("version_id", F.col("markdown").alias("text")),
         assembly.workbook_markdown(only_current(decoded["xlsx"])).select("version_id", F.col("markdown").alias("text")),
         assembly.assemble_docx_text(only_current(decoded["docx"])),
         assembly.assemble_slide_text(only_current(decoded["pptx"])),

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docmill.operators.prompts import prompt_expr
+from docmill.sinks.tables import append_new
 
 CALLS = (
     "version_id bigint, line_no int, attempt int, context string, domain string, num_questions int, "
@@ -70,6 +71,11 @@ def _chat_batches(factory: Callable[[], object], concurrency: int = 1):
     return run
 
 
+def call_tasks(spark: SparkSession) -> int:
+    """Tasks for model calls unless told otherwise: a few for each core of the cluster."""
+    return 4 * spark.sparkContext.defaultParallelism
+
+
 def generate_replies(
     prompts: DataFrame,
     factory: Callable[[], object],
@@ -80,7 +86,7 @@ def generate_replies(
 ) -> DataFrame:
     """One reply or error row per prompt row (version_id, line_no, context, domain, num_questions, prompt[, attempt]).
 
-    ``partitions`` spreads the calls over that many tasks; ``concurrency``
+    ``partitions`` spreads the calls over that many tasks (default: ``call_tasks``); ``concurrency``
     keeps that many calls in flight per task (the backend must be
     thread-safe; the HTTP backends are).  ``reply_id`` is a hash of
     (version_id, line_no, backend, attempt), so a retried task reproduces the
@@ -97,8 +103,8 @@ def generate_replies(
         F.col("num_questions").cast("int").alias("num_questions"),
         "prompt",
     )
-    if partitions:
-        calls_in = calls_in.repartition(partitions, "version_id", "line_no")
+    # Prompts are small, calls are slow: without this adaptive execution puts them in one task.
+    calls_in = calls_in.repartition(partitions or call_tasks(prompts.sparkSession), "version_id", "line_no")
     calls = calls_in.mapInArrow(_chat_batches(factory, concurrency), CALLS)
     return calls.select(
         F.xxhash64("version_id", "line_no", F.lit(backend), "attempt").alias("reply_id"),
@@ -147,7 +153,8 @@ def retry_failed_calls(
     recorded exactly once even if the job is restarted.
     """
     own = replies.where(F.col("backend") == backend)
-    own.write.mode("overwrite").parquet(store)
+    # A restart finds the replies of earlier rounds in the store and keeps them.
+    append_new(own, store, ["reply_id"])
     for _ in range(max_attempts):
         current = spark.read.parquet(store)
         todo = pending_retries(current, max_attempts)
@@ -183,7 +190,5 @@ def _embed_batches(factory: Callable[[], object]):
 
 def embed_lines(lines: DataFrame, factory: Callable[[], object], partitions: int | None = None) -> DataFrame:
     """Embed every raw line; the vector and seconds taken are kept per line."""
-    rows = lines.select("version_id", "line_no", "line")
-    if partitions:
-        rows = rows.repartition(partitions, "version_id", "line_no")
+    rows = lines.select("version_id", "line_no", "line").repartition(partitions or call_tasks(lines.sparkSession), "version_id", "line_no")
     return rows.mapInArrow(_embed_batches(factory), VECTORS)

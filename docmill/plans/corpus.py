@@ -148,18 +148,26 @@ def extract_corpus(spark: SparkSession, root: str, tables: str = "drop", compat:
     return extraction.extract_corpus(listing, decoded_tables(spark, root), tables, compat, current)
 
 
+def _write_and_keep_receipts(paths: DataFrame, target: str, base: str) -> DataFrame:
+    """Write the texts and store one receipt per file, with an error if it failed."""
+    write_text_files(paths.select("written_path", "text"), target).write.mode("overwrite").parquet(f"{base}/receipts")
+    return paths.sparkSession.read.parquet(f"{base}/receipts")
+
+
 def write_text_corpus(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Write every ok object's text to ``out_root``/written_path and return the paths.
 
     The paths and texts are stored once, so the files written and the rows
-    returned come from the same computation.
+    returned come from the same computation.  Files that could not be written
+    are not returned; they are in the ``receipts`` table with their error.
     """
     base = work_dir(spark, "text-corpus")
     target = out_root or f"{base}/text"
     extraction.text_corpus_paths(extract_corpus(spark, root)).write.mode("overwrite").parquet(f"{base}/paths")
     paths = spark.read.parquet(f"{base}/paths")
-    write_text_files(paths.select("written_path", "text"), target).count()
-    return paths.select("object_id", "object_key", "area", "out_path", "written_path", "is_winner")
+    receipts = _write_and_keep_receipts(paths, target, base)
+    written = receipts.where("error IS NULL").select("written_path")
+    return paths.join(written, "written_path", "left_semi").select("object_id", "object_key", "area", "out_path", "written_path", "is_winner")
 
 
 def extract_bucket_corpus(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
@@ -173,10 +181,17 @@ def extract_bucket_corpus(spark: SparkSession, root: str, out_root: str | None =
     corpus.write.mode("overwrite").parquet(f"{target}/corpus")
     stored = spark.read.parquet(f"{target}/corpus")
     paths = extraction.text_corpus_paths(stored)
-    write_text_files(paths.select("written_path", "text"), f"{target}/text").count()
+    receipts = _write_and_keep_receipts(paths, f"{target}/text", target).select("written_path", F.col("error").alias("write_error"))
     stored.where(F.col("status") != "ok").write.mode("overwrite").parquet(f"{target}/rejects")
-    return stored.join(paths.select("object_id", "written_path"), "object_id", "left").select(
-        "object_id", "version_id", "object_key", "format", "status", "written_path", "message"
+    files = paths.select("object_id", "written_path").join(receipts, "written_path", "left")
+    return stored.join(files, "object_id", "left").select(
+        "object_id",
+        "version_id",
+        "object_key",
+        "format",
+        "status",
+        F.when(F.col("write_error").isNull(), F.col("written_path")).alias("written_path"),
+        F.coalesce("message", "write_error").alias("message"),
     )
 
 

@@ -46,10 +46,14 @@ def generate_model_replies(
     out: str | None = None,
     partitions: int | None = None,
     concurrency: int = 1,
+    n: int | None = None,
 ) -> DataFrame:
-    """Call the model once per prompt and store one reply or error row per call."""
+    """Call the model once per prompt and store one reply or error row per call.
+
+    ``n`` limits the run to the first lines of each document, for a trial.
+    """
     target = out or work_dir(spark, "replies")
-    prompts = flow_prompts(spark, root, flow)
+    prompts = flow_prompts(spark, root, flow, n)
     replies = generation.generate_replies(prompts, factory, flow, model, partitions, concurrency)
     replies.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)

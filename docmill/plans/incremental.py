@@ -34,13 +34,15 @@ def ingest_changed_objects(
     """Versions that add or change an object since the last committed high-water mark.
 
     The changes are written to ``out_path`` first; the new mark (the greatest
-    ``listed_at`` seen) is committed only afterwards.  A rerun before the
+    ``listed_at`` any run has seen) is committed only afterwards.  A rerun before the
     commit uses the same mark and rewrites the same rows.
     """
     marks = read_snapshot(spark, state_path)
     since = first_since if marks is None else marks.first().mark
     changes = catalog.changed_objects_since(listing, since)
     changes.write.mode("overwrite").parquet(out_path)
-    new_mark = listing.agg(F.max("listed_at").alias("mark"))
+    # An older or empty listing never moves the mark back.
+    before = F.lit(since).cast(listing.schema["listed_at"].dataType)
+    new_mark = listing.agg(F.greatest(F.max("listed_at"), before).alias("mark"))
     commit_snapshot(spark, new_mark, state_path, note=f"changes since {since.isoformat()}")
     return spark.read.parquet(out_path)

@@ -20,11 +20,16 @@ def _safe(rel: str) -> bool:
     return bool(rel) and not rel.startswith("/") and ".." not in parts and "" not in parts[:-1]
 
 
+def filesystem_of(root: str):
+    """(file system, path) of a URI; ``s3a``, Spark's name for S3, is taken as ``s3``."""
+    from pyarrow import fs as pafs
+
+    return pafs.FileSystem.from_uri("s3:" + root[4:] if root.startswith("s3a:") else root)
+
+
 def _writer(root: str):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyarrow import fs as pafs
-
-        filesystem, base = pafs.FileSystem.from_uri(root)
+        filesystem, base = filesystem_of(root)
         made: set[str] = set()
         for batch in batches:
             paths, sizes, errors = [], [], []

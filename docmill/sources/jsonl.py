@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docmill.functions.replies import STRICT_JSON, has_key, ordered_entries, value_of
+from docmill.functions.replies import has_key, ordered_entries, value_of, whole_array
 from docmill.functions.text import LEADING_BOM, unicode_strip
 
 RECORD_COLUMNS = ["file_name", "line_no", "status", "layout", "question", "input", "answer", "source"]
@@ -20,7 +20,7 @@ RECORD_COLUMNS = ["file_name", "line_no", "status", "layout", "question", "input
 def load_edited_jsonl(lines: DataFrame) -> DataFrame:
     """One row per non-blank line: status ok with a layout and fields, or quarantined."""
     text = unicode_strip(F.regexp_replace(F.col("raw"), LEADING_BOM, ""))
-    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>", STRICT_JSON)
+    parsed = whole_array(text, "array<map<string,string>>")
     one = F.when((F.size(parsed) == 1) & parsed[0].isNotNull(), parsed[0])
     staged = lines.select("file_name", "line_no", text.alias("_text"), one.alias("_obj")).where(F.col("_text") != "")
     e = F.col("_e")

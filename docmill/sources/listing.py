@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docmill.functions.paths import route_format
+from docmill.sinks.files import filesystem_of
 
 LISTING_COLUMNS = (
     "version_id",
@@ -112,7 +113,7 @@ def _fetcher(root: str, max_bytes: int):
     def fetch(batches):
         from pyarrow import fs as pafs
 
-        filesystem, base = pafs.FileSystem.from_uri(root)
+        filesystem, base = filesystem_of(root)
         for batch in batches:
             keys, contents, errors = [], [], []
             for key in batch.column("object_key").to_pylist():

@@ -55,9 +55,14 @@ def _rels(z: zipfile.ZipFile, part: str) -> dict[str, str]:
 
 
 def _paragraph_text(p: ET.Element) -> str:
-    """Text of a Word paragraph: run text, tabs as '\\t', breaks as '\\n'."""
+    """Text of a Word paragraph: run text, tabs as '\\t', breaks as '\\n'.
+
+    Only runs count, in the paragraph or in its links: tab stops are part of the
+    paragraph's properties, and a text box is kept twice, the second time as a fallback.
+    """
+    runs = [r for child in p for r in ([child] if child.tag == _q("w", "r") else child.iterfind("w:r", NS) if child.tag == _q("w", "hyperlink") else [])]
     parts = []
-    for el in p.iter():
+    for el in (part for run in runs for part in run):
         if el.tag == _q("w", "t"):
             parts.append(el.text or "")
         elif el.tag == _q("w", "tab"):
