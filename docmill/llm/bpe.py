@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docmill.llm.words import WordEncoder, cut_words, gather, load_tokenizer_file, packed, slices
+from docmill.llm.words import WordEncoder, cut_words, flattened, gather, load_tokenizer_file, packed, slices
 
 
 def byte_signs() -> dict[str, int]:
@@ -126,11 +126,11 @@ def _encoder(path: str) -> WordEncoder:
     spec = load_tokenizer_file(path)
     trie = TrieEncoder(spec)
 
-    def encode_chunks(chunks: list[str]) -> list[list[int]]:
+    def encode_chunks(chunks: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         cut = [cut_words(c) for c in chunks]
         distinct = list({w for words in cut for w in words})
         ids = dict(zip(distinct, trie.encode_words([w.encode() for w in distinct])))
-        return [[i for w in words for i in ids[w]] for words in cut]
+        return flattened([[i for w in words for i in ids[w]] for words in cut])
 
     return WordEncoder(encode_chunks, {t["content"]: t["id"] for t in spec["added_tokens"]})
 

@@ -28,7 +28,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from docmill.llm.words import WordEncoder, load_tokenizer_file, packed, slices
+from docmill.llm.words import WordEncoder, flattened, load_tokenizer_file, packed, slices
+from docmill.sinks.files import filesystem_of
 
 BUCKET_KEYS = 50_000  # keys aimed at per index bucket
 
@@ -82,32 +83,29 @@ def _encoder(path: str) -> WordEncoder:
     library.no_padding()
     width = np.array([len(library.id_to_token(i) or "") for i in range(library.get_vocab_size())])
 
-    def encode_chunks(chunks: list[str]) -> list[list[int]]:
+    def encode_chunks(chunks: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         # Chunks that begin with a space and hold no other white space at their ends keep
         # their tokens side by side, so the library gets many in one call.  A byte-level
         # token has one sign per byte: lengths in bytes tell the chunks apart again.
-        out: list[list[int] | None] = [None] * len(chunks)
-        joined = [n for n, c in enumerate(chunks) if len(c) > 1 and c[0] == " " and not c[1].isspace() and not c[-1].isspace()]
-        for at in range(0, len(joined), 2000):
-            part = joined[at : at + 2000]
-            ids = np.array(library.encode_batch_fast(["".join(chunks[n] for n in part)], add_special_tokens=False)[0].ids)
-            ends = np.searchsorted(np.cumsum(width[ids]), np.cumsum([len(chunks[n].encode()) for n in part])) + 1
-            for n, ids_of in zip(part, np.split(ids, ends[:-1])):
-                out[n] = ids_of.tolist()
-        alone = [n for n, ids in enumerate(out) if ids is None]
-        for n, found in zip(alone, library.encode_batch_fast([chunks[n] for n in alone], add_special_tokens=False)):
-            out[n] = found.ids
-        return out
+        starts, sizes, found, at = np.zeros(len(chunks), np.int64), np.zeros(len(chunks), np.int64), [], 0
+        apart = [len(c) < 2 or c[0] != " " or c[1].isspace() or c[-1].isspace() for c in chunks]
+        joined, alone = np.flatnonzero(~np.array(apart, bool)), np.flatnonzero(apart)
+        for part in np.split(joined, range(2000, len(joined), 2000)):
+            words = [chunks[n] for n in part]
+            ids = np.array(library.encode_batch_fast(["".join(words)], add_special_tokens=False)[0].ids, np.int64)
+            ends = np.searchsorted(np.cumsum(width[ids]), np.cumsum([len(w.encode()) for w in words])) + 1
+            sizes[part] = np.diff(ends, prepend=0)
+            starts[part] = at + ends - sizes[part]
+            found.append(ids)
+            at += len(ids)
+        encoded = library.encode_batch_fast([chunks[n] for n in alone], add_special_tokens=False)
+        ids, starts[alone], sizes[alone] = flattened([e.ids for e in encoded])
+        starts[alone] += at
+        return np.concatenate([*found, ids]), starts, sizes
 
     return WordEncoder(encode_chunks, {t["content"]: t["id"] for t in spec["added_tokens"]})
 
 
-def _filesystem(uri: str):
-    from pyarrow import fs
-
-    return fs.FileSystem.from_uri("s3:" + uri[4:] if uri.startswith("s3a:") else uri)
-
-
 def write_shards(docs: DataFrame, out: str, tokenizer: str, end_id: int = 0, id_col: str = "doc_id", text_col: str = "text", shards: int | None = None) -> DataFrame:
     """Encode whole texts into shard files under ``out`` and index them; returns the manifest.
 
@@ -132,7 +130,7 @@ def write_shards(docs: DataFrame, out: str, tokenizer: str, end_id: int = 0, id_
         for batch in batches:
             for start, texts in slices(batch.column(1)):
                 if sink is None:
-                    filesystem, base = _filesystem(folder)
+                    filesystem, base = filesystem_of(folder)
                     filesystem.create_dir(base, recursive=True)
                     sink = filesystem.open_output_stream(f"{base}/{name}")
                 ids, counts = encoder.encode(texts)
@@ -209,7 +207,7 @@ def read_documents(spark: SparkSession, out: str, keys: DataFrame) -> DataFrame:
     folder = out.rstrip("/") + "/shards"
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, base = _filesystem(folder)
+        filesystem, base = filesystem_of(folder)
         opened, source = None, None
         for batch in batches:
             for at in range(0, len(batch), 1000):  # bounds the ids held at once

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterable
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -52,6 +53,12 @@ def gather(flat: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarra
     return flat[np.repeat(starts - (ends - sizes), sizes) + np.arange(ends[-1])]
 
 
+def flattened(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All numbers in a row, where each list starts, and its length."""
+    sizes = np.fromiter(map(len, lists), np.int64, len(lists))
+    return np.fromiter(chain.from_iterable(lists), np.uint32, int(sizes.sum())), np.cumsum(sizes) - sizes, sizes
+
+
 class _Numbers(dict):
     """Numbers words in order of first sight."""
 
@@ -64,11 +71,12 @@ class WordEncoder:
     """Ids of whole texts from ``encode_words``, which encodes distinct words.
 
     ``encode_words`` gets chunks of text that no token crosses (a word with the
-    signs that follow it, up to the next space) and returns one id list for each.
+    signs that follow it, up to the next space).  It returns ids in any order, and
+    where those of each chunk start and how many they are.
     ``specials`` maps strings that stand for one id wherever a text has them.
     """
 
-    def __init__(self, encode_words: Callable[[list[str]], Iterable[list[int]]], specials: dict[str, int]):
+    def __init__(self, encode_words: Callable[[list[str]], tuple[np.ndarray, np.ndarray, np.ndarray]], specials: dict[str, int]):
         self.encode_words = encode_words
         self.specials = specials
         self.special_split = regex.compile("(" + "|".join(map(regex.escape, specials)) + ")") if specials else None
@@ -85,15 +93,15 @@ class WordEncoder:
         fresh = list(self.numbers)[self.known :] if self.known else list(self.numbers)
         if not fresh:
             return
-        ids = [[self.specials[w[1:]]] if w[:1] == "\0" and w[1:] in self.specials else None for w in fresh]
-        plain = [w for w, i in zip(fresh, ids) if i is None]
-        encoded = iter(self.encode_words(plain))
-        ids = [next(encoded) if i is None else i for i in ids]
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter((t for i in ids for t in i), np.uint32, int(sizes.sum()))
-        self.starts = np.concatenate([self.starts, np.cumsum(sizes) - sizes + len(self.flat)])
+        special = [n for n, w in enumerate(fresh) if w[:1] == "\0" and w[1:] in self.specials]
+        names = [fresh[n][1:] for n in special]
+        for n in special:
+            fresh[n] = ""
+        ids, starts, sizes = self.encode_words(fresh)
+        starts[special], sizes[special] = len(ids) + np.arange(len(special)), 1
+        self.starts = np.concatenate([self.starts, starts + len(self.flat)])
         self.sizes = np.concatenate([self.sizes, sizes])
-        self.flat = np.concatenate([self.flat, flat])
+        self.flat = np.concatenate([self.flat, ids, [self.specials[s] for s in names]]).astype(np.uint32)
         self.known = len(self.numbers)
 
     def _chunks(self, text: str) -> list[str]:
