@@ -18,10 +18,16 @@ MIN_LANGUAGE_SCORE = 0.4
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents without letters, or whose letters fit no language well."""
-    found = language_id.predict(docs, language_id.train_on(docs))
+    """Drop documents without letters, or whose letters fit no language well.
+
+    A row is named by its id and text, so rows without an id, or that share one, are
+    judged on their own.
+    """
+    row = F.struct("doc_id", F.xxhash64("text").alias("version"))
+    named = docs.withColumn("row_", row)
+    found = language_id.predict(named, language_id.train_on(docs), id_col="row_")
     rejected = found.where((F.col("lang_pred") == language_id.UNKNOWN) | (F.col("score") < MIN_LANGUAGE_SCORE))
-    return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return named.join(rejected.select("row_"), "row_", "left_anti").select(docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -31,16 +37,22 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    kept = ngram_join.join_similar(docs).where("doc_id = class_id")
-    return docs.join(kept.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Documents without an id are in no group and stay.
+    """
+    others = ngram_join.join_similar(docs).where("doc_id <> class_id")
+    return docs.join(others.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Leave out toxic documents and keep the mix of the others as it is."""
+    """Leave out toxic documents and keep the mix of the others as it is.
+
+    Rates are found by id, so documents without one stay.
+    """
     labels = jobs.quality_domains(spark.read.parquet(f"{root}/labels.parquet"))
     rates = soft_mixing.mix(docs, labels, {"good": 0.8, "poor": 0.2, "toxic": 0.0}, without=["toxic"])
-    return docs.join(rates.where("rate >= 0.5").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    return docs.join(rates.where("rate < 0.5").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
