@@ -40,34 +40,6 @@ def _y(top: Column) -> Column:
 
 # Height of the horizontal bands used to pair lines with the tables that can
 # contain them, in points, and the most bands one table may span.
-BAND_HEIGHT = 64.0
-MAX_BANDS = 256
-
-
-def _finite(c: Column) -> Column:
-    return c.isNotNull() & ~F.isnan(c) & (F.abs(c) < F.lit(float("inf")))
-
-
-def _mask(lines: DataFrame, tables: DataFrame, keys: list[str]) -> DataFrame:
-    """Lines not strictly inside any table with equal ``keys`` (anti join plus four inequalities)."""
-    t = tables.select(
-        *keys,
-        F.col("x0").alias("t_x0"),
-        F.col("top").alias("t_top"),
-        F.col("x1").alias("t_x1"),
-        F.col("bottom").alias("t_bottom"),
-    ).alias("t")
-    inside = F.lit(True)
-    for k in keys:
-        inside = inside & (F.col(f"l.{k}") == F.col(f"t.{k}"))
-    inside = (
-        inside
-        & (F.col("t_x0") < F.col("l.x0"))
-        & (F.col("t_top") < F.col("l.top"))
-        & (F.col("t_x1") > F.col("l.x1"))
-        & (F.col("t_bottom") > F.col("l.bottom"))
-    )
-    return lines.alias("l").join(t, inside, "left_anti").select(*[F.col(f"l.{c}") for c in lines.columns])
 
 
 def exclude_table_text(elements: DataFrame, compat: bool = False) -> DataFrame:
@@ -75,38 +47,22 @@ def exclude_table_text(elements: DataFrame, compat: bool = False) -> DataFrame:
 
     With ``compat`` only the page's first detected table (seq 0) masks.
 
-    Lines are paired only with tables that can contain them: a table is
-    copied into each horizontal band (``BAND_HEIGHT`` points) its box spans,
-    a line goes to the band of its top, and the anti join runs on
-    (version_id, page_no, band) plus the four inequalities.  A crowded page
-    thus spreads over many small groups instead of comparing every line with
-    every table.  Tables spanning more than ``MAX_BANDS`` bands or with
-    non-finite coordinates, and lines with a non-finite top or an inverted box
-    (top below bottom), take a plain page-keyed anti join, so the result is
-    the same as the plain join.
+    The boxes of a page's tables are gathered into one array, so each line meets
+    its page in a single join.  Coordinates that are NULL never compare, and a line or table
+    with such a side is not masked by it.
     """
     valid = valid_elements(elements)
     lines = valid.where(F.col("kind") == "text")
     tables = valid.where(F.col("kind") == "table")
     if compat:
         tables = tables.where(F.col("seq") == 0)
-    lo = F.floor(F.col("top") / BAND_HEIGHT)
-    hi = F.floor(F.col("bottom") / BAND_HEIGHT)
-    banded_ok = _finite(F.col("top")) & _finite(F.col("bottom")) & (hi - lo < MAX_BANDS)
-    narrow = tables.where(banded_ok)
-    wide = tables.where(~F.coalesce(banded_ok, F.lit(False)))
-    bands = narrow.withColumn("_band", F.explode(F.sequence(lo, F.greatest(hi, lo))))
-    # A line inside a table has table top < line top <= line bottom < table bottom, so
-    # its top lies in one of the table's bands.  Lines whose box is inverted or whose
-    # top is not finite cannot rely on that and are compared with every table.
-    ordered = F.coalesce(F.col("top") <= F.col("bottom"), F.col("bottom").isNull())
-    is_regular = F.col("top").isNull() | (_finite(F.col("top")) & ordered)
-    regular = lines.where(is_regular)
-    odd = lines.where(~is_regular)
-    banded_lines = regular.withColumn("_band", F.floor(F.col("top") / BAND_HEIGHT))
-    kept = _mask(banded_lines, bands, [*PAGE, "_band"]).drop("_band")
-    kept = _mask(kept, wide, PAGE)
-    return kept.unionByName(_mask(odd, tables, PAGE))
+    boxes = tables.groupBy(*PAGE).agg(F.collect_list(F.struct("x0", "top", "x1", "bottom")).alias("boxes"))
+
+    def holds(box: Column) -> Column:
+        return (box["x0"] < F.col("x0")) & (box["top"] < F.col("top")) & (box["x1"] > F.col("x1")) & (box["bottom"] > F.col("bottom"))
+
+    masked = F.coalesce(F.exists("boxes", holds), F.lit(False))
+    return lines.join(boxes, PAGE, "left").where(~masked).select(lines.columns)
 
 
 def merge_page_elements(elements: DataFrame, compat: bool = False) -> DataFrame:

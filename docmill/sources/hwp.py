@@ -24,7 +24,6 @@ from docmill.sources.decoding import decode_objects
 
 HWP_RECORDS = "version_id bigint, section_no int, record_no int, tag int, level int, text string, error string"
 PARA_TEXT = 67
-MAX_SECTION_BYTES = 512 * 1024 * 1024
 _SECTION = re.compile(r"^BodyText/Section([0-9]+)$")
 
 
@@ -32,9 +31,9 @@ def inflate_section(data: bytes, compressed: bool) -> bytes:
     if not compressed:
         return data
     inflater = zlib.decompressobj(-15)
-    out = inflater.decompress(data, MAX_SECTION_BYTES)
-    if inflater.unconsumed_tail:
-        raise ValueError("section inflates beyond the size limit")
+    out = inflater.decompress(data)
+    if not inflater.eof:
+        raise ValueError("compressed section ends early")
     return out
 
 

@@ -105,9 +105,10 @@ def scan_binary_files(spark: SparkSession, root: str, glob: str | None = None) -
 
 
 FETCHED = "object_key string, content binary, fetch_error string"
+VALUE_BYTES = 2**31 - 1  # what a single binary value can hold
 
 
-def _fetcher(root: str, max_bytes: int):
+def _fetcher(root: str):
     import pyarrow as pa
 
     def fetch(batches):
@@ -115,37 +116,36 @@ def _fetcher(root: str, max_bytes: int):
 
         filesystem, base = filesystem_of(root)
         for batch in batches:
-            keys, contents, errors = [], [], []
             for key in batch.column("object_key").to_pylist():
-                keys.append(key)
+                content = error = None
                 try:
                     info = filesystem.get_file_info(f"{base.rstrip('/')}/{key}")
                     if info.type != pafs.FileType.File:
                         raise FileNotFoundError(key)
-                    if info.size is not None and info.size > max_bytes:
-                        raise ValueError(f"object is larger than {max_bytes} bytes")
+                    if info.size is not None and info.size > VALUE_BYTES:
+                        raise ValueError(f"{info.size} bytes don't fit into one value")
                     with filesystem.open_input_stream(info.path) as fh:
-                        contents.append(fh.read())
-                    errors.append(None)
+                        content = fh.read()
                 except (OSError, ValueError) as exc:
-                    contents.append(None), errors.append(f"{type(exc).__name__}: {exc}")
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys, pa.string()), pa.array(contents, pa.binary()), pa.array(errors, pa.string())],
-                names=["object_key", "content", "fetch_error"],
-            )
+                    error = f"{type(exc).__name__}: {exc}"
+                # One object at a time, so a task holds no more than one.
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([key], pa.string()), pa.array([content], pa.binary()), pa.array([error], pa.string())],
+                    names=["object_key", "content", "fetch_error"],
+                )
 
     return fetch
 
 
-def fetch_objects(keys: DataFrame, root: str, max_bytes: int = 1 << 30) -> DataFrame:
+def fetch_objects(keys: DataFrame, root: str) -> DataFrame:
     """Fetch the bytes of listed keys on the executors.
 
     ``keys`` holds ``object_key`` (relative to ``root``), e.g. from a bucket
     inventory.  Unlike the ``binaryFile`` source this keeps empty files and
-    names starting with '_' or '.'; a missing or oversized object gets NULL
+    names starting with '_' or '.'; a missing object, or one of 2 GiB or more, gets NULL
     content and a ``fetch_error``, so every listed key is accounted for.
     """
     if not root.startswith(("/", "file:", "hdfs:", "s3:", "s3a:", "gs:", "abfs:", "abfss:", "viewfs:")):
         raise ValueError("root must be an absolute path or URI")
-    fetched = keys.select("object_key").distinct().mapInArrow(_fetcher(root, max_bytes), FETCHED)
+    fetched = keys.select("object_key").distinct().mapInArrow(_fetcher(root), FETCHED)
     return keys.join(fetched, "object_key", "left")

@@ -28,7 +28,6 @@ NS = {
 DOCX_BLOCKS = "version_id bigint, block_no int, kind string, row_no int, cell_no int, para_no int, text string, error string"
 SLIDE_RUNS = "version_id bigint, slide_no int, shape_no int, has_text_frame boolean, para_no int, run_no int, text string, error string"
 SHEET_CELLS = "version_id bigint, sheet_no int, sheet_name string, row_no int, col_no int, value string, error string"
-MAX_PART_BYTES = 256 * 1024 * 1024  # refuse parts that inflate beyond this
 
 
 def _q(prefix: str, tag: str) -> str:
@@ -36,10 +35,8 @@ def _q(prefix: str, tag: str) -> str:
 
 
 def _part(z: zipfile.ZipFile, name: str) -> ET.Element:
-    info = z.getinfo(name)
-    if info.file_size > MAX_PART_BYTES:
-        raise ValueError(f"part {name} inflates to {info.file_size} bytes")
-    return ET.fromstring(z.read(name))
+    with z.open(name) as part:  # parsed while it inflates
+        return ET.parse(part).getroot()
 
 
 def _rels(z: zipfile.ZipFile, part: str) -> dict[str, str]:

@@ -118,7 +118,7 @@ def spark_lt(a, b):
 
 coordinate = st.one_of(
     st.none(),
-    st.sampled_from([float("nan"), float("inf"), float("-inf"), 1e7, -1e7]),
+    st.sampled_from([float("nan"), float("inf"), float("-inf"), 1e7, -1e7, 1e300, -1e300]),
     st.floats(min_value=-50, max_value=900, allow_nan=False).map(lambda v: round(v, 1)),
 )
 box = st.tuples(coordinate, coordinate, coordinate, coordinate)
