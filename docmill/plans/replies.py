@@ -14,8 +14,16 @@ from docmill.sinks.tables import append_new
 from docmill.sources.tables import read_table
 
 
-def _replies(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "model_replies")
+def _replies(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Replies stored at ``path``, or else the folder's recorded ones."""
+    return spark.read.parquet(path) if path else read_table(spark, root, "model_replies")
+
+
+def _stored(rows: DataFrame, name: str) -> DataFrame:
+    """Compute ``rows`` once; the log tables and the caller then read the same rows."""
+    path = work_dir(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def parse_responses(spark: SparkSession, root: str) -> DataFrame:
@@ -36,7 +44,7 @@ def to_instruction_records(spark: SparkSession, root: str) -> DataFrame:
 
 def instruction_layout_rejects(spark: SparkSession, root: str, errors_path: str | None = None) -> DataFrame:
     """Strict-layout rejects; they are appended to the generation error table."""
-    rejects = ops.instruction_layout_rejects(ops.parse_responses(_replies(spark, root)))
+    rejects = _stored(ops.instruction_layout_rejects(ops.parse_responses(_replies(spark, root))), "layout-rejects")
     append_new(ops.layout_reject_errors(rejects), errors_path or work_dir(spark, "generation-errors"), ["reply_id", "stage", "message"])
     return rejects.select("reply_id", "version_id", "line_no", "pair_no", "keys")
 
@@ -49,13 +57,13 @@ def select_final_reply(spark: SparkSession, root: str) -> DataFrame:
 
 def generation_audit(spark: SparkSession, root: str, audit_path: str | None = None) -> DataFrame:
     """Audit rows, appended to the audit table without duplicating earlier runs."""
-    audit = ops.generation_audit(_replies(spark, root))
+    audit = _stored(ops.generation_audit(_replies(spark, root)), "audit-rows")
     append_new(audit, audit_path or work_dir(spark, "generation-audit"), ["reply_id", "pair_no"])
     return audit
 
 
 def generation_errors(spark: SparkSession, root: str, errors_path: str | None = None) -> DataFrame:
-    errors = ops.generation_errors(_replies(spark, root))
+    errors = _stored(ops.generation_errors(_replies(spark, root)), "error-rows")
     append_new(errors, errors_path or work_dir(spark, "generation-errors"), ["reply_id", "stage", "message"])
     return errors
 
@@ -76,15 +84,18 @@ def distinct_context_estimate(spark: SparkSession, root: str) -> DataFrame:
     return monitoring.distinct_context_estimate(_replies(spark, root))
 
 
-def _inputs(spark: SparkSession, root: str):
-    return _replies(spark, root), read_table(spark, root, "bucket_objects"), read_table(spark, root, "source_manifest")
+def _inputs(spark: SparkSession, root: str, replies_path: str | None = None):
+    return _replies(spark, root, replies_path), read_table(spark, root, "bucket_objects"), read_table(spark, root, "source_manifest")
+
 
+def build_qa_dataset(spark: SparkSession, root: str, out: str | None = None, seed: int = 42, replies_path: str | None = None) -> DataFrame:
+    """Read the replies once, write the dataset as train/valid/test partitions, log bad replies.
 
-def build_qa_dataset(spark: SparkSession, root: str, out: str | None = None, seed: int = 42) -> DataFrame:
-    """Read the replies once, write the dataset as train/valid/test partitions, log bad replies."""
+    ``replies_path`` names stored replies, such as those a generation job wrote.
+    """
     from docmill.sinks.datasets import publish_splits, read_published
 
-    replies, listing, manifest = _inputs(spark, root)
+    replies, listing, manifest = _inputs(spark, root, replies_path)
     target = out or work_dir(spark, "qa-dataset")
     # Read and parse the local flow's replies once; the stored parse feeds both
     # the dataset (final reply per line) and the error log (every reply), and
@@ -117,16 +128,17 @@ def write_qa_jsonl(spark: SparkSession, root: str, out: str | None = None) -> Da
     return read_jsonl(spark, target, "question string, input string, answer string, source string")
 
 
-def build_instruction_dataset(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def build_instruction_dataset(spark: SparkSession, root: str, out: str | None = None, replies_path: str | None = None) -> DataFrame:
     """Hosted-flow dataset: JSONL written in key order, all rows published as train.
 
     The hosted replies of each document's first 100 lines are read once into a
-    snapshot; records are stored once and both sinks read them.
+    snapshot; records are stored once and both sinks read them.  ``replies_path``: see
+    ``build_qa_dataset``.
     """
     from docmill.sinks.datasets import publish_splits, read_published
     from docmill.sinks.jsonl import write_jsonl
 
-    replies, listing, manifest = _inputs(spark, root)
+    replies, listing, manifest = _inputs(spark, root, replies_path)
     target = out or work_dir(spark, "instruction-dataset")
     snapshot = f"{target}/_parsed_replies"
     hosted = replies.where((F.col("backend") == "hosted") & (F.col("line_no") < 100))

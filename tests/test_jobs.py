@@ -246,3 +246,14 @@ def test_file_stream_picks_up_only_new_files(spark, scratch):
     second = jobs.file_stream_ingest(spark, src, out, ckpt)
     rows = {r.object_key: r.content for r in second.collect()}
     assert rows == {"b.csv": b"k,v\n", "hr/a.txt": b"a\n", "hr/c.txt": b"c\n"}
+
+
+def test_dataset_from_replies_stored_elsewhere(spark, data_dir, tmp_path):
+    from docmill.plans import replies
+
+    root = f"{data_dir}/sf0.001"
+    one = spark.read.parquet(f"{root}/model_replies.parquet").where("backend = 'local' AND error IS NULL").orderBy("reply_id").limit(40)
+    one.write.parquet(str(tmp_path / "replies"))
+    lines = {(r.version_id, r.line_no) for r in one.collect()}
+    built = replies.build_qa_dataset(spark, root, str(tmp_path / "out"), replies_path=str(tmp_path / "replies")).collect()
+    assert built and {(r.version_id, r.line_no) for r in built} <= lines
