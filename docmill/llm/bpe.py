@@ -76,7 +76,7 @@ class TrieEncoder:
     def encode_words(self, words: list[bytes]) -> list[list[int]]:
         """Ids of each word, in the order given."""
         begun, apart = self.begun, self.apart
-        if len(apart) > 2_000_000:
+        if len(apart) > 500_000:
             apart.clear()
         out: list[list[int]] = [[]] * len(words)
         # Sorted words are the trie's leaves in depth-first order: what two neighbours

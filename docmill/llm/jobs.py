@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docmill.llm import bpe, exact_dedup, language_id, line_dedup, metric_search, ngram_join, secret_scan, soft_mixing, token_shards, url_filter
+from docmill.llm.storage import stored
 from docmill.session import work_dir
 
 
@@ -36,7 +37,7 @@ def bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Encode and decode every document; digests of the ids and of the decoded text."""
     encoded = bpe.encode(_table(spark, root, "documents"), byte_bpe())
     digests = encoded.select("doc_id", "n_tokens", "ids", F.sha2("ids", 256).alias("ids_sha256"))
-    decoded = bpe.decode(digests, byte_bpe())
+    decoded = bpe.decode(stored(digests, "round-trip-ids"), byte_bpe())  # one Python worker a task at a time
     return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
 
 

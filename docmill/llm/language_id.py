@@ -25,7 +25,7 @@ HIDDEN, SEED, EPOCHS, BATCH, RATE = 16, 7, 6, 128, 0.01
 TRAIN_DOCS = 3000  # about so many labelled documents are read for training
 TRAIN_WORDS = 20_000  # and so many distinct words of theirs at most are learned from
 PIECE = 24  # longer words are read in pieces of so many bytes
-MAX_WORDS = 1_000_000  # remembered words; forgetting them changes no result
+MAX_WORDS = 300_000  # remembered words; forgetting them changes no result
 
 _NO_LETTERS = regex.compile(r"[^\p{L}\p{M}]+")
 

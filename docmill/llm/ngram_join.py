@@ -29,7 +29,7 @@ TREES = 20
 DEPTH = 8  # longest prefix
 RECALL = 0.999
 SIDE = 512  # texts on a side of a square
-MAX_WORDS = 1_000_000  # remembered hashes of words; forgetting them changes no result
+MAX_WORDS = 300_000  # remembered hashes of words; forgetting them changes no result
 
 
 def prefix_length(threshold: float, recall: float = RECALL) -> int:
