@@ -57,7 +57,8 @@ def mix_domains(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def encode_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token ids of each document, and the text they decode to."""
-    encoded = bpe.encode(docs, jobs.byte_bpe())
+    # Stored in between, so that no task needs two Python workers at once.
+    encoded = stored(bpe.encode(docs, jobs.byte_bpe()), "encoded")
     return bpe.decode(encoded.withColumn("token_ids", F.col("ids")), jobs.byte_bpe())
 
 
