@@ -87,7 +87,8 @@ def find_repeats(docs: DataFrame, min_chars: int = 20, min_docs: int = 3, batche
             batch = batch.where(F.col("id") <= above)
         if floor is not None:
             batch = batch.where(F.col("id") > floor)
-        first = stored(runs.unseen(batch).groupBy(*HASH).agg(F.max("id").alias("keeper")), "line-keepers")
+        # One row per line meets the runs, however many documents of the batch hold it.
+        first = stored(runs.unseen(batch.groupBy(*HASH).agg(F.max("id").alias("keeper"))), "line-keepers")
         dropped.append(first)
         runs.add(first)
     keepers = reduce(DataFrame.unionAll, dropped)
