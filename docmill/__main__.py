@@ -4,7 +4,7 @@
 
 Jobs are the functions of ``docmill.plans.corpus``, ``layout``, ``replies``,
 ``datasets`` and ``streams`` that take (spark, root).  The returned table is
-written as Parquet to the output folder.
+written as Parquet to the output folder, which must not exist yet.
 """
 
 from __future__ import annotations
@@ -37,7 +37,7 @@ def main(argv=None) -> None:
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)
     spark = build_session(args.master)
-    available[args.job](spark, args.root).write.mode("overwrite").parquet(args.out)
+    available[args.job](spark, args.root).write.parquet(args.out)
     spark.stop()
 
 

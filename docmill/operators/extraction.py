@@ -77,7 +77,10 @@ def current_objects(listing: DataFrame, payloads: bool = False) -> DataFrame:
 def extraction_status(
     listing: DataFrame, decoded: dict[str, DataFrame], current: DataFrame | None = None
 ) -> DataFrame:
-    """Status per object (current version): ok, unsupported or error, with reason and message."""
+    """Status per object (current version): ok, unsupported or error, with reason and message.
+
+    The text of text files (``txt_text``) stays on its row if ``current`` has it.
+    """
     current = current_objects(listing) if current is None else current
     objects = current.join(decoder_errors(decoded), ["version_id", "format"], "left")
     unsupported = (F.col("format") == "invalid") | F.col("legacy")
@@ -109,6 +112,7 @@ def extraction_status(
         status.alias("status"),
         reason.alias("reason"),
         message.alias("message"),
+        *[c for c in ("txt_text",) if c in objects.columns],
     )
 
 
@@ -134,7 +138,7 @@ def extraction_summary(status: DataFrame) -> DataFrame:
 def document_texts(
     current: DataFrame, decoded: dict[str, DataFrame], tables: str = "drop", compat: bool = False
 ) -> DataFrame:
-    """(version_id, text) of current versions from every route.
+    """(version_id, text) of current versions that went through a decoder or are CSV files.
 
     ``current`` comes from ``current_objects(listing, payloads=True)``.
     Decoder rows are narrowed to current versions before assembly.
@@ -150,7 +154,6 @@ def document_texts(
         "version_id", F.col("csv_content").alias("content")
     )
     parts = [
-        current.where(F.col("txt_text").isNotNull()).select("version_id", F.col("txt_text").alias("text")),
         records_markdown(parse_csv_versions(csv_versions), width="max").select("version_id", F.col("markdown").alias("text")),
         assembly.workbook_markdown(only_current(decoded["xlsx"])).select("version_id", F.col("markdown").alias("text")),
         assembly.assemble_docx_text(only_current(decoded["docx"])),
@@ -187,7 +190,7 @@ def extract_corpus(
         "object_key",
         "format",
         "status",
-        F.when(ok, F.coalesce("text", F.lit(""))).alias("text"),
+        F.when(ok, F.coalesce("txt_text", "text", F.lit(""))).alias("text"),
         F.when(~ok, F.col("message")).alias("message"),
     )
 

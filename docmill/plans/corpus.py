@@ -11,12 +11,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docmill.functions.paths import route_format
 from docmill.operators import catalog, extraction, routing, text_lines
 from docmill.operators.dataset import version_sources
 from docmill.operators.extraction import DECODER_TABLES
 from docmill.operators.prompts import render_prompts as add_prompts
 from docmill.session import work_dir
 from docmill.sinks.files import write_text_files
+from docmill.sources import hwp, office, pdf
 from docmill.sources import listing as src
 from docmill.sources.tables import read_table
 
@@ -124,9 +126,9 @@ def route_by_status(spark: SparkSession, root: str, out: str | None = None) -> D
     """
     status = extraction.extraction_status(_listing(spark, root), decoded_tables(spark, root))
     target = out or work_dir(spark, "routed")
-    extraction.route_by_status(status).write.mode("overwrite").parquet(f"{target}/routed")
+    extraction.route_by_status(status).write.parquet(f"{target}/routed")
     routed = spark.read.parquet(f"{target}/routed")
-    routed.where(F.col("destination") == "rejects").write.mode("overwrite").parquet(f"{target}/rejects")
+    routed.where(F.col("destination") == "rejects").write.parquet(f"{target}/rejects")
     return routed
 
 
@@ -150,11 +152,11 @@ def extract_corpus(spark: SparkSession, root: str, tables: str = "drop", compat:
 
 def _write_and_keep_receipts(paths: DataFrame, target: str, base: str) -> DataFrame:
     """Write the texts and store one receipt per file, with an error if it failed."""
-    write_text_files(paths.select("written_path", "text"), target).write.mode("overwrite").parquet(f"{base}/receipts")
+    write_text_files(paths.select("written_path", "text"), target).write.parquet(f"{base}/receipts")
     return paths.sparkSession.read.parquet(f"{base}/receipts")
 
 
-def write_text_corpus(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+def write_text_corpus(spark: SparkSession, root: str, out_root: str | None = None, tables: str = "drop") -> DataFrame:
     """Write every ok object's text to ``out_root``/written_path and return the paths.
 
     The paths and texts are stored once, so the files written and the rows
@@ -163,26 +165,45 @@ def write_text_corpus(spark: SparkSession, root: str, out_root: str | None = Non
     """
     base = work_dir(spark, "text-corpus")
     target = out_root or f"{base}/text"
-    extraction.text_corpus_paths(extract_corpus(spark, root)).write.mode("overwrite").parquet(f"{base}/paths")
+    extraction.text_corpus_paths(extract_corpus(spark, root, tables)).write.parquet(f"{base}/paths")
     paths = spark.read.parquet(f"{base}/paths")
     receipts = _write_and_keep_receipts(paths, target, base)
     written = receipts.where("error IS NULL").select("written_path")
     return paths.join(written, "written_path", "left_semi").select("object_id", "object_key", "area", "out_path", "written_path", "is_winner")
 
 
-def extract_bucket_corpus(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+def extract_files(spark: SparkSession, root: str, out_root: str | None = None, tables: str = "drop") -> DataFrame:
+    """From a folder of raw files to text files in one call; returns a status per file.
+
+    Files are read once and stored by format, so a decoder opens only its own.  Decoder
+    rows are stored too, as errors and texts both come from them.  A file that can't be
+    decoded is an error row.  Results: see ``extract_bucket_corpus``.
+    """
+    target = out_root or work_dir(spark, "extract-files")
+    files = src.scan_binary_files(spark, root).withColumn("fetch_error", F.lit(None).cast("string"))
+    files = files.withColumn("route", route_format(F.col("object_key")))
+    files.write.partitionBy("route").parquet(f"{target}/bucket_objects.parquet")
+    listing = spark.read.schema(files.schema).parquet(f"{target}/bucket_objects.parquet")
+    scans = {"pdf": pdf.scan_pdf_elements, "docx": office.scan_docx_blocks, "pptx": office.scan_slide_runs, "hwp": hwp.scan_hwp_records, "xlsx": office.scan_sheet_cells}
+    for fmt, scan in scans.items():
+        scan(listing.where(F.col("route") == fmt)).write.parquet(f"{target}/{DECODER_TABLES[fmt]}.parquet")
+    return extract_bucket_corpus(spark, target, f"{target}/result", tables)
+
+
+def extract_bucket_corpus(spark: SparkSession, root: str, out_root: str | None = None, tables: str = "drop") -> DataFrame:
     """The whole extraction job: statuses for every object, text files for the ok ones.
 
     The corpus is materialised once (Parquet under the work folder) so the text
     sink, the rejects table and the returned statuses all read the same rows.
+    ``tables="keep"`` leaves the tables of PDF files in their texts.
     """
     target = out_root or work_dir(spark, "extract")
-    corpus = extract_corpus(spark, root)
-    corpus.write.mode("overwrite").parquet(f"{target}/corpus")
+    corpus = extract_corpus(spark, root, tables)
+    corpus.write.parquet(f"{target}/corpus")
     stored = spark.read.parquet(f"{target}/corpus")
     paths = extraction.text_corpus_paths(stored)
     receipts = _write_and_keep_receipts(paths, f"{target}/text", target).select("written_path", F.col("error").alias("write_error"))
-    stored.where(F.col("status") != "ok").write.mode("overwrite").parquet(f"{target}/rejects")
+    stored.where(F.col("status") != "ok").write.parquet(f"{target}/rejects")
     files = paths.select("object_id", "written_path").join(receipts, "written_path", "left")
     return stored.join(files, "object_id", "left").select(
         "object_id",
@@ -205,27 +226,19 @@ def resume_generation_backlog(spark: SparkSession, root: str, backend: str = "lo
 
 
 def scan_docx_blocks(spark: SparkSession, root: str) -> DataFrame:
-    from docmill.sources.office import scan_docx_blocks as scan
-
-    return scan(_listing(spark, root))
+    return office.scan_docx_blocks(_listing(spark, root))
 
 
 def scan_slide_runs(spark: SparkSession, root: str) -> DataFrame:
-    from docmill.sources.office import scan_slide_runs as scan
-
-    return scan(_listing(spark, root))
+    return office.scan_slide_runs(_listing(spark, root))
 
 
 def scan_pdf_elements(spark: SparkSession, root: str) -> DataFrame:
-    from docmill.sources.pdf import scan_pdf_elements as scan
-
-    return scan(_listing(spark, root))
+    return pdf.scan_pdf_elements(_listing(spark, root))
 
 
 def scan_hwp_records(spark: SparkSession, root: str) -> DataFrame:
-    from docmill.sources.hwp import scan_hwp_records as scan
-
-    return scan(_listing(spark, root))
+    return hwp.scan_hwp_records(_listing(spark, root))
 
 
 def corpus_text_stats(spark: SparkSession, root: str) -> DataFrame:

@@ -65,7 +65,7 @@ def load_edited_jsonl(spark, root: str, rejects_path: str | None = None) -> Data
     loaded = load(read_table(spark, root, "qa_jsonl_lines"))
     quarantined = loaded.where(F.col("status") == "quarantined").select("file_name", "line_no")
     raw = read_table(spark, root, "qa_jsonl_lines")
-    quarantined.join(raw, ["file_name", "line_no"]).write.mode("overwrite").parquet(
+    quarantined.join(raw, ["file_name", "line_no"]).write.parquet(
         rejects_path or work_dir(spark, "jsonl-rejects")
     )
     return loaded

@@ -55,7 +55,7 @@ def generate_model_replies(
     target = out or work_dir(spark, "replies")
     prompts = flow_prompts(spark, root, flow, n)
     replies = generation.generate_replies(prompts, factory, flow, model, partitions, concurrency)
-    replies.write.mode("overwrite").parquet(target)
+    replies.write.parquet(target)
     return spark.read.parquet(target)
 
 
@@ -84,5 +84,5 @@ def embed_corpus_lines(
     """Embed every raw line of every decodable text file and store vectors with timings."""
     lines = text_lines.split_lines(text_lines.text_documents(read_table(spark, root, "bucket_objects")))
     target = out or work_dir(spark, "vectors")
-    generation.embed_lines(lines, factory, partitions).write.mode("overwrite").parquet(target)
+    generation.embed_lines(lines, factory, partitions).write.parquet(target)
     return spark.read.parquet(target)

@@ -8,6 +8,7 @@ at any point can be rerun with the same result.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,16 +34,17 @@ def ingest_changed_objects(
 ) -> DataFrame:
     """Versions that add or change an object since the last committed high-water mark.
 
-    The changes are written to ``out_path`` first; the new mark (the greatest
-    ``listed_at`` any run has seen) is committed only afterwards.  A rerun before the
-    commit uses the same mark and rewrites the same rows.
+    The changes are written to a new folder under ``out_path`` first; the new mark (the
+    greatest ``listed_at`` any run has seen) is committed only afterwards, with the
+    folder's name.  A rerun before the commit uses the same mark and finds the same rows.
     """
     marks = read_snapshot(spark, state_path)
     since = first_since if marks is None else marks.first().mark
     changes = catalog.changed_objects_since(listing, since)
-    changes.write.mode("overwrite").parquet(out_path)
+    changes_path = f"{out_path}/{uuid.uuid4().hex}"
+    changes.write.parquet(changes_path)
     # An older or empty listing never moves the mark back.
     before = F.lit(since).cast(listing.schema["listed_at"].dataType)
     new_mark = listing.agg(F.greatest(F.max("listed_at"), before).alias("mark"))
-    commit_snapshot(spark, new_mark, state_path, note=f"changes since {since.isoformat()}")
-    return spark.read.parquet(out_path)
+    commit_snapshot(spark, new_mark, state_path, note=changes_path)
+    return spark.read.parquet(changes_path)

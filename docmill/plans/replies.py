@@ -100,13 +100,14 @@ def build_qa_dataset(spark: SparkSession, root: str, out: str | None = None, see
     # Read and parse the local flow's replies once; the stored parse feeds both
     # the dataset (final reply per line) and the error log (every reply), and
     # stays consistent even if the source keeps growing.
-    snapshot = f"{target}/_parsed_replies"
-    ops.parsed_replies(replies.where(F.col("backend") == "local")).write.mode("overwrite").parquet(snapshot)
+    staged = work_dir(spark, "staged")
+    snapshot = f"{staged}/parsed_replies"
+    ops.parsed_replies(replies.where(F.col("backend") == "local")).write.parquet(snapshot)
     parsed = spark.read.parquet(snapshot)
     # The split counts and ranks records in two passes, so records are stored first.
     records = datasets.qa_records_of(ops.final_pairs_of(parsed), listing, manifest)
-    records.write.mode("overwrite").parquet(f"{target}/_records")
-    dataset = exact_split(spark.read.parquet(f"{target}/_records"), ["version_id", "line_no", "pair_no"], seed)
+    records.write.parquet(f"{staged}/records")
+    dataset = exact_split(spark.read.parquet(f"{staged}/records"), ["version_id", "line_no", "pair_no"], seed)
     publish_splits(dataset, f"{target}/dataset")
     append_new(ops.errors_of(parsed), f"{target}/generation_errors", ["reply_id", "stage", "message"])
     return read_published(spark, f"{target}/dataset", dataset.select(*datasets.QA_COLUMNS, "split"))
@@ -140,14 +141,15 @@ def build_instruction_dataset(spark: SparkSession, root: str, out: str | None =
 
     replies, listing, manifest = _inputs(spark, root, replies_path)
     target = out or work_dir(spark, "instruction-dataset")
-    snapshot = f"{target}/_parsed_replies"
+    staged = work_dir(spark, "staged")
+    snapshot = f"{staged}/parsed_replies"
     hosted = replies.where((F.col("backend") == "hosted") & (F.col("line_no") < 100))
-    ops.parsed_replies(hosted).write.mode("overwrite").parquet(snapshot)
+    ops.parsed_replies(hosted).write.parquet(snapshot)
     parsed = spark.read.parquet(snapshot)
-    ops.final_pairs_of(parsed).write.mode("overwrite").parquet(f"{target}/_pairs")
-    pairs = spark.read.parquet(f"{target}/_pairs")
-    records_path = f"{target}/_records"
-    datasets.instruction_records_of(pairs, listing, manifest).write.mode("overwrite").parquet(records_path)
+    ops.final_pairs_of(parsed).write.parquet(f"{staged}/pairs")
+    pairs = spark.read.parquet(f"{staged}/pairs")
+    records_path = f"{staged}/records"
+    datasets.instruction_records_of(pairs, listing, manifest).write.parquet(records_path)
     records = spark.read.parquet(records_path)
     write_jsonl(records.select("instruction", "input", "output", "source"), f"{target}/jsonl")
     published = records.withColumn("split", F.lit("train"))

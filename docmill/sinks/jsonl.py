@@ -10,7 +10,7 @@ def write_jsonl(records: DataFrame, path: str) -> None:
 
     Non-ASCII characters are written as they are.  The target folder is replaced.
     """
-    records.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+    records.write.option("ignoreNullFields", "false").json(path)
 
 
 def read_jsonl(spark: SparkSession, path: str, schema: str) -> DataFrame:

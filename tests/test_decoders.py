@@ -1,13 +1,17 @@
 """Byte decoders on small packages the tests build (made-up content)."""
 
 import io
+import os
 import struct
 import zipfile
 import zlib
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from docmill.operators import assembly
+from docmill.plans import corpus
 from docmill.sources import hwp, office
 from docmill.sources.csv_tables import csv_markdown, scan_csv_tables
 
@@ -133,3 +137,34 @@ def test_csv_parsing_and_markdown(spark):
     assert not any(k[0] == 3 for k in rows)
     md = {r.version_id: r.markdown for r in csv_markdown(df).collect()}
     assert md == {0: "|  | k | v |\n|---|---|---|\n| 0 | a, b | line break |\n| 1 | c |  |"}
+
+
+def test_a_folder_of_raw_files_becomes_text_files(spark, scratch):
+    files = {
+        "a/doc.docx": docx_bytes(),
+        "a/deck.pptx": pptx_bytes(),
+        "book.xlsx": xlsx_bytes(),
+        "b/t.csv": b"k,v\n1,2\n",
+        "b/note.txt": "one\r\ntwo".encode(),
+        "b/cut.docx": docx_bytes()[:40],
+        "b/photo.jpg": b"\xff\xd8",
+    }
+    for key, data in files.items():
+        os.makedirs(os.path.dirname(f"{scratch}/raw/{key}"), exist_ok=True)
+        with open(f"{scratch}/raw/{key}", "wb") as out:
+            out.write(data)
+    found = {r.object_key: r for r in corpus.extract_files(spark, f"{scratch}/raw", f"{scratch}/out").collect()}
+    assert {k: r.status for k, r in found.items()} == {k: "ok" for k in files} | {"b/cut.docx": "error", "b/photo.jpg": "unsupported"}
+
+    def text(key):
+        with open(f"{scratch}/out/result/text/{found[key].written_path}", encoding="utf-8", newline="") as fh:
+            return fh.read()
+
+    assert text("a/doc.docx") == "Title\n\na|b|c\n"
+    assert text("a/deck.pptx") == "Hel\r\nlo\r\n"
+    assert text("b/note.txt") == "one\ntwo"
+    assert text("b/t.csv") == "|  | k | v |\n|---|---|---|\n| 0 | 1 | 2 |"
+    assert "3.5" in text("book.xlsx")
+    # What is there already is never replaced.
+    with pytest.raises(AnalysisException):
+        corpus.extract_files(spark, f"{scratch}/raw", f"{scratch}/out")
