@@ -76,7 +76,9 @@ def find_repeats(docs: DataFrame, min_chars: int = 20, min_docs: int = 3, batche
     # Hashes are counted per document first, so a line in very many documents is summed
     # up by many tasks.
     common = every.select("id", *HASH).distinct().groupBy(*HASH).count().where(F.col("count") >= min_docs)
-    repeated = stored(every.join(common.select(*HASH), HASH, "left_semi"), "common-lines")
+    # Stored first, so that adaptive execution may split the join at a very common line.
+    common = stored(common.select(*HASH), "common-hashes")
+    repeated = stored(every.join(common, HASH, "left_semi"), "common-lines")
 
     bounds = repeated.agg(F.percentile_approx("id", [n / batches for n in range(1, batches)])).first()[0] or []
     edges = [None, *sorted(set(bounds), reverse=True), None]
