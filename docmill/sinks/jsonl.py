@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 def write_jsonl(records: DataFrame, path: str) -> None:
     """One object per line, keys in column order, NULL as null, UTF-8 without BOM.
 
-    Non-ASCII characters are written as they are.  The target folder is replaced.
+    Non-ASCII characters are written as they are.  An existing target folder is refused.
     """
     records.write.option("ignoreNullFields", "false").json(path)
 

@@ -5,6 +5,8 @@ import hashlib
 import json
 import os
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from docmill.operators import catalog, extraction
@@ -93,7 +95,8 @@ def test_jsonl_round_trip(spark, scratch):
     rows = spark.createDataFrame([("질문?", "", "답.", None), ("q", "", "a", "src")], "question string, input string, answer string, source string")
     path = os.path.join(scratch, "jsonl")
     write_jsonl(rows, path)
-    write_jsonl(rows, path)
+    with pytest.raises(AnalysisException):  # what is there already is never replaced
+        write_jsonl(rows.limit(1), path)
     lines = []
     for name in sorted(os.listdir(path)):
         if name.endswith(".json"):
