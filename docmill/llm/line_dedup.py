@@ -90,7 +90,9 @@ def find_repeats(docs: DataFrame, min_chars: int = 20, min_docs: int = 3, batche
         if floor is not None:
             batch = batch.where(F.col("id") > floor)
         # One row per line meets the runs, however many documents of the batch hold it.
-        first = stored(runs.unseen(batch.groupBy(*HASH).agg(F.max("id").alias("keeper"))), "line-keepers")
+        # Stored in between, as the optimizer would join before it sums up.
+        summed = stored(batch.groupBy(*HASH).agg(F.max("id").alias("keeper")), "batch-lines")
+        first = stored(runs.unseen(summed), "line-keepers")
         dropped.append(first)
         runs.add(first)
     keepers = reduce(DataFrame.unionAll, dropped)
