@@ -111,14 +111,14 @@ def overlaps(grams: list[np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:
 
 def _compare(threshold: float):
     def compare(group: pd.DataFrame) -> pd.DataFrame:
-        """Links within one square of a trie node: per text their number and smallest id."""
+        """Links within one square of a trie node: per text their number and the smallest id they lead to."""
         tree, row, column = int(group["tree"].iloc[0]), group["row"].iloc[0], group["column"].iloc[0]
         group = group.sort_values("id")
         ids, part = group["id"].to_numpy(), group["part"].to_numpy()
         nodes = np.stack(group["shared"].to_numpy())
         grams = [np.frombuffer(g, np.uint32) for g in group["grams"]]
         sizes = np.array([len(g) for g in grams])
-        links, least = np.zeros(len(ids), np.int64), ids.copy()
+        links, first = np.zeros(len(ids), np.int64), np.arange(len(ids))
         for n, both in overlaps(grams):
             alike = both >= threshold * (sizes + sizes[n] - both)
             alike[n] = False
@@ -129,9 +129,10 @@ def _compare(threshold: float):
             if tree:
                 near = near[~((nodes[near, :tree] == nodes[n, :tree]) & (nodes[n, :tree] != 0)).any(1)]
             links[n] = len(near)
-            if len(near):
-                least[n] = min(ids[n], ids[near[0]])
-        return pd.DataFrame({"id": ids, "links": links, "least": least})[links > 0]
+            met = np.unique(first[[n, *near]])
+            if len(met) > 1:  # the link ties groups that were apart so far
+                first[np.isin(first, met)] = met[0]
+        return pd.DataFrame({"id": ids, "links": links, "least": ids[first]})[links > 0]
 
     return compare
 

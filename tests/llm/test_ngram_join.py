@@ -34,6 +34,16 @@ def test_links_and_classes_equal_all_pairs(spark, monkeypatch):
     assert {r.doc_id: (r.text_id, r.class_id, r.n_links) for r in found} == brute_force(texts)
 
 
+def test_copies_meet_through_an_original_with_the_largest_id(spark):
+    base = prose(5, 104)
+    copies = [changed(base, [4 * n + 6, 4 * n + 12]) for n in range(0, 22, 2)]
+    texts = [*copies, base]
+    want = brute_force(texts)
+    assert min(links for _, _, links in want.values()) < len(copies) == want[len(copies)][2]
+    found = ngram_join.join_similar(documents(spark, texts)).collect()
+    assert {r.doc_id: (r.text_id, r.class_id, r.n_links) for r in found} == want
+
+
 def test_empty_table_and_missing_ids(spark):
     rows = spark.createDataFrame([(None, "a b c"), (5, "a b c")], "doc_id bigint, text string")
     assert [tuple(r) for r in ngram_join.join_similar(rows).collect()] == [(5, 5, 5, 0)]
