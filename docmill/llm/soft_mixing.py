@@ -19,7 +19,6 @@ from docmill.llm.storage import stored
 
 TRAIN_DOCS = 10_000  # about so many labelled documents are learned from
 CHANCE = 6.0  # standard errors by which a word's documents must be off the average
-VOCABULARY = 500  # most telling words kept
 STEPS, TOLERANCE = 60, 0.001
 PUNCTUATION = ".,;:!?\"'()*&%$#|"
 
@@ -61,30 +60,30 @@ def learn_domains(docs: DataFrame, labels: DataFrame, domains: list[str]) -> Cla
     counts = texts.select("domain", F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("docs"), *(F.count_if(F.col("domain") == d).alias(f"d{k}") for k, d in enumerate(domains)))
     off = [F.abs(F.col(f"d{k}") - F.col("docs") * n / every_doc) / F.sqrt(F.col("docs") * n / every_doc * (1 - n / every_doc) + 0.5) for k, n in enumerate(size)]
     telling = counts.withColumn("off", F.greatest(*off, F.lit(0.0))).where(F.col("off") > CHANCE)
-    rows = telling.orderBy(F.desc("off"), "word").limit(VOCABULARY).collect()
+    rows = telling.orderBy("word").collect()
     words = {r.word: [log((r[f"d{k}"] + 0.5) / (r.docs * n / every_doc + 0.5)) for k, n in enumerate(size)] for r in rows}
     return Classifier([log((n + 1) / (every_doc + len(domains))) for n in size], words)
 
 
 def memberships(docs: DataFrame, learned: Classifier) -> DataFrame:
     """``id``, ``tokens`` (words) and ``membership``, a probability for each domain in order."""
-    listed = list(learned.words)
-    vocabulary = F.from_json(F.lit(json.dumps(listed)), "array<string>")
-
-    def score(k: int) -> Column:
-        weights = F.from_json(F.lit(json.dumps([learned.words[w][k] for w in listed])), "array<double>")
-        table = F.map_from_arrays(vocabulary, weights)
-        return F.aggregate("found", F.lit(learned.priors[k]), lambda total, word: total + F.element_at(table, word))
+    listed, domains = list(learned.words), range(len(learned.priors))
 
     def telling(words: Column) -> Column:
-        found = F.array_union(F.array_intersect(words, vocabulary), F.array_intersect(plain(words), vocabulary))
+        # A set made once, so a word costs the same however many are listed.
+        found = F.array_union(*(F.filter(some, lambda w: w.isin(listed)) for some in (words, plain(words))))
         return F.struct(F.size(words).cast("bigint").alias("tokens"), found.alias("found"))
 
-    # The lambda's argument is worked out once, however often it is used; storing the few
-    # words found does the same for the scores.
+    # The lambda's argument is worked out once, however often it is used.
     words = split_words(F.coalesce("text", F.lit("")))
-    found = stored(docs.select("id", F.inline(F.transform(F.array(words), telling))), "telling-words")
-    scored = found.select("id", "tokens", F.array(*map(score, range(len(learned.priors)))).alias("scores"))
+    numbered = docs.select(F.monotonically_increasing_id().alias("row"), "id", F.inline(F.transform(F.array(words), telling)))
+    found = stored(numbered, "telling-words")
+    ratios = docs.sparkSession.createDataFrame([(w, *learned.words[w]) for w in listed], ", ".join(["word string", *(f"d{k} double" for k in domains)]))
+    # The words are known to the driver already, so they may be broadcast.
+    hits = found.select("row", F.explode("found").alias("word")).join(F.broadcast(ratios), "word")
+    sums = hits.groupBy("row").agg(*(F.sum(f"d{k}").alias(f"d{k}") for k in domains))
+    scores = F.array(*(F.coalesce(f"d{k}", F.lit(0.0)) + learned.priors[k] for k in domains))
+    scored = found.select("row", "id", "tokens").join(sums, "row", "left").select("id", "tokens", scores.alias("scores"))
     likely = scored.select("id", "tokens", F.transform("scores", lambda s: F.exp(s - F.array_max("scores"))).alias("likely"))
     total = F.aggregate("likely", F.lit(0.0), lambda a, b: a + b)
     return likely.select("id", "tokens", F.transform("likely", lambda x: x / total).alias("membership"))

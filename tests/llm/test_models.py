@@ -61,6 +61,16 @@ def test_rates_meet_the_targets(spark):
     assert all((without[n] < 0.5) == (n % 4 == 0) for n in range(400))
 
 
+def test_every_telling_word_counts(spark):
+    # Invented documents: each kind has 400 words of its own, all equally telling.
+    texts = [" ".join(f"{'rs'[n % 2]}{k}" for k in range(n // 2 % 2, 800, 2)) for n in range(200)]
+    texts += [f"{kind}{k}" for k in range(800) for kind in "rs"]
+    labels = spark.createDataFrame([(n, "rs"[n % 2]) for n in range(200)], "doc_id bigint, domain string")
+    docs = documents(spark, [f"{t} {n}" for n, t in enumerate(texts)])
+    found = soft_mixing.mix(docs, labels, {"r": 0.5, "s": 0.5}).where("doc_id >= 200").collect()
+    assert len(found) == 1600 and all(r.membership["rs"[r.doc_id % 2]] > 0.9 for r in found)
+
+
 def test_mixing_without_labels_or_rows(spark):
     docs, labels = documents(spark, ["a b", "c"]), spark.createDataFrame([], "doc_id bigint, domain string")
     assert {r.rate for r in soft_mixing.mix(docs, labels, {"x": 1.0, "y": 1.0}).collect()} == {1.0}
