@@ -32,8 +32,9 @@ class Classifier(NamedTuple):
 
 def split_words(text: Column) -> Column:
     # Splitting at a single character needs no regular expression.
-    spaced = F.replace(F.replace(text, F.lit("\n"), F.lit(" ")), F.lit("\t"), F.lit(" "))
-    return F.filter(F.split(spaced, " "), lambda w: w != "")
+    for space in "\t\n\v\f\r":
+        text = F.replace(text, F.lit(space), F.lit(" "))
+    return F.filter(F.split(text, " "), lambda w: w != "")
 
 
 def plain(words: Column) -> Column:

@@ -71,6 +71,11 @@ def test_every_telling_word_counts(spark):
     assert len(found) == 1600 and all(r.membership["rs"[r.doc_id % 2]] > 0.9 for r in found)
 
 
+def test_words_end_at_any_white_space(spark):
+    row = spark.range(1).select(soft_mixing.split_words(F.lit("one\r\ntwo\fthree\vfour\tfive  six\n")).alias("words")).first()
+    assert row.words == ["one", "two", "three", "four", "five", "six"]
+
+
 def test_mixing_without_labels_or_rows(spark):
     docs, labels = documents(spark, ["a b", "c"]), spark.createDataFrame([], "doc_id bigint, domain string")
     assert {r.rate for r in soft_mixing.mix(docs, labels, {"x": 1.0, "y": 1.0}).collect()} == {1.0}
