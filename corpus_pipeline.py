@@ -1,7 +1,7 @@
 """Turn a raw document table into token ids for training, in five stages.
 
 Each stage takes (spark, docs, root) and returns what it keeps: documents in a known
-language, without repeated lines, one of each group of near duplicates, in the wanted
+language, without repeated lines, one of each group of near duplicates, repeated to the wanted
 mix, and at last as token ids.  ``root`` is the corpus folder, whose ``labels`` table the
 mixing stage learns from.
 """
@@ -15,6 +15,7 @@ from docmill.llm import bpe, jobs, language_id, line_dedup, ngram_join, soft_mix
 from docmill.llm.storage import stored
 
 MIN_LANGUAGE_SCORE = 0.4
+MIX = {"good": 0.8, "poor": 0.2, "toxic": 0.0}  # shares of all tokens
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -46,13 +47,19 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Leave out toxic documents and keep the mix of the others as it is.
+    """Leave out toxic documents and repeat others until four fifths of the tokens are good.
 
-    Rates are found by id, so documents without one stay.
+    Every document that isn't toxic stays at least once.  A row is named by its id and text.
     """
+    named = docs.withColumn("row_", F.struct("doc_id", F.xxhash64("text").alias("version")))
     labels = jobs.quality_domains(spark.read.parquet(f"{root}/labels.parquet"))
-    rates = soft_mixing.mix(docs, labels, {"good": 0.8, "poor": 0.2, "toxic": 0.0}, without=["toxic"])
-    return docs.join(rates.where("rate < 0.5").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    known = named.select("doc_id", "row_").join(labels, "doc_id").select("row_", "domain")
+    rates = soft_mixing.mix(named, known, MIX, id_col="row_", repeat=True)
+    # Most rows are used once; only the others are looked up.
+    changed = rates.where("copies <> 1").select("row_", "copies").dropDuplicates(["row_"])
+    times = F.coalesce("copies", F.lit(1))
+    copies = named.join(changed, "row_", "left").withColumn("copy_", F.explode(F.array_repeat(F.lit(1), times)))
+    return copies.select(docs.columns)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -97,11 +97,11 @@ def token_totals(members: DataFrame, domains: list[str], rate: Column | None = N
     return {d: sums[k] or 0.0 for k, d in enumerate(domains)}
 
 
-def fit_rates(members: DataFrame, targets: dict[str, float]) -> DataFrame:
-    """Add ``rate`` to ``members``: nonnegative, and as near to 1 as the targets allow.
+def fit_rates(members: DataFrame, targets: dict[str, float], least: float = 0.0) -> DataFrame:
+    """Add ``rate`` to ``members``: at least ``least``, and as near to 1 as the targets allow.
 
     Each step sums up the expected tokens of all documents and moves every rate against
-    the domains' relative errors, never below 0.  Only those few sums reach the driver.
+    the domains' relative errors, never below ``least``.  Only those few sums reach the driver.
     Errors are taken relative to what a domain has, so one full step never overshoots.
     A domain without tokens can't be fitted and is left out.
     """
@@ -115,22 +115,43 @@ def fit_rates(members: DataFrame, targets: dict[str, float]) -> DataFrame:
             break
         before = errors
         slope = sum((F.get("membership", F.lit(k)) * e for k, e in enumerate(errors)), F.lit(0.0))
-        state = state.withColumn("rate", F.greatest(F.lit(0.0), F.col("rate") - slope))
+        state = state.withColumn("rate", F.greatest(F.lit(least), F.col("rate") - slope))
         if step % 8 == 0:  # keeps the expression short
             state = stored(state, "mixing-rates")
     return state
 
 
+def fit_repeats(members: DataFrame, weights: dict[str, float]) -> DataFrame:
+    """Add ``rate`` to ``members`` so that the mix is reached by repeating documents.
+
+    Documents that most likely belong to a domain of weight 0 get the rate 0, all others at
+    least 1.  The targets are the smallest totals in the ratio of the weights that shrink
+    no domain.  A document that stays counts towards the domains with a weight only.
+    """
+    domains = list(weights)
+    wanted = F.array(*(F.lit(float(weights[d] > 0)) for d in domains))
+    stays = ~likeliest(domains).isin([d for d in domains if not weights[d]])
+    parts = F.zip_with("membership", wanted, lambda x, w: x * w)
+    total = F.aggregate(parts, F.lit(0.0), lambda a, b: a + b)
+    shared = F.when(stays, F.transform(parts, lambda x: x / total)).otherwise(F.transform("membership", lambda x: F.lit(0.0)))
+    staying = stored(members.select("id", "tokens", F.col("membership").alias("whole"), stays.alias("stays"), shared.alias("membership")), "staying")
+    have = token_totals(staying, domains)
+    size = max((have[d] / weights[d] for d in domains if weights[d]), default=0.0)
+    rated = fit_rates(staying, {d: size * weights[d] for d in domains}, least=1.0)
+    return rated.select("id", "tokens", F.col("whole").alias("membership"), F.when(F.col("stays"), F.col("rate")).otherwise(0.0).alias("rate"))
+
+
 def likeliest(domains: list[str]) -> Column:
     return F.get(F.array(*map(F.lit, domains)), F.array_position("membership", F.array_max("membership")).cast("int") - 1)
 
 
-def mix(docs: DataFrame, labels: DataFrame, weights: dict[str, float], without: list[str] | None = None, id_col: str = "doc_id", text_col: str = "text", domain_col: str = "domain") -> DataFrame:
+def mix(docs: DataFrame, labels: DataFrame, weights: dict[str, float], without: list[str] | None = None, id_col: str = "doc_id", text_col: str = "text", domain_col: str = "domain", repeat: bool = False) -> DataFrame:
     """Rates for a mix of domains; one row per document.
 
     ``labels`` gives the ``domain_col`` of some documents.  ``weights`` maps each domain
     to its share of all tokens.  With ``without``, the targets are instead what the domains
-    have in documents that most likely belong to none of those listed.
+    have in documents that most likely belong to none of those listed.  With ``repeat``, only
+    documents of domains with weight 0 are left out, and all others are used at least once.
     Returns ``id_col``, ``tokens``, ``membership`` (domain to probability), ``rate`` and
     ``copies``: the rate rounded up or down by a hash of the id, so that copies average
     to the rate.  NULL and empty texts have no tokens, and the rate of an average text.
@@ -140,12 +161,13 @@ def mix(docs: DataFrame, labels: DataFrame, weights: dict[str, float], without:
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     known = labels.select(F.col(id_col).alias("id"), F.col(domain_col).alias("domain")).distinct()
     members = stored(memberships(rows, learn_domains(rows, known, domains)), "memberships")
-    if without:
-        targets = token_totals(members.where(~likeliest(domains).isin(without)), domains)
+    if repeat:
+        rated = fit_repeats(members, weights)
+    elif without:
+        rated = fit_rates(members, token_totals(members.where(~likeliest(domains).isin(without)), domains))
     else:
         every = sum(token_totals(members, domains).values())
-        targets = {d: weights[d] / sum(weights.values()) * every for d in domains}
-    rated = fit_rates(members, targets)
+        rated = fit_rates(members, {d: weights[d] / sum(weights.values()) * every for d in domains})
     part = F.pmod(F.xxhash64(F.lit("copies"), "id"), F.lit(1_000_000)) / 1_000_000
     names = F.array(*map(F.lit, domains))
     return rated.select(F.col("id").alias(id_col), "tokens", F.map_from_arrays(names, "membership").alias("membership"), "rate", F.floor(F.col("rate") + part).cast("int").alias("copies"))
