@@ -47,7 +47,7 @@ def page_address(url: Column) -> Column:
 
 
 def link_targets(html: Column) -> Column:
-    """Absolute urls a page names as its canonical address or sends its readers on to."""
+    """Urls, as written, that a page names as its canonical address or sends its readers on to."""
     tags = F.regexp_extract_all(html, F.lit(r"(?i)(<(?:link|meta)\b[^>]*>)"), F.lit(1))
     canonical = F.filter(tags, lambda t: t.rlike(r"""(?i)^<link\b[^>]*\brel\s*=\s*["']?canonical\b"""))
     refresh = F.filter(tags, lambda t: t.rlike(r"""(?i)^<meta\b[^>]*\bhttp-equiv\s*=\s*["']?refresh\b"""))
@@ -55,7 +55,43 @@ def link_targets(html: Column) -> Column:
         F.transform(canonical, lambda t: F.regexp_extract(t, r"""(?i)\bhref\s*=\s*["']?([^"'\s>]+)""", 1)),
         F.transform(refresh, lambda t: F.regexp_extract(t, r"""(?i)\burl\s*=\s*["']?([^"'\s>]+)""", 1)),
     )
-    return F.filter(F.transform(urls, lambda u: F.replace(u, F.lit("&amp;"), F.lit("&"))), lambda u: u.contains("://"))
+    return F.filter(F.transform(urls, unescaped), lambda u: u != "")
+
+
+def unescaped(url: Column) -> Column:
+    return F.replace(url, F.lit("&amp;"), F.lit("&"))
+
+
+def without_dots(path: Column) -> Column:
+    """``path`` (from its first slash) with the steps ``.`` and ``..`` taken."""
+    steps = F.split(F.substr(F.regexp_replace(path, r"(/\.\.?)$", "$1/"), F.lit(2)), "/")
+
+    def walk(way: Column, step: Column) -> Column:
+        up = F.slice(way, F.lit(1), F.greatest(F.size(way) - 1, F.lit(0)))
+        return F.when(step == "..", up).when(step == ".", way).otherwise(F.concat(way, F.array(step)))
+
+    return F.concat(F.lit("/"), F.array_join(F.aggregate(steps, F.array().cast("array<string>"), walk), "/"))
+
+
+def resolved(url: Column, base: Column) -> Column:
+    """``url`` as an absolute one, seen from ``base``; NULL if it names no host, like ``mailto:``."""
+    root, folder = F.regexp_extract(base, r"^[\s\S]*?://[^/?#]*", 0), F.regexp_extract(path_of(base), r"^[\s\S]*/", 0)
+    path, rest = F.regexp_extract(url, r"^[^?#]*", 0), F.regexp_extract(url, r"^[^?#]*([\s\S]*)", 1)
+    return (
+        F.when(url.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), url)
+        .when(url.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), None)
+        .when(url.startswith("//"), F.concat(F.substring_index(base, "://", 1), F.lit(":"), url))
+        .when(url.startswith("/"), F.concat(root, without_dots(path), rest))
+        .when(url.startswith("?"), F.concat(root, path_of(base), url))
+        .when(url.startswith("#") | (url == ""), F.concat(base, url))
+        .otherwise(F.concat(root, without_dots(F.concat(F.when(folder == "", "/").otherwise(folder), path)), rest))
+    )
+
+
+def base_of(html: Column, url: Column) -> Column:
+    """What a page's relative urls start from: its ``base`` tag or else its own url."""
+    named = F.regexp_extract(html, r"""(?i)<base\b[^>]*\bhref\s*=\s*["']?([^"'\s>]+)""", 1)
+    return F.coalesce(resolved(unescaped(named), url), url)
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -87,8 +123,8 @@ def judge(pages: DataFrame, rules: list[Rule], redirects: DataFrame | None = Non
     """Verdict for every page; returns ``id_col``, ``host``, ``path``, ``rule``, ``verdict``.
 
     ``redirects`` has columns ``source`` and ``target``, urls that a crawler was sent on
-    from and to; canonical links and refresh tags are read from the pages themselves.  Urls
-    linked to but absent from ``pages`` still tie pages together, and rules apply to them.
+    from and to; canonical links and refresh tags are read from the pages themselves.  Relative
+    targets are resolved against the url they are found at.  Urls linked to but absent from ``pages`` still tie pages together, and rules apply to them.
     A page's own rule always wins.  NULL urls and those without ``://`` have an empty host and path,
     fit no rule, have no alias and are allowed.  Rows are kept as they are, repeated or
     without an id; other columns are not returned.
@@ -96,10 +132,12 @@ def judge(pages: DataFrame, rules: list[Rule], redirects: DataFrame | None = Non
     url = F.col(url_col)
     rows = pages.select(F.col(id_col).alias("id"), url.alias("url"), host_of(url).alias("host"), path_of(url).alias("path"))
     ruled = rows.withColumn("found", fitting_rule(rules))
-    ties = pages.where(url.contains("://")).select(url.alias("source"), F.explode(link_targets(F.col(html_col))).alias("target"))
+    links = pages.where(url.contains("://")).select(url.alias("source"), F.col(html_col).alias("html"), F.explode(link_targets(F.col(html_col))).alias("target"))
+    ties = links.select("source", resolved(F.col("target"), base_of(F.col("html"), F.col("source"))).alias("target"))
     if redirects is not None:
-        ties = ties.union(redirects.select("source", "target").where("source LIKE '%://%' AND target LIKE '%://%'"))
-    joined = components(ties.select(page_address(F.col("source")).alias("a"), page_address(F.col("target")).alias("b")))
+        sent_on = redirects.where(F.col("source").contains("://"))
+        ties = ties.union(sent_on.select("source", resolved(F.col("target"), F.col("source")).alias("target")))
+    joined = components(ties.where("target IS NOT NULL").select(page_address(F.col("source")).alias("a"), page_address(F.col("target")).alias("b")))
 
     # Rules are applied to the addresses themselves, so a component needs no page rows.
     split = joined.select("node", "component", F.regexp_extract("node", r"^[^/?#]*", 0).alias("host"), F.regexp_extract("node", r"^[^/?#]*([^?#]*)", 1).alias("path"))

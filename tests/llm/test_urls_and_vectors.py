@@ -3,6 +3,7 @@
 from math import floor, inf, isfinite, nan
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from docmill.llm import metric_search, url_filter
 from docmill.llm.url_filter import Rule
@@ -42,6 +43,29 @@ def test_aliases_take_over_verdicts(spark):
     assert url_filter.judge(spark.createDataFrame([], PAGE), RULES).count() == 0
 
 
+def test_relative_targets_start_from_their_page(spark):
+    link = '<link rel="canonical" href="{}">'
+    pages = [
+        (1, "http://bad.org.net/a/b?q", link.format("//spam.com/1"), "r"),
+        (2, "http://two.net/en/1", link.format("/de/1"), "r"),
+        (3, "http://two.net/de/1", link.format("http://spam.com/2"), "r"),
+        (4, "http://two.net/de/x/4", '<meta http-equiv="refresh" content="0; url=../1">', "r"),
+        (5, "http://five.net/5", '<base href="http://spam.com/x/">' + link.format("y"), "r"),
+        (6, "http://six.net", link.format("mailto:a@spam.com"), "r"),
+    ]
+    redirects = spark.createDataFrame([("http://six.net/7", "8"), ("http://six.net/8", "http://spam.com/")], "source string, target string")
+    pages.append((7, "http://six.net/7", None, "r"))
+    found = {r.page_id: r.verdict for r in url_filter.judge(spark.createDataFrame(pages, PAGE), RULES, redirects).collect()}
+    assert found == {n: "allow" if n == 6 else "block" for n in range(1, 8)}
+
+
+def test_urls_resolve_like_in_a_browser(spark):
+    base = "http://h.net/a/b/c?q=/x#f"
+    want = {"g": "a/b/g", "./g/": "a/b/g/", "../g?y/../z": "a/g?y/../z", "../../../g": "g", "..": "a/", ".": "a/b/", "/g/./h": "g/h", "?y": "a/b/c?y", "g;x=1/../y": "a/b/y"}
+    rows = spark.createDataFrame([(u,) for u in want], "u string").select("u", url_filter.resolved(F.col("u"), F.lit(base)).alias("found"))
+    assert {r.u: r.found for r in rows.collect()} == {u: f"http://h.net/{w}" for u, w in want.items()}
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     edges = [(f"c{n:03}", f"c{n + 1:03}") for n in range(40)] + [("hub", f"s{n}") for n in range(50)] + [("z", "z")]
     found = {r.node: r.component for r in url_filter.components(spark.createDataFrame(edges, "a string, b string")).collect()}
