@@ -1,8 +1,8 @@
-"""Join texts whose word n-grams overlap: MinHash LSH forest with exact verification.
+"""Join texts whose word n-grams overlap: banded MinHash with exact verification.
 
 Every text gets a signature of minimum hashes for each of ``TREES`` tries.  Two texts are
-compared if their signatures share a prefix in any trie.  The prefix is shortened from the
-whole signature until a pair right at the threshold is found with ``RECALL``.  The n-grams
+compared if their signatures share a prefix in any trie.  Its length is the same for all
+texts: the longest that finds a pair right at the threshold with ``RECALL``.  The n-grams
 of each pair found are then compared in full, so reported links are exact.
 
 Equal texts are joined first and take part once.  A crowded trie node is cut into
