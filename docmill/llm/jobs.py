@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docmill.llm import bpe, exact_dedup, language_id, line_dedup, metric_search, ngram_join, secret_scan, soft_mixing, token_shards, url_filter
+from docmill.llm import bpe, chat_format, exact_dedup, importance, language_id, line_dedup, metric_search, ngram_join, secret_scan, soft_mixing, source_audit, token_shards, url_filter
 from docmill.llm.storage import stored
 from docmill.session import work_dir
 
@@ -115,3 +115,28 @@ def mixing_rates(spark: SparkSession, root: str) -> DataFrame:
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Documents that share four fifths of their five-word passages, as classes."""
     return ngram_join.join_similar(_table(spark, root, "documents"))
+
+
+def resembling_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Draw a twentieth of the corpus, preferring documents that look like the benchmark."""
+    return importance.draw_like(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def source_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """How far the sources of each language are apart, and which words set each one off."""
+    return source_audit.audit_sources(_table(spark, root, "documents"))
+
+
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations, store them, and read turns and learned texts back from the output."""
+    written = stored(chat_format.format_chats(turns), "chats")
+    read = written.select("conv_id", "text", chat_format.read_turns(F.col("text")).alias("turns"), F.array_join(chat_format.learned_texts(F.col("text"), F.col("loss_spans")), "").alias("learned"))
+    lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    return read.select(
+        "conv_id",
+        F.size("turns").cast("bigint").alias("n_turns"),
+        F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("turns_sha256"),
+        F.length("learned").cast("bigint").alias("loss_chars"),
+        F.sha2(F.col("learned").cast("binary"), 256).alias("loss_sha256"),
+        F.length("text").cast("bigint").alias("formatted_chars"),
+    )
