@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docmill.llm.words import WordEncoder, cut_words, flattened, gather, load_tokenizer_file, packed, slices
+from docmill.llm.words import WordEncoder, cut_words, flattened, gather, held_by_worker, load_tokenizer_file, packed, slices
 
 
 def byte_signs() -> dict[str, int]:
@@ -120,9 +120,7 @@ class TrieEncoder:
         return out
 
 
-@lru_cache(maxsize=2)
 def _encoder(path: str) -> WordEncoder:
-    """One encoder per Python worker and file; its word cache lives across tasks."""
     spec = load_tokenizer_file(path)
     trie = TrieEncoder(spec)
 
@@ -157,7 +155,7 @@ def encode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: st
     """
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(tokenizer)
+        encoder = held_by_worker(("bpe", tokenizer), lambda: _encoder(tokenizer))
         for batch in batches:
             for start, texts in slices(batch.column(1)):
                 ids, counts = encoder.encode(texts)

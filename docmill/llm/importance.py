@@ -12,7 +12,6 @@ multiplied by its occurrences.  Runs that cross a line end are kept with their d
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterator
 from math import floor, log
 from zlib import crc32
@@ -29,8 +28,8 @@ from docmill.llm.words import packed, slices
 BUCKETS = 10_000
 LONGEST = 3  # words in a run
 
-# ASCII letters and digits, and all bytes of other characters; texts are lower-cased before.
-_WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
+# Words are runs of ASCII letters, in lower case, digits and all characters beyond ASCII: other bytes become spaces.
+_LETTERS = bytes(b if b > 127 else ord(chr(b).lower()) if chr(b).isalnum() else 32 for b in range(256))
 
 
 def hashed_runs(words: list[bytes], counted: Callable[[int], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -63,7 +62,7 @@ def _by_owner(buckets: np.ndarray, owner: np.ndarray, owners: int) -> pa.Array:
 
 def line_runs(lines: list[bytes]) -> pa.Array:
     """Buckets of all runs within each line."""
-    words = [_WORD.findall(line.lower()) for line in lines]
+    words = [line.translate(_LETTERS).split() for line in lines]
     line = np.repeat(np.arange(len(lines)), [len(w) for w in words])
 
     def inside(more: int) -> np.ndarray:
@@ -100,7 +99,7 @@ def _read_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start, texts in slices(batch.column(1)):
             lines = [(t or b"").split(b"\n") for t in texts]
-            words = [[_WORD.findall(line.lower()) for line in text] for text in lines]
+            words = [[line.translate(_LETTERS).split() for line in text] for text in lines]
             keys = [[xxh3_128_digest(line) for line, found in zip(*both) if found] for both in zip(lines, words)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).slice(start, len(texts)), pa.array([sum(map(len, w)) for w in words], pa.int64()), pa.array(keys, pa.list_(pa.binary())), crossing_runs(words)],

@@ -15,10 +15,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from docmill.llm.words import slices
+from docmill.llm.words import held_by_worker, slices
 
 UNKNOWN = "und"
 HIDDEN, SEED, EPOCHS, BATCH, RATE = 16, 7, 6, 128, 0.01
@@ -27,6 +27,7 @@ TRAIN_WORDS = 20_000  # and so many distinct words of theirs at most are learned
 PIECE = 24  # longer words are read in pieces of so many bytes
 MAX_WORDS = 300_000  # remembered words; forgetting them changes no result
 
+_LETTER = regex.compile(r"\p{L}")
 _NO_LETTERS = regex.compile(r"[^\p{L}\p{M}]+")
 
 
@@ -162,7 +163,8 @@ class Labeller:
         out = np.zeros((len(words), self.pooled.shape[1]), np.float32)
         by_size: dict[int, list[tuple[int, bytes]]] = {}
         for n, word in enumerate(words):
-            for piece in pieces(_NO_LETTERS.sub("", word)):
+            # Marks count with the letters they stand on, not alone.
+            for piece in pieces(_NO_LETTERS.sub("", word)) if _LETTER.search(word) else ():
                 by_size.setdefault(len(piece), []).append((n, piece))
         for size, group in by_size.items():
             for at in range(0, len(group), 4096):
@@ -191,30 +193,28 @@ class Labeller:
         return out
 
 
-_LABELLERS: dict[int, Labeller] = {}
-
-
 def _labeller(model: ByteGru) -> Labeller:
     """The worker's labeller for this model, so that words are remembered across tasks."""
     key = zlib.crc32(b"".join(w.tobytes() for w in model.weights))
-    if key not in _LABELLERS:
-        _LABELLERS.clear()
-        _LABELLERS[key] = Labeller(model)
-    return _LABELLERS[key]
+    return held_by_worker(("languages", key), lambda: Labeller(model))
 
 
 def train_on(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> ByteGru | None:
     """Train on labelled documents; NULL texts and labels are skipped.
 
-    Reads an even sample of about ``TRAIN_DOCS`` documents and their ``TRAIN_WORDS`` most
-    frequent words.  Without any labelled word there is no model.
+    Reads an even sample of about ``TRAIN_DOCS`` documents.  Each language gives an equal part of
+    ``TRAIN_WORDS`` words, its most frequent ones, so a rare language is learned as well.
+    Without any labelled word there is no model.
     """
     known = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
     every = max(1, known.count() // TRAIN_DOCS)
     sample = known.where(F.pmod(F.xxhash64(text_col), F.lit(every)) == 0)
     letters = F.regexp_replace(F.lower(text_col), r"[^\p{L}\p{M}\s]+", "")
     words = sample.select(F.col(lang_col).cast("string").alias("lang"), F.explode(F.split(letters, r"\s+")).alias("word")).where("word <> ''")
-    rows = words.groupBy("word", "lang").count().orderBy(F.desc("count"), "word", "lang").limit(TRAIN_WORDS).collect()
+    counts = words.groupBy("word", "lang").count()
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
+    # First the most frequent word of every language, then the second of each, and so on.
+    rows = counts.withColumn("place", place).where(F.col("place") <= TRAIN_WORDS).orderBy("place", "lang").limit(TRAIN_WORDS).collect()
     return train([(r.word, r.lang, r["count"]) for r in rows]) if rows else None
 
 

@@ -23,7 +23,7 @@ from xxhash import xxh3_128_digest, xxh64_intdigest
 
 from docmill.llm.storage import stored
 from docmill.llm.url_filter import components
-from docmill.llm.words import slices
+from docmill.llm.words import held_by_worker, slices
 
 TREES = 20
 DEPTH = 8  # longest prefix
@@ -46,14 +46,12 @@ class _WordHashes(dict):
         return value
 
 
-_HASHES = _WordHashes()
-
-
 def ngrams(words: list[str], n: int) -> np.ndarray:
     """Distinct 32-bit hashes of the n-grams of words; a shorter text is one n-gram."""
-    if len(_HASHES) > MAX_WORDS:
-        _HASHES.clear()
-    hashes = np.fromiter(map(_HASHES.__getitem__, words), np.uint64, len(words))
+    known = held_by_worker("word hashes", _WordHashes)
+    if len(known) > MAX_WORDS:
+        known.clear()
+    hashes = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
     width = min(n, len(words))
     mixed = np.zeros(len(words) - width + 1 if words else 0, np.uint64)
     for at in range(width):

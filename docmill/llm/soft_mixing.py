@@ -1,17 +1,18 @@
 """Mix documents to target token totals per domain, with soft domain membership.
 
 A classifier learned from a table of labelled documents gives every document a
-probability for each domain.  Projected-gradient least squares then fits a nonnegative
+probability for each domain; a document with a label of its own belongs to that domain.  Projected-gradient least squares then fits a nonnegative
 rate per document, so that the expected tokens of each domain meet their targets:
 ``sum(rate * tokens * probability) = target``.
 """
 
 from __future__ import annotations
 
-import json
+import warnings
 from math import log
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,12 +20,13 @@ from docmill.llm.storage import stored
 
 TRAIN_DOCS = 10_000  # about so many labelled documents are learned from
 CHANCE = 6.0  # standard errors by which a word's documents must be off the average
+FITTING = 50  # steps that fit the words' weights together
 STEPS, TOLERANCE = 60, 0.001
 PUNCTUATION = ".,;:!?\"'()*&%$#|"
 
 
 class Classifier(NamedTuple):
-    """Log prior per domain, and for each telling word its log likelihood ratios."""
+    """Log prior per domain, and for each telling word its weight for each of them."""
 
     priors: list[float]
     words: dict[str, list[float]]
@@ -42,8 +44,33 @@ def plain(words: Column) -> Column:
     return F.transform(words, lambda w: F.lower(F.btrim(w, F.lit(PUNCTUATION))))
 
 
+def fit_together(start: Classifier, domains: np.ndarray, found: list[np.ndarray]) -> Classifier:
+    """Correct the words' weights for words that occur together.
+
+    ``domains`` has the domain of each sample document, ``found`` its telling words by number.  Logistic
+    regression starts from what each word tells on its own, so words that only ever agree
+    keep their say, and documents whose evidence was counted several times pull it back.
+    """
+    weights, priors = np.array(list(start.words.values())), np.array(start.priors)
+    sizes = np.array([len(f) for f in found], int)
+    doc, word = np.repeat(np.arange(len(found)), sizes), np.concatenate([*found, np.empty(0, int)]).astype(int)
+    if not len(word):
+        return start
+    truth, before = np.eye(len(priors))[domains], weights
+    # A word's step is the smaller the more words stand beside it.
+    reach = np.bincount(word, sizes[doc], len(weights))[:, None] / 4 + 1
+    for step in range(FITTING):
+        scores = np.stack([np.bincount(doc, weights[word, k], len(found)) for k in range(len(priors))], 1) + priors
+        likely = np.exp(scores - scores.max(1, keepdims=True))
+        off = likely / likely.sum(1, keepdims=True) - truth
+        now = weights - np.stack([np.bincount(word, off[doc, k], len(weights)) for k in range(len(priors))], 1) / reach
+        weights, before = now + step / (step + 3) * (now - before), now
+        priors = priors - off.mean(0) / 2
+    return Classifier(priors.tolist(), dict(zip(start.words, before.tolist())))
+
+
 def learn_domains(docs: DataFrame, labels: DataFrame, domains: list[str]) -> Classifier:
-    """Learn which words tell the domains apart, by the documents that hold them.
+    """Learn which words tell the domains apart, by the sample documents that hold them.
 
     ``docs`` has ``id`` and ``text``, ``labels`` has ``id`` and ``domain``.  Equal texts
     count once.  Words that could be off the average by chance are left out, so long
@@ -55,7 +82,8 @@ def learn_domains(docs: DataFrame, labels: DataFrame, domains: list[str]) -> Cla
     sample = known.where(F.pmod(F.xxhash64("id"), F.lit(every)) == 0)
     texts = docs.where("text IS NOT NULL").join(F.broadcast(sample), "id").dropDuplicates(["text"])
     words = split_words(F.col("text"))
-    texts = stored(texts.select("domain", F.array_union(words, plain(words)).alias("words")), "labelled-words")
+    texts = texts.select(F.monotonically_increasing_id().alias("row"), "domain", F.array_union(words, plain(words)).alias("words"))
+    texts = stored(texts, "labelled-words")
     sizes = {r.domain: r["count"] for r in texts.groupBy("domain").count().collect()}
     size, every_doc = [sizes.get(d, 0) for d in domains], max(1, sum(sizes.values()))
     counts = texts.select("domain", F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("docs"), *(F.count_if(F.col("domain") == d).alias(f"d{k}") for k, d in enumerate(domains)))
@@ -63,7 +91,12 @@ def learn_domains(docs: DataFrame, labels: DataFrame, domains: list[str]) -> Cla
     telling = counts.withColumn("off", F.greatest(*off, F.lit(0.0))).where(F.col("off") > CHANCE)
     rows = telling.orderBy("word").collect()
     words = {r.word: [log((r[f"d{k}"] + 0.5) / (r.docs * n / every_doc + 0.5)) for k, n in enumerate(size)] for r in rows}
-    return Classifier([log((n + 1) / (every_doc + len(domains))) for n in size], words)
+    alone = Classifier([log((n + 1) / (every_doc + len(domains))) for n in size], words)
+    numbers = docs.sparkSession.createDataFrame([(w, n) for n, w in enumerate(words)], "word string, number int")
+    held = texts.select("row", "domain", F.explode("words").alias("word")).join(F.broadcast(numbers), "word")
+    # The sample's size is bounded, so its telling words fit into memory here.
+    seen = list(held.groupBy("row", "domain").agg(F.sort_array(F.collect_list("number")).alias("found")).orderBy("row").toLocalIterator())
+    return fit_together(alone, np.array([domains.index(r.domain) for r in seen], int), [np.array(r.found, np.int32) for r in seen])
 
 
 def memberships(docs: DataFrame, learned: Classifier) -> DataFrame:
@@ -103,7 +136,8 @@ def fit_rates(members: DataFrame, targets: dict[str, float], least: float = 0.0)
     Each step sums up the expected tokens of all documents and moves every rate against
     the domains' relative errors, never below ``least``.  Only those few sums reach the driver.
     Errors are taken relative to what a domain has, so one full step never overshoots.
-    A domain without tokens can't be fitted and is left out.
+    A domain without tokens can't be fitted and is left out.  If a target is still missed after
+    ``STEPS`` steps, a warning says by how much.
     """
     domains = list(targets)
     have = token_totals(members, domains)
@@ -118,6 +152,9 @@ def fit_rates(members: DataFrame, targets: dict[str, float], least: float = 0.0)
         state = state.withColumn("rate", F.greatest(F.lit(least), F.col("rate") - slope))
         if step % 8 == 0:  # keeps the expression short
             state = stored(state, "mixing-rates")
+    missed = {d: round(e, 4) for d, e in zip(domains, errors) if abs(e) >= TOLERANCE}
+    if missed:
+        warnings.warn(f"targets missed, as a share of what the domains have: {missed}", stacklevel=2)
     return state
 
 
@@ -148,7 +185,7 @@ def likeliest(domains: list[str]) -> Column:
 def mix(docs: DataFrame, labels: DataFrame, weights: dict[str, float], without: list[str] | None = None, id_col: str = "doc_id", text_col: str = "text", domain_col: str = "domain", repeat: bool = False) -> DataFrame:
     """Rates for a mix of domains; one row per document.
 
-    ``labels`` gives the ``domain_col`` of some documents.  ``weights`` maps each domain
+    ``labels`` gives the ``domain_col`` of some documents; of several for one id, the first in order counts.  ``weights`` maps each domain
     to its share of all tokens.  With ``without``, the targets are instead what the domains
     have in documents that most likely belong to none of those listed.  With ``repeat``, only
     documents of domains with weight 0 are left out, and all others are used at least once.
@@ -160,7 +197,10 @@ def mix(docs: DataFrame, labels: DataFrame, weights: dict[str, float], without:
     domains = list(weights)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     known = labels.select(F.col(id_col).alias("id"), F.col(domain_col).alias("domain")).distinct()
-    members = stored(memberships(rows, learn_domains(rows, known, domains)), "memberships")
+    found = memberships(rows, learn_domains(rows, known, domains))
+    own = known.where(F.col("id").isNotNull() & F.col("domain").isin(domains)).groupBy("id").agg(F.min("domain").alias("own"))
+    sure = F.array(*(F.when(F.col("own") == d, 1.0).otherwise(0.0) for d in domains))
+    members = stored(found.join(own, "id", "left").select("id", "tokens", F.when(F.col("own").isNull(), F.col("membership")).otherwise(sure).alias("membership")), "memberships")
     if repeat:
         rated = fit_repeats(members, weights)
     elif without:

@@ -7,15 +7,15 @@ through them, so counts are keyed by a number and other words never leave their
 
 from __future__ import annotations
 
-import re
 from bisect import bisect_right
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docmill.llm.storage import numbered, stored
@@ -25,11 +25,12 @@ from docmill.llm.words import slices
 SMOOTHING = 5  # added to every count
 BLOCK_TERMS = 50_000  # terms of one transducer
 PASS_TERMS = 1_000_000  # terms sent to all tasks at once; a larger vocabulary takes several passes
-HELD_WORDS = 300_000  # counts a task holds before it hands them on
+HELD_WORDS = 300_000  # words a task remembers at most
+SUMMED_WORDS = 4_000_000  # occurrences a task sums up before it hands them on
 SLAB = 2048  # terms whose shares are compared in one task
 
-# Letters: ASCII ones and all other characters; ASCII is lower-cased before.
-_TERM = re.compile(rb"[a-z\x80-\xff]+")
+# Terms are runs of ASCII letters, in lower case, and of all characters beyond ASCII: other bytes become spaces.
+_LETTERS = bytes(b if b > 127 else ord(chr(b).lower()) if chr(b).isalpha() else 32 for b in range(256))
 
 # The same result for small tables, as DuckDB states it; placeholders are those of audit_sources.
 DIVERGENCE_SQL = r"""
@@ -80,7 +81,7 @@ def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         langs = batch.column(0).to_pylist()
         for start, texts in slices(batch.column(1)):
             for lang, text in zip(langs[start:], texts):
-                held.setdefault(lang, Counter()).update(set(_TERM.findall(text.lower())))
+                held.setdefault(lang, Counter()).update(set(text.translate(_LETTERS).split()))
             if sum(map(len, held.values())) > HELD_WORDS:
                 yield from hand_on()
     yield from hand_on()
@@ -102,59 +103,83 @@ def vocabulary(docs: DataFrame, least_docs: int) -> tuple[DataFrame, DataFrame]:
     return terms, stored(built, "transducers")
 
 
+class _Places(dict):
+    """Places of the words met so far in one language; -1 for words outside the vocabulary."""
+
+    def __init__(self, blocks: list[tuple[str, int, Transducer]]):
+        self.firsts = [first for first, _, _ in blocks]
+        self.blocks = blocks
+
+    def __missing__(self, word: bytes) -> int:
+        block, place = bisect_right(self.firsts, term := word.decode("utf-8", "replace")) - 1, -1
+        if block >= 0 and (found := self.blocks[block][2].place(term)) >= 0:
+            place = self.blocks[block][1] + found
+        self[word] = place
+        return place
+
+
+def _count_places(sent: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Counts of kept terms per language and source, summed up over some million words at a time."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks: dict[str, list[tuple[str, int, Transducer]]] = {}
+        for lang, first, position, edges, states in sent.value:
+            blocks.setdefault(lang, []).append((first, position, Transducer.from_bytes(edges, states)))
+        places = {lang: _Places(found) for lang, found in blocks.items()}
+        groups: dict[tuple[str, str], int] = {}
+        held: list[np.ndarray] = []
+        size = 0
+
+        def hand_on() -> Iterator[pa.RecordBatch]:
+            found, counts = np.unique(np.concatenate([*held, np.empty(0, np.int64)]), return_counts=True)
+            names = list(groups)
+            langs, sources = (pa.array([g[n] for g in names], pa.string()) for n in (0, 1))
+            group = pa.array(found >> 40)
+            for at in range(0, len(found), 100_000):
+                part = slice(at, at + 100_000)
+                yield pa.RecordBatch.from_arrays([langs.take(group[part]), sources.take(group[part]), pa.array(found[part] & (1 << 40) - 1), pa.array(counts[part])], names=["lang", "source", "position", "n"])
+            held.clear()
+
+        for batch in batches:
+            langs, sources = batch.column(0).to_pylist(), batch.column(1).to_pylist()
+            for start, texts in slices(batch.column(2)):
+                for lang, source, text in zip(langs[start:], sources[start:], texts):
+                    if lang not in places:
+                        continue
+                    words = text.translate(_LETTERS).split()
+                    found = np.fromiter(map(places[lang].__getitem__, words), np.int64, len(words))
+                    found = found[found >= 0]
+                    held.append(found | groups.setdefault((lang, source), len(groups)) << 40)
+                    size += len(found)
+                if size > SUMMED_WORDS:
+                    yield from hand_on()
+                    size = 0
+                if sum(map(len, places.values())) > HELD_WORDS:
+                    for known in places.values():
+                        known.clear()
+        yield from hand_on()
+
+    return count
+
+
 def recount(docs: DataFrame, transducers: DataFrame) -> DataFrame:
     """``lang``, ``source``, ``position`` of a term, and ``n``, its occurrences there."""
     spark = docs.sparkSession
     blocks = transducers.select("position", "terms").orderBy("position").collect()  # one row per BLOCK_TERMS terms
-    found, at = [], 0
+    every, at = spark.createDataFrame([], "lang string, source string, position bigint, n bigint"), 0
     while at < len(blocks):
         end, size = at, 0
         while end < len(blocks) and (end == at or size + blocks[end].terms <= PASS_TERMS):
             size, end = size + blocks[end].terms, end + 1
-        sent = spark.sparkContext.broadcast([tuple(r) for r in transducers.where(F.col("position").between(blocks[at].position, blocks[end - 1].position)).orderBy("position").select("lang", "first", "position", "edges", "states").collect()])
-
-        def count(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
-            by_lang: dict[str, tuple[list[str], list[int], list[Transducer]]] = {}
-            for lang, first, position, edges, states in sent.value:
-                for values, value in zip(by_lang.setdefault(lang, ([], [], [])), (first, position, Transducer.from_bytes(edges, states))):
-                    values.append(value)
-            held: dict[tuple[str, str], Counter] = {}
-
-            def hand_on() -> Iterator[pa.RecordBatch]:
-                for (lang, source), counts in held.items():
-                    firsts, positions, built = by_lang[lang]
-                    places, numbers = [], []
-                    for word, n in counts.items():
-                        block = bisect_right(firsts, term := word.decode("utf-8", "replace")) - 1
-                        place = built[block].place(term) if block >= 0 else -1
-                        if place >= 0:
-                            places.append(positions[block] + place)
-                            numbers.append(n)
-                    yield pa.RecordBatch.from_arrays([pa.array([lang] * len(places), pa.string()), pa.array([source] * len(places), pa.string()), pa.array(places, pa.int64()), pa.array(numbers, pa.int64())], names=["lang", "source", "position", "n"])
-                held.clear()
-
-            for batch in batches:
-                langs, sources = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-                for start, texts in slices(batch.column(2)):
-                    for lang, source, text in zip(langs[start:], sources[start:], texts):
-                        if lang in by_lang:
-                            held.setdefault((lang, source), Counter()).update(_TERM.findall(text.lower()))
-                    if sum(map(len, held.values())) > HELD_WORDS:
-                        yield from hand_on()
-            yield from hand_on()
-
-        counted = docs.select("lang", "source", F.col("text").cast("binary")).mapInArrow(count, "lang string, source string, position bigint, n bigint")
-        found.append(stored(counted.groupBy("lang", "source", "position").agg(F.sum("n").alias("n")), "recounts"))
-        at = end
-    if not found:
-        return spark.createDataFrame([], "lang string, source string, position bigint, n bigint")
-    every = found[0]
-    for part in found[1:]:
-        every = every.union(part)
+        some = transducers.where(F.col("position").between(blocks[at].position, blocks[end - 1].position)).orderBy("position")
+        sent = spark.sparkContext.broadcast([tuple(r) for r in some.select("lang", "first", "position", "edges", "states").collect()])
+        counted = docs.select("lang", "source", F.col("text").cast("binary")).mapInArrow(_count_places(sent), every.schema)
+        found = stored(counted.groupBy("lang", "source", "position").agg(F.sum("n").alias("n")), "recounts")
+        every, at = every.union(found) if at else found, end
     return every
 
 
-def _share(count: str, total: str) -> F.Column:
+def _share(count: str, total: str) -> Column:
     """Smoothed share in billionths, from 1; decimals keep it exact."""
     return F.expr(f"1 + (CAST(1000000000 AS DECIMAL(10, 0)) * CAST({count} + {SMOOTHING} AS DECIMAL(19, 0))) div nullif(CAST({total} AS DECIMAL(19, 0)), 0)")
 

@@ -19,7 +19,6 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -28,10 +27,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from docmill.llm.words import WordEncoder, flattened, load_tokenizer_file, packed, slices
+from docmill.llm.words import WordEncoder, flattened, gather, held_by_worker, load_tokenizer_file, packed, slices
 from docmill.sinks.files import filesystem_of
 
 BUCKET_KEYS = 50_000  # keys aimed at per index bucket
+# Remembered words with the signs that follow them, and remembered words; forgetting them changes no result.
+CHUNKS, WORDS_BELOW = 600_000, 1_500_000
 
 
 def mixed(keys: np.ndarray, seed: int) -> np.ndarray:
@@ -74,36 +75,71 @@ def find_places(levels: list[np.ndarray], keys: np.ndarray) -> np.ndarray:
     return places
 
 
-@lru_cache(maxsize=2)
-def _encoder(path: str) -> WordEncoder:
-    """One encoder per Python worker and file; its word cache lives across tasks."""
-    spec = load_tokenizer_file(path)
-    library = Tokenizer.from_file(path)
-    library.no_truncation()
-    library.no_padding()
-    width = np.array([len(library.id_to_token(i) or "") for i in range(library.get_vocab_size())])
+class _LibraryWords:
+    """Ids of distinct words by the tokenizers library, remembered.
 
-    def encode_chunks(chunks: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        # Chunks that begin with a space and hold no other white space at their ends keep
+    Far fewer words are distinct than words with the signs that follow them.
+    """
+
+    def __init__(self, library: Tokenizer):
+        self.library = library
+        self.width = np.array([len(library.id_to_token(i) or "") for i in range(library.get_vocab_size())])
+        self._forget()
+
+    def _forget(self) -> None:
+        self.numbers: dict[str, int] = {}
+        self.flat, self.starts, self.sizes = np.empty(0, np.uint32), np.empty(0, np.int64), np.empty(0, np.int64)
+
+    def _read(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        # Words that begin with a space and hold no other white space at their ends keep
         # their tokens side by side, so the library gets many in one call.  A byte-level
-        # token has one sign per byte: lengths in bytes tell the chunks apart again.
-        starts, sizes, found, at = np.zeros(len(chunks), np.int64), np.zeros(len(chunks), np.int64), [], 0
-        apart = [len(c) < 2 or c[0] != " " or c[1].isspace() or c[-1].isspace() for c in chunks]
-        joined, alone = np.flatnonzero(~np.array(apart, bool)), np.flatnonzero(apart)
+        # token has one sign per byte: lengths in bytes tell the words apart again.
+        starts, sizes, found, at = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64), [], 0
+        apart = np.fromiter((len(w) < 2 or w[0] != " " or w[1].isspace() or w[-1].isspace() for w in words), bool, len(words))
+        joined, alone = np.flatnonzero(~apart), np.flatnonzero(apart)
         for part in np.split(joined, range(2000, len(joined), 2000)):
-            words = [chunks[n] for n in part]
-            ids = np.array(library.encode_batch_fast(["".join(words)], add_special_tokens=False)[0].ids, np.int64)
-            ends = np.searchsorted(np.cumsum(width[ids]), np.cumsum([len(w.encode()) for w in words])) + 1
+            some = [words[n] for n in part]
+            ids = np.array(self.library.encode_batch_fast(["".join(some)], add_special_tokens=False)[0].ids, np.int64)
+            ends = np.searchsorted(np.cumsum(self.width[ids]), np.cumsum([len(w.encode()) for w in some])) + 1
             sizes[part] = np.diff(ends, prepend=0)
             starts[part] = at + ends - sizes[part]
             found.append(ids)
             at += len(ids)
-        encoded = library.encode_batch_fast([chunks[n] for n in alone], add_special_tokens=False)
+        encoded = self.library.encode_batch_fast([words[n] for n in alone], add_special_tokens=False)
         ids, starts[alone], sizes[alone] = flattened([e.ids for e in encoded])
         starts[alone] += at
         return np.concatenate([*found, ids]), starts, sizes
 
-    return WordEncoder(encode_chunks, {t["content"]: t["id"] for t in spec["added_tokens"]})
+    def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids in a row, and how many belong to each word."""
+        if len(self.numbers) > WORDS_BELOW:
+            self._forget()
+        fresh = list({w: None for w in words if w not in self.numbers})
+        self.numbers.update(zip(fresh, range(len(self.numbers), len(self.numbers) + len(fresh))))
+        ids, starts, sizes = self._read(fresh)
+        self.starts, self.sizes = np.concatenate([self.starts, starts + len(self.flat)]), np.concatenate([self.sizes, sizes])
+        self.flat = np.concatenate([self.flat, ids.astype(np.uint32)])
+        each = np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
+        return gather(self.flat, self.starts[each], self.sizes[each]), self.sizes[each]
+
+
+def _encoder(path: str) -> WordEncoder:
+    spec = load_tokenizer_file(path)
+    library = Tokenizer.from_file(path)
+    library.no_truncation()
+    library.no_padding()
+    words = _LibraryWords(library)
+    signs = {s: library.encode(s, add_special_tokens=False).ids[0] for s in ".,;:!?"}
+
+    def encode_chunks(chunks: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        # One sign after a word of letters is always a token of its own.
+        after = np.fromiter((signs[c[-1]] if c[-1:] in signs and c[-2:-1].isalpha() and c[1:-1].isalpha() else -1 for c in chunks), np.int64, len(chunks))
+        ids, sizes = words.encode([c if sign < 0 else c[:-1] for c, sign in zip(chunks, after.tolist())])
+        ends, signed = np.cumsum(sizes), after >= 0
+        ids, sizes = np.insert(ids, ends[signed], after[signed]), sizes + signed
+        return ids, np.cumsum(sizes) - sizes, sizes
+
+    return WordEncoder(encode_chunks, {t["content"]: t["id"] for t in spec["added_tokens"]}, CHUNKS)
 
 
 def write_shards(docs: DataFrame, out: str, tokenizer: str, end_id: int = 0, id_col: str = "doc_id", text_col: str = "text", shards: int | None = None) -> DataFrame:
@@ -124,7 +160,7 @@ def write_shards(docs: DataFrame, out: str, tokenizer: str, end_id: int = 0, id_
     folder = out.rstrip("/") + "/shards"
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(tokenizer)
+        encoder = held_by_worker(("shards", tokenizer), lambda: _encoder(tokenizer))
         kind = np.dtype("<u2" if max(encoder.specials.values(), default=0) < 2**16 and end_id < 2**16 and Tokenizer.from_file(tokenizer).get_vocab_size() <= 2**16 else "<u4")
         name, sink, at = f"{uuid.uuid4().hex}.ids", None, 0
         for batch in batches:

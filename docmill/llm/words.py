@@ -8,13 +8,16 @@ distinct word is encoded once per worker and texts become array look-ups.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Hashable, Iterable
 from itertools import chain
+from typing import Any, TypeVar
 
 import numpy as np
 import pyarrow as pa
 import regex
 
+T = TypeVar("T")
+
 # The split pattern of byte-level BPE: contractions, then words, numbers and other
 # signs with the space before them, then white space.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -26,6 +29,21 @@ MAX_WORDS = 1_000_000  # cache entries; a full cache starts anew, which changes
 SLICE_CHARS = 4_000_000  # texts are encoded in slices of about this size, to bound memory
 
 
+_HELD: dict[Hashable, Any] = {}
+
+
+def held_by_worker(key: Hashable, make: Callable[[], T]) -> T:
+    """What ``make`` gives, kept in this Python worker until something else is asked for.
+
+    Workers live on from task to task and from job to job.  Each operator keeps the words it
+    has met here, so that a worker holds one operator's memory at a time, not that of all.
+    """
+    if key not in _HELD:
+        _HELD.clear()
+        _HELD[key] = make()
+    return _HELD[key]
+
+
 def load_tokenizer_file(path: str) -> dict:
     """Read a byte-level BPE file of the tokenizers library and check its kind.
 
@@ -76,8 +94,8 @@ class WordEncoder:
     ``specials`` maps strings that stand for one id wherever a text has them.
     """
 
-    def __init__(self, encode_words: Callable[[list[str]], tuple[np.ndarray, np.ndarray, np.ndarray]], specials: dict[str, int]):
-        self.encode_words = encode_words
+    def __init__(self, encode_words: Callable[[list[str]], tuple[np.ndarray, np.ndarray, np.ndarray]], specials: dict[str, int], limit: int = MAX_WORDS):
+        self.encode_words, self.limit = encode_words, limit
         self.specials = specials
         self.special_split = regex.compile("(" + "|".join(map(regex.escape, specials)) + ")") if specials else None
         self._forget()
@@ -118,7 +136,7 @@ class WordEncoder:
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and how many belong to each text (NULL: none)."""
-        if len(self.numbers) > MAX_WORDS:
+        if len(self.numbers) > self.limit:
             self._forget()
         number = self.numbers.__getitem__
         words = [np.fromiter(map(number, c), np.int64, len(c)) for c in (self._chunks(t or "") for t in texts)]

@@ -80,3 +80,27 @@ def test_mixing_without_labels_or_rows(spark):
     docs, labels = documents(spark, ["a b", "c"]), spark.createDataFrame([], "doc_id bigint, domain string")
     assert {r.rate for r in soft_mixing.mix(docs, labels, {"x": 1.0, "y": 1.0}).collect()} == {1.0}
     assert soft_mixing.mix(docs.where("doc_id < 0"), labels, {"x": 1.0}).count() == 0
+
+
+def test_words_that_occur_together_count_once(spark):
+    # Invented documents: "fog" and twenty more words stand together in either kind, "vile" in one alone.
+    shared = " ".join(f"fog{k}" for k in range(20))
+    texts = [f"{'vile' if n % 5 == 0 else 'mild'} {shared if n % 5 == 0 or n % 5 == 1 else ''} {made_up('ka', n, 20)}" for n in range(1000)]
+    labels = spark.createDataFrame([(n, "bad" if n % 5 == 0 else "fine") for n in range(0, 700)], "doc_id bigint, domain string")
+    found = soft_mixing.mix(documents(spark, texts), labels, {"fine": 0.8, "bad": 0.2}).where("doc_id >= 700").collect()
+    assert len(found) == 300 and all((r.membership["bad"] > 0.5) == (r.doc_id % 5 == 0) for r in found)
+
+
+def test_a_label_decides(spark):
+    docs = documents(spark, [made_up("ka", n) for n in range(20)])
+    labels = spark.createDataFrame([(3, "x"), (4, "y"), (4, "y")], "doc_id bigint, domain string")
+    rows = {r.doc_id: r.membership for r in soft_mixing.mix(docs, labels, {"x": 0.5, "y": 0.5}).collect()}
+    assert len(rows) == 20 and rows[3] == {"x": 1.0, "y": 0.0} and rows[4] == {"x": 0.0, "y": 1.0}
+
+
+def test_rare_languages_are_learned_and_marks_are_no_letters(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "TRAIN_WORDS", 60)
+    rows = [(n, made_up("sch" if n % 40 == 0 else "ka", n), "rare" if n % 40 == 0 else "common") for n in range(400)]
+    model = language_id.train_on(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"))
+    assert model.languages == ["common", "rare"]
+    assert [r.lang_pred for r in language_id.predict(documents(spark, ["́̈", "12 ́"]), model).collect()] == ["und", "und"]

@@ -49,7 +49,7 @@ def test_audit_equals_sql(docs):
 
 
 def test_small_blocks_and_passes_change_nothing(docs, monkeypatch):
-    for name, value in (("BLOCK_TERMS", 7), ("PASS_TERMS", 20), ("HELD_WORDS", 10), ("SLAB", 5)):
+    for name, value in (("BLOCK_TERMS", 7), ("PASS_TERMS", 20), ("HELD_WORDS", 10), ("SUMMED_WORDS", 100), ("SLAB", 5)):
         monkeypatch.setattr(source_audit, name, value)
     assert Counter(map(tuple, source_audit.audit_sources(docs).collect())) == expected(docs)
 

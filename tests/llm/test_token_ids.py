@@ -8,6 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from docmill.llm import bpe, token_shards
+from docmill.llm.words import held_by_worker
 from tests.llm.rows import documents, odd_texts, prose
 
 
@@ -64,3 +65,24 @@ def test_perfect_hash_gives_every_key_its_own_place():
     levels, places = token_shards.build_levels(keys)
     assert sorted(places) == list(range(len(keys)))
     assert (token_shards.find_places(levels, keys) == places).all()
+
+
+def test_a_worker_holds_one_cache():
+    made = []
+
+    def make(name):
+        made.append(name)
+        return name
+
+    assert [held_by_worker(k, lambda k=k: make(k)) for k in "aabba"] == list("aabba")
+    assert made == ["a", "b", "a"]
+
+
+def test_full_word_caches_change_no_ids(path, monkeypatch):
+    monkeypatch.setattr(token_shards, "CHUNKS", 20)
+    monkeypatch.setattr(token_shards, "WORDS_BELOW", 30)
+    texts = [prose(n, 40).replace("a ", "a, ").replace("o ", "o.\n ").replace("e ", "e! ") for n in range(20)] + ["x. .y 1. 's. a.. ä. 日。 A.", None]
+    library, encoder = Tokenizer.from_file(path), token_shards._encoder(path)
+    for text in texts:
+        ids, counts = encoder.encode([text])
+        assert ids.tolist() == (library.encode(text, add_special_tokens=False).ids if text else [])
