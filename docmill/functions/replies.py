@@ -36,8 +36,12 @@ def whole_array(body: Column, kind: str) -> Column:
     The JSON reader ignores what follows a complete value.  A second field after the
     array is only reached if the body's brackets close where the body ends.
     """
-    read = F.from_json(F.concat(F.lit('{"items":['), body, F.lit('],"closed":1}')), f"items {kind}, closed int", STRICT_JSON)
-    return F.when(read["closed"] == 1, read["items"])
+    text = F.concat(F.lit('{"items":['), body, F.lit('],"closed":1}'))
+    # A body can close the array itself and go on with a field of its own.
+    more = body.rlike(r'\]\s*,\s*"') & (F.size(F.json_object_keys(text)) != 2)
+    read = F.from_json(text, f"items {kind}, closed int", STRICT_JSON)
+    # The lambda's argument is read once, however often it is used.
+    return F.transform(F.array(read), lambda r: F.when((r["closed"] == 1) & ~more, r["items"]))[0]
 
 
 def parse_json_array(body: Column) -> Column:
@@ -71,14 +75,6 @@ def parse_objects(reply: Column) -> Column:
     return parse_body(unfence(reply))
 
 
-def object_texts(reply: Column) -> Column:
-    """Each object of the reply as JSON text, values keeping their JSON types.
-
-    Aligned with ``parse_objects``: element i is the text of object i.
-    """
-    return body_texts(unfence(reply))
-
-
 def ordered_entries(obj: Column) -> Column:
     """Distinct keys in first-appearance order, each with the last value given for it."""
     return dedupe_entries(F.map_entries(obj))
@@ -144,8 +140,3 @@ def strict_output(entries: Column) -> Column:
     return F.when(has_key(entries, "question"), value_of(entries, "answer")).otherwise(
         value_of(entries, "ANSWER")
     )
-
-
-def entries_json(entries: Column) -> Column:
-    """The object as JSON text, keys in order, one value per key."""
-    return F.to_json(F.map_from_entries(entries))

@@ -7,7 +7,7 @@ and the text sink all derive from that one computation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docmill.functions.paths import flat_out_path, is_legacy, key_area, route_format
@@ -195,6 +195,12 @@ def extract_corpus(
     )
 
 
+def own_path(digits: int = 8) -> Column:
+    """``out_path`` with a digest of the object's key before its suffix."""
+    digest = F.substring(F.md5(F.encode(F.col("object_key"), "UTF-8")), 1, digits)
+    return F.concat(F.expr("substr(out_path, 1, length(out_path) - 4)"), F.lit("."), digest, F.lit(".txt"))
+
+
 def text_corpus_paths(corpus: DataFrame) -> DataFrame:
     """Output paths for ok objects; colliding names keep one winner, others get a key hash."""
     ok = corpus.where(F.col("status") == "ok").select(
@@ -205,16 +211,4 @@ def text_corpus_paths(corpus: DataFrame) -> DataFrame:
         flat_out_path(F.col("object_key")).alias("out_path"),
     )
     marked = mark_collisions(ok)
-    loser_path = F.concat(
-        F.expr("substr(out_path, 1, length(out_path) - 4)"),
-        F.lit("."),
-        F.substring(F.md5(F.encode(F.col("object_key"), "UTF-8")), 1, 8),
-        F.lit(".txt"),
-    )
-    return marked.withColumn("written_path", F.when(F.col("is_winner"), F.col("out_path")).otherwise(loser_path))
-
-
-def partition_by_status(status: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(corpus side, rejects side) of one status table; store it first so both read the same rows."""
-    ok = F.col("status") == "ok"
-    return status.where(ok), status.where(~ok)
+    return marked.withColumn("written_path", F.when(F.col("is_winner"), F.col("out_path")).otherwise(own_path()))

@@ -38,10 +38,6 @@ def _y(top: Column) -> Column:
     return top.try_cast("int")
 
 
-# Height of the horizontal bands used to pair lines with the tables that can
-# contain them, in points, and the most bands one table may span.
-
-
 def exclude_table_text(elements: DataFrame, compat: bool = False) -> DataFrame:
     """Text lines not strictly inside a table of their page (all four sides).
 
@@ -182,7 +178,8 @@ def assemble_pages(blocks: DataFrame, compat: bool = False, with_tables: bool =
         *PAGE,
         F.col("_run").alias("_k"),
         F.lit(1).alias("_t"),
-        F.concat(F.lit("\n"), table_markdown(F.col("grid"), compat), F.lit("\n")).alias("piece"),
+        # A table whose cells weren't read has nothing to show.
+        F.when(F.col("grid").isNull() & F.lit(not compat), "").otherwise(F.concat(F.lit("\n"), table_markdown(F.col("grid"), compat), F.lit("\n"))).alias("piece"),
     )
     pieces = text_runs.unionByName(table_pieces)
     return pieces.groupBy(*PAGE).agg(

@@ -156,31 +156,39 @@ def _write_and_keep_receipts(paths: DataFrame, target: str, base: str) -> DataFr
     return paths.sparkSession.read.parquet(f"{base}/receipts")
 
 
-def write_text_corpus(spark: SparkSession, root: str, out_root: str | None = None, tables: str = "drop") -> DataFrame:
-    """Write every ok object's text to ``out_root``/written_path and return the paths.
+def _write_texts(corpus: DataFrame, out_root: str | None) -> DataFrame:
+    """Write every ok text of ``corpus``; returns the rows of the files that were written.
 
     The paths and texts are stored once, so the files written and the rows
     returned come from the same computation.  Files that could not be written
     are not returned; they are in the ``receipts`` table with their error.
     """
-    base = work_dir(spark, "text-corpus")
-    target = out_root or f"{base}/text"
-    extraction.text_corpus_paths(extract_corpus(spark, root, tables)).write.parquet(f"{base}/paths")
-    paths = spark.read.parquet(f"{base}/paths")
-    receipts = _write_and_keep_receipts(paths, target, base)
-    written = receipts.where("error IS NULL").select("written_path")
-    return paths.join(written, "written_path", "left_semi").select("object_id", "object_key", "area", "out_path", "written_path", "is_winner")
+    base = work_dir(corpus.sparkSession, "text-corpus")
+    extraction.text_corpus_paths(corpus).write.parquet(f"{base}/paths")
+    paths = corpus.sparkSession.read.parquet(f"{base}/paths")
+    receipts = _write_and_keep_receipts(paths, out_root or f"{base}/text", base)
+    return paths.join(receipts.where("error IS NULL").select("written_path"), "written_path", "left_semi")
 
 
-def extract_files(spark: SparkSession, root: str, out_root: str | None = None, tables: str = "drop") -> DataFrame:
-    """From a folder of raw files to text files in one call; returns a status per file.
+def write_text_corpus(spark: SparkSession, root: str, out_root: str | None = None, tables: str = "drop") -> DataFrame:
+    """Write every ok object's text to ``out_root``/written_path and return the paths."""
+    written = _write_texts(extract_corpus(spark, root, tables), out_root)
+    return written.select("object_id", "object_key", "area", "out_path", "written_path", "is_winner")
+
+
+def write_corpus_with_tables(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Write the corpus with the tables of PDF files as Markdown where they stand on the page."""
+    written = _write_texts(extract_corpus(spark, root, tables="keep"), out_root)
+    return written.select("object_id", "object_key", "written_path", "text")
 
-    Files are read once and stored by format, so a decoder opens only its own.  Decoder
-    rows are stored too, as errors and texts both come from them.  A file that can't be
-    decoded is an error row.  Results: see ``extract_bucket_corpus``.
+
+def _decode_and_extract(files: DataFrame, target: str, tables: str) -> DataFrame:
+    """Decode files given as listing rows and extract their corpus; see ``extract_bucket_corpus``.
+
+    Files are stored by format, so a decoder opens only its own.  Decoder rows are stored too, as
+    errors and texts both come from them.
     """
-    target = out_root or work_dir(spark, "extract-files")
-    files = src.scan_binary_files(spark, root).withColumn("fetch_error", F.lit(None).cast("string"))
+    spark = files.sparkSession
     files = files.withColumn("route", route_format(F.col("object_key")))
     files.write.partitionBy("route").parquet(f"{target}/bucket_objects.parquet")
     listing = spark.read.schema(files.schema).parquet(f"{target}/bucket_objects.parquet")
@@ -190,6 +198,35 @@ def extract_files(spark: SparkSession, root: str, out_root: str | None = None, t
     return extract_bucket_corpus(spark, target, f"{target}/result", tables)
 
 
+def extract_files(spark: SparkSession, root: str, out_root: str | None = None, tables: str = "drop") -> DataFrame:
+    """From a folder of raw files to text files in one call; returns a status per file.
+
+    A file that can't be decoded is an error row.
+    """
+    files = src.scan_binary_files(spark, root).withColumn("fetch_error", F.lit(None).cast("string"))
+    return _decode_and_extract(files, out_root or work_dir(spark, "extract-files"), tables)
+
+
+def extract_raw_files(spark: SparkSession, root: str, out_root: str | None = None, tables: str = "drop") -> DataFrame:
+    """From the stored bytes of files (``raw_files``) to text files; returns status and text per file.
+
+    Text files are under ``out_root``/result/text by area, the files that gave none in ``result/rejects``.
+    """
+    target = out_root or work_dir(spark, "extract-raw-files")
+    content = F.col("content")
+    files = read_table(spark, root, "raw_files").select(
+        "version_id",
+        F.col("version_id").alias("object_id"),
+        "object_key",
+        F.length(content).cast("bigint").alias("size_bytes"),
+        F.lit(None).cast("timestamp_ntz").alias("modified_at"),
+        content,
+        F.when(content.isNull(), "no content stored").alias("fetch_error"),
+    )
+    _decode_and_extract(files, target, tables)
+    return spark.read.parquet(f"{target}/result/corpus").select("version_id", "object_key", "format", "status", "text")
+
+
 def extract_bucket_corpus(spark: SparkSession, root: str, out_root: str | None = None, tables: str = "drop") -> DataFrame:
     """The whole extraction job: statuses for every object, text files for the ok ones.
 

@@ -23,39 +23,18 @@ def qa_records_of(pairs: DataFrame, listing: DataFrame, manifest: DataFrame) ->
     return records.join(version_sources(listing, manifest), "version_id", "left").select(*QA_COLUMNS)
 
 
-def build_qa_dataset(replies: DataFrame, listing: DataFrame, manifest: DataFrame, seed: int = 42) -> DataFrame:
-    """QA records split exactly 80/10/10 by a seeded hash of their lineage."""
-    records = qa_records(replies, listing, manifest)
-    return exact_split(records, ["version_id", "line_no", "pair_no"], seed)
-
-
 def split_dataset(records: DataFrame, seed: int = 42) -> DataFrame:
     return exact_split(records, ["version_id", "line_no", "pair_no"], seed).select(
         "version_id", "line_no", "pair_no", "split"
     )
 
 
-def instruction_pairs(replies: DataFrame, backend: str = "hosted", max_lines: int | None = 100) -> DataFrame:
-    return ops.final_pairs(replies, backend, max_lines)
-
-
-def build_instruction_dataset(
-    replies: DataFrame, listing: DataFrame, manifest: DataFrame, max_lines: int | None = 100
-) -> DataFrame:
-    """Hosted-flow records: first ``max_lines`` lines per document, strict keys, citation."""
-    return instruction_records_of(instruction_pairs(replies, "hosted", max_lines), listing, manifest)
-
-
 def instruction_records_of(pairs: DataFrame, listing: DataFrame, manifest: DataFrame) -> DataFrame:
     """Instruction records (strict keys, citation) of final-reply pairs."""
     records = ops.to_instruction_records(pairs)
     return records.join(version_sources(listing, manifest), "version_id", "left").select(*INSTRUCTION_COLUMNS)
 
 
-def instruction_dataset_rejects(replies: DataFrame, max_lines: int | None = 100) -> DataFrame:
-    return ops.instruction_layout_rejects(instruction_pairs(replies, "hosted", max_lines))
-
-
 def load_edited_jsonl(spark, root: str, rejects_path: str | None = None) -> DataFrame:
     """Reload edited JSONL lines; quarantined lines are written to a rejects table."""
     from docmill.session import work_dir

@@ -115,7 +115,8 @@ def build_qa_dataset(spark: SparkSession, root: str, out: str | None = None, see
 
 def split_dataset(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
     replies, listing, manifest = _inputs(spark, root)
-    return datasets.split_dataset(datasets.qa_records(replies, listing, manifest), seed)
+    # The split counts and ranks records in two passes, so they are stored first.
+    return datasets.split_dataset(_stored(datasets.qa_records(replies, listing, manifest), "qa-records"), seed)
 
 
 def write_qa_jsonl(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -125,8 +126,7 @@ def write_qa_jsonl(spark: SparkSession, root: str, out: str | None = None) -> Da
     replies, listing, manifest = _inputs(spark, root)
     records = datasets.qa_records(replies, listing, manifest).select("question", "input", "answer", "source")
     target = out or work_dir(spark, "qa-jsonl")
-    write_jsonl(records, target)
-    return read_jsonl(spark, target, "question string, input string, answer string, source string")
+    return read_jsonl(spark, write_jsonl(records, target), "question string, input string, answer string, source string")
 
 
 def build_instruction_dataset(spark: SparkSession, root: str, out: str | None = None, replies_path: str | None = None) -> DataFrame:

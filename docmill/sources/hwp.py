@@ -6,14 +6,10 @@ records, raw-deflated when compressed.  A record header is a little-endian
 32-bit word: tag in bits 0-9, level in bits 10-19, payload size in bits
 20-31, where 0xFFF means the real size follows as another 32-bit word.  Tag
 67 carries paragraph text as UTF-16LE.
-
-Opening the OLE container needs the optional ``olefile`` package on the
-executors; without it each HWP file gives one error row saying so.
 """
 
 from __future__ import annotations
 
-import io
 import re
 import struct
 import zlib
@@ -21,6 +17,7 @@ import zlib
 from pyspark.sql import DataFrame
 
 from docmill.sources.decoding import decode_objects
+from docmill.sources.ole import CompoundFile
 
 HWP_RECORDS = "version_id bigint, section_no int, record_no int, tag int, level int, text string, error string"
 PARA_TEXT = 67
@@ -74,12 +71,9 @@ def decode_hwp_streams(streams: dict[str, bytes]) -> list[dict]:
 
 
 def open_ole_streams(content: bytes) -> dict[str, bytes]:
-    try:
-        import olefile
-    except ImportError as exc:
-        raise RuntimeError("reading HWP containers needs the olefile package") from exc
-    with olefile.OleFileIO(io.BytesIO(content)) as ole:
-        return {"/".join(entry): ole.openstream(entry).read() for entry in ole.listdir() if entry[0] in ("FileHeader", "BodyText")}
+    """The file header and the body sections, by path."""
+    ole = CompoundFile(content)
+    return {path: ole.read(path) for path in ole.streams if path == "FileHeader" or _SECTION.match(path)}
 
 
 def decode_hwp(content: bytes, opener=open_ole_streams) -> list[dict]:

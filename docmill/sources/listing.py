@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docmill.functions.paths import route_format
 from docmill.sinks.files import filesystem_of
 
 LISTING_COLUMNS = (
@@ -40,18 +39,6 @@ def scan_objects(listing: DataFrame) -> DataFrame:
     return distinct_versions(listing).withColumn("fetched", F.col("content").isNotNull())
 
 
-def latest_version_ids(listing: DataFrame) -> DataFrame:
-    """(object_id, version_id) of each object's current version.
-
-    The current version has the greatest ``modified_at``, then the greatest
-    ``version_id``.  ``max_by`` aggregates map-side first, so a hot object
-    costs one partial row per task, not a shuffle of all its versions.
-    """
-    return listing.groupBy("object_id").agg(
-        F.max_by("version_id", F.struct("modified_at", "version_id")).alias("version_id")
-    )
-
-
 def latest_versions(listing: DataFrame, columns=LISTING_COLUMNS) -> DataFrame:
     """Listing rows of each object's current version, one per object.
 
@@ -64,10 +51,6 @@ def latest_versions(listing: DataFrame, columns=LISTING_COLUMNS) -> DataFrame:
     return listing.groupBy("object_id").agg(pick.alias("_v")).select("object_id", "_v.*")
 
 
-def with_format(df: DataFrame, key_col: str = "object_key") -> DataFrame:
-    return df.withColumn("format", route_format(F.col(key_col)))
-
-
 def relative_key(path: Column, root: str) -> Column:
     """A file's object key: its path relative to ``root`` (the whole path if outside it)."""
     prefix = root.rstrip("/") + "/"

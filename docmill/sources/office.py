@@ -7,6 +7,7 @@ not a readable zip package give one error row.
 
 from __future__ import annotations
 
+import datetime as dt
 import io
 import posixpath
 import re
@@ -124,8 +125,38 @@ def _column_index(letters: str) -> int:
     return n - 1
 
 
+# Built-in number formats that show a date or a time.
+DATE_FORMATS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
+# Parts of a number format that are shown as they are: quoted or escaped text, colours and locales.
+_FORMAT_TEXT = re.compile(r'"[^"]*"|\\.|_.|\[(?!h+\]|m+\]|s+\])[^\]]*\]', re.IGNORECASE)
+
+
+def _date_styles(z: zipfile.ZipFile) -> set[int]:
+    """Numbers of the cell styles that show a number as a date."""
+    if "xl/styles.xml" not in z.namelist():
+        return set()
+    styles = _part(z, "xl/styles.xml")
+    own = {int(f.get("numFmtId")): f.get("formatCode", "") for f in styles.iterfind("s:numFmts/s:numFmt", NS)}
+    dates = {n for n, code in own.items() if re.search("[dmyhs]", _FORMAT_TEXT.sub("", code.split(";")[0]), re.IGNORECASE)}
+    formats = [int(xf.get("numFmtId", "0")) for xf in styles.iterfind("s:cellXfs/s:xf", NS)]
+    return {n for n, f in enumerate(formats) if f in dates or f in DATE_FORMATS and f not in own}
+
+
+def date_text(serial: str, from_1904: bool = False) -> str:
+    """A stored day number as ``yyyy-MM-dd HH:mm:ss``; one that is no date stays as it is.
+
+    Day 60 is 29 February 1900, which never was: days before it count from a day later.
+    """
+    try:
+        days = float(serial)
+        first = dt.datetime(1904, 1, 1) if from_1904 else dt.datetime(1899, 12, 31 if days < 60 else 30)
+        return str(first + dt.timedelta(seconds=round(days * 86400)))
+    except (ValueError, OverflowError):
+        return serial
+
+
 def decode_xlsx(content: bytes) -> list[dict]:
-    """Every cell of every sheet as text (shared strings resolved, numbers as stored)."""
+    """Every cell of every sheet as text: shared strings resolved, dates written out, other numbers as stored."""
     rows: list[dict] = []
     with zipfile.ZipFile(io.BytesIO(content)) as z:
         shared: list[str] = []
@@ -133,8 +164,11 @@ def decode_xlsx(content: bytes) -> list[dict]:
             for si in _part(z, "xl/sharedStrings.xml").findall("s:si", NS):
                 shared.append("".join(t.text or "" for t in si.iter(_q("s", "t"))))
         book = "xl/workbook.xml"
-        rels = _rels(z, book)
-        sheets = _part(z, book).find("s:sheets", NS)
+        rels, dates = _rels(z, book), _date_styles(z)
+        workbook = _part(z, book)
+        settings = workbook.find("s:workbookPr", NS)
+        from_1904 = settings is not None and settings.get("date1904") in ("1", "true")
+        sheets = workbook.find("s:sheets", NS)
         for sheet_no, sheet in enumerate(list(sheets) if sheets is not None else []):
             name = sheet.get("name")
             data = _part(z, rels[sheet.get(_q("r", "id"))]).find("s:sheetData", NS)
@@ -152,6 +186,8 @@ def decode_xlsx(content: bytes) -> list[dict]:
                         value = "TRUE" if v.text == "1" else "FALSE"
                     else:
                         value = v.text if v is not None else None
+                        if value and kind in (None, "n") and int(c.get("s", "0")) in dates:
+                            value = date_text(value, from_1904)
                     rows.append({
                         "sheet_no": sheet_no, "sheet_name": name,
                         "row_no": int(match.group(2)) - 1, "col_no": _column_index(match.group(1)), "value": value,

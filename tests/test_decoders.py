@@ -119,7 +119,7 @@ def test_hwp_sections(spark):
     assert texts[1] == "끝\n\n"
 
 
-def test_hwp_without_container_reader_is_one_error_row(spark):
+def test_bytes_that_are_no_container_give_one_error_row(spark):
     rows = hwp.scan_hwp_records(listing(spark, [("x.hwp", b"not an ole file")])).collect()
     assert len(rows) == 1 and rows[0].error
 

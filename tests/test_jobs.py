@@ -5,13 +5,13 @@ import hashlib
 import json
 import os
 
-import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from docmill.operators import catalog, extraction
 from docmill.sinks.files import write_text_files
+from docmill.sinks.datasets import publish_splits, read_published
 from docmill.sinks.jsonl import read_jsonl, write_jsonl
+from docmill.sinks.snapshots import current_folder
 from docmill.sinks.tables import append_new
 from docmill.sources.jsonl import load_edited_jsonl, publishable_records
 from docmill.streaming import jobs
@@ -93,10 +93,11 @@ def test_append_new_is_idempotent(spark, scratch):
 def test_jsonl_round_trip(spark, scratch):
     # Made-up records.
     rows = spark.createDataFrame([("질문?", "", "답.", None), ("q", "", "a", "src")], "question string, input string, answer string, source string")
-    path = os.path.join(scratch, "jsonl")
-    write_jsonl(rows, path)
-    with pytest.raises(AnalysisException):  # what is there already is never replaced
-        write_jsonl(rows.limit(1), path)
+    base = os.path.join(scratch, "jsonl")
+    earlier = write_jsonl(rows.limit(1), base)
+    path = write_jsonl(rows, base)
+    # The rerun takes the place of the first output, whose files stay as they were.
+    assert current_folder(spark, base) == path != earlier and spark.read.text(earlier).count() == 1
     lines = []
     for name in sorted(os.listdir(path)):
         if name.endswith(".json"):
@@ -111,6 +112,15 @@ def test_jsonl_round_trip(spark, scratch):
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, rows.collect()), key=str)
 
 
+def test_published_splits_are_replaced(spark, scratch):
+    first = spark.createDataFrame([(1, "train"), (2, "test")], "id int, split string")
+    publish_splits(first, scratch)
+    publish_splits(first.where("id = 1"), scratch)
+    assert [tuple(r) for r in read_published(spark, scratch, first).collect()] == [(1, "train")]
+    publish_splits(first.limit(0), scratch)
+    assert read_published(spark, scratch, first).count() == 0
+
+
 def test_edited_jsonl(spark):
     # Hand-edited lines, made up for the test.
     raw = [
