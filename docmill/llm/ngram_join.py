@@ -34,10 +34,10 @@ MAX_WORDS = 300_000  # remembered hashes of words; forgetting them changes no re
 
 def prefix_length(threshold: float, recall: float = RECALL) -> int:
     """The longest prefix that finds a pair at ``threshold`` with probability ``recall``."""
-    depth = DEPTH
-    while depth > 1 and 1 - (1 - threshold**depth) ** TREES < recall:
-        depth -= 1
-    return depth
+    for depth in range(DEPTH, 0, -1):
+        if 1 - (1 - threshold**depth) ** TREES >= recall:
+            return depth
+    raise ValueError(f"{TREES} tries don't find pairs at {threshold} with a probability of {recall}")
 
 
 class _WordHashes(dict):
@@ -168,5 +168,9 @@ def join_similar(docs: DataFrame, threshold: float = 0.8, n: int = 5, id_col: st
     counts = links.groupBy("id").agg(F.sum("links").alias("n_links"))
     classes = components(links.select(F.col("id").alias("a"), F.col("least").alias("b")))
     linked = counts.join(classes, F.col("id") == F.col("node"), "left").select(F.col("id").alias("text_id"), "n_links", F.col("component"))
-    named = sketches.select("id", "digest").join(texts.select("digest", "text_id"), "digest", "left").select("id", F.coalesce("text_id", "id").alias("text_id"))
-    return named.join(linked, "text_id", "left").select(F.col("id").alias(id_col), "text_id", F.coalesce("component", "text_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"))
+    # Classes go to the distinct texts first; the copies of a text that very many documents hold are met last, in
+    # a join of two stored tables that can be split.
+    classed = stored(texts.select("digest", "text_id").join(linked, "text_id", "left"), "text-classes")
+    found = sketches.select("id", "digest").join(classed, "digest", "left")
+    text_id = F.coalesce("text_id", "id")
+    return found.select(F.col("id").alias(id_col), text_id.alias("text_id"), F.coalesce("component", text_id).alias("class_id"), F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"))

@@ -42,13 +42,20 @@ def fitting_rule(rules: list[Rule]) -> Column:
 
 
 def page_address(url: Column) -> Column:
-    """What names a page: host, path and query; not the scheme or the fragment."""
-    return F.concat(host_of(url), F.regexp_extract(url, r"^[\s\S]*?://[^/?#]*([^#]*)", 1))
+    """What names a page: host, path and query; not the scheme or the fragment.
+
+    A host alone names the same page as the host and ``/``.
+    """
+    rest = F.regexp_extract(url, r"^[\s\S]*?://[^/?#]*([^#]*)", 1)
+    return F.concat(host_of(url), F.when(rest.startswith("/"), "").otherwise("/"), rest)
 
 
 def link_targets(html: Column) -> Column:
-    """Urls, as written, that a page names as its canonical address or sends its readers on to."""
-    tags = F.regexp_extract_all(html, F.lit(r"(?i)(<(?:link|meta)\b[^>]*>)"), F.lit(1))
+    """Urls, as written, that a page names as its canonical address or sends its readers on to.
+
+    Tags inside comments don't count.
+    """
+    tags = F.regexp_extract_all(F.regexp_replace(html, r"<!--[\s\S]*?(?:-->|$)", ""), F.lit(r"(?i)(<(?:link|meta)\b[^>]*>)"), F.lit(1))
     canonical = F.filter(tags, lambda t: t.rlike(r"""(?i)^<link\b[^>]*\brel\s*=\s*["']?canonical\b"""))
     refresh = F.filter(tags, lambda t: t.rlike(r"""(?i)^<meta\b[^>]*\bhttp-equiv\s*=\s*["']?refresh\b"""))
     urls = F.concat(

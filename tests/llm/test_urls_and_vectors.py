@@ -88,3 +88,14 @@ def test_top_k_equals_all_scores(spark, monkeypatch):
     found = metric_search.top_k(table, table.where("vec_id % 100 = 0")).collect()
     assert {(r.query_id, r.rank): (r.vec_id, r.score) for r in found} == want
     assert metric_search.top_k(table.where("vec_id < 0"), table.where("vec_id < 0")).count() == 0
+
+
+def test_a_host_and_its_root_are_one_page_and_comments_hold_no_links(spark):
+    # Invented pages.
+    link = '<link rel="canonical" href="{}">'
+    pages = spark.createDataFrame(
+        [(1, "http://a.net/x", link.format("http://spam.com")), (2, "http://b.net/", f"<!-- {link.format('http://spam.com/')} -->"), (3, "http://spam.com/", None)],
+        "page_id bigint, url string, html string",
+    )
+    rules = [url_filter.Rule("block", "spam.com", "/")]
+    assert {r.page_id: r.verdict for r in url_filter.judge(pages, rules).collect()} == {1: "block", 2: "allow", 3: "block"}
