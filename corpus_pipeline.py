@@ -25,16 +25,19 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
     judged on their own.
     """
     row = F.struct("doc_id", F.xxhash64("text").alias("version"))
-    named = docs.withColumn("row_", row)
-    found = language_id.predict(named, language_id.train_on(docs), id_col="row_")
+    found = language_id.predict(docs.select(row.alias("row"), "text"), language_id.train_on(docs), id_col="row")
     rejected = found.where((F.col("lang_pred") == language_id.UNKNOWN) | (F.col("score") < MIN_LANGUAGE_SCORE))
-    return named.join(rejected.select("row_"), "row_", "left_anti").select(docs.columns)
+    return docs.join(rejected, row == rejected["row"], "left_anti")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Take out lines that other documents keep, and documents with nothing else."""
-    left = line_dedup.drop_repeated_lines(docs).where("n_dropped = 0 OR btrim(text, ' \t\n') <> ''")
-    return left.withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
+    # Other columns travel as one, so none of theirs can be taken for one of the operator's.
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    packed = docs.select("doc_id", "text", F.struct(F.lit(0).alias("none_"), *others).alias("others"))
+    left = line_dedup.drop_repeated_lines(packed).where("n_dropped = 0 OR btrim(text, ' \t\n') <> ''")
+    kept = left.select("doc_id", "text", *(F.col(f"others.`{c}`") for c in others))
+    return kept.withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -51,15 +54,15 @@ def mix_domains(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
     Every document that isn't toxic stays at least once.  A row is named by its id and text.
     """
-    named = docs.withColumn("row_", F.struct("doc_id", F.xxhash64("text").alias("version")))
+    row = F.struct("doc_id", F.xxhash64("text").alias("version")).alias("row")
+    named = docs.select(row, "doc_id", "text", F.struct(*docs.columns).alias("doc"))
     labels = jobs.quality_domains(spark.read.parquet(f"{root}/labels.parquet"))
-    known = named.select("doc_id", "row_").join(labels, "doc_id").select("row_", "domain")
-    rates = soft_mixing.mix(named, known, MIX, id_col="row_", repeat=True)
+    known = named.select("doc_id", "row").join(labels, "doc_id").select("row", "domain")
+    rates = soft_mixing.mix(named.select("row", "text"), known, MIX, id_col="row", repeat=True)
     # Most rows are used once; only the others are looked up.
-    changed = rates.where("copies <> 1").select("row_", "copies").dropDuplicates(["row_"])
+    changed = rates.where("copies <> 1").select("row", "copies").dropDuplicates(["row"])
     times = F.coalesce("copies", F.lit(1))
-    copies = named.join(changed, "row_", "left").withColumn("copy_", F.explode(F.array_repeat(F.lit(1), times)))
-    return copies.select(docs.columns)
+    return named.select("row", "doc").join(changed, "row", "left").select("doc", F.explode(F.array_repeat(F.lit(1), times))).select("doc.*")
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
