@@ -17,6 +17,7 @@ CORPUS_TABLES = (
     "model_replies",
     "source_manifest",
     "qa_jsonl_lines",
+    "raw_files",
 )
 
 
