@@ -32,7 +32,7 @@ from docmill.sinks.files import filesystem_of
 
 BUCKET_KEYS = 50_000  # keys aimed at per index bucket
 # Remembered words with the signs that follow them, and remembered words; forgetting them changes no result.
-CHUNKS, WORDS_BELOW = 600_000, 1_100_000
+CHUNKS, WORDS_BELOW = 450_000, 1_500_000
 
 
 def mixed(keys: np.ndarray, seed: int) -> np.ndarray:
