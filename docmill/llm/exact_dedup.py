@@ -8,15 +8,14 @@ owns a bucket.  Hashes with several rows are chains: their texts are compared by
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docmill.llm.storage import stored
 from docmill.session import work_dir
 
 BUCKET_KEYS = 50_000  # distinct hashes a bucket holds before it splits
+WIDEST = 6  # a bucket covers at most 2**WIDEST prefixes
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -25,50 +24,41 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, UPPER, LOWER)
 
 
-class Bucket(NamedTuple):
-    first: int  # prefixes covered, both ends included
-    last: int
-    keys: int
-
-
-def split_buckets(counts: dict[int, int], depth: int, capacity: int) -> list[Bucket]:
-    """Buckets over ``2**depth`` prefixes; halves are split while they are overfull."""
-
-    def split(first: int, last: int) -> list[Bucket]:
-        keys = sum(counts.get(p, 0) for p in range(first, last + 1))
-        if keys <= capacity or first == last:
-            return [Bucket(first, last, keys)]
-        middle = (first + last) // 2
-        return split(first, middle) + split(middle + 1, last)
-
-    return split(0, 2**depth - 1)
-
-
 def prefix(key: str, depth: int) -> Column:
     """The first ``depth`` bits of a 64-bit hash."""
     return F.shiftrightunsigned(F.shiftrightunsigned(key, 1), 63 - depth) if depth else F.lit(0).cast("bigint")
 
 
-def plan_directory(keys: DataFrame, capacity: int) -> tuple[int, list[Bucket]]:
-    """Double the directory until no prefix is overfull, then cut it into buckets.
+def directory(keys: DataFrame, capacity: int) -> tuple[int, DataFrame]:
+    """Depth of the directory, and a table of its prefixes with the bucket that holds each.
 
-    Only counts per prefix reach the driver: some 16 for each bucket.  ``keys`` holds
-    distinct hashes, so equal texts can't overfill a prefix however many there are.
+    The directory doubles until no prefix is overfull.  Prefixes with a common beginning
+    share a bucket while they fit together; a bucket is named by the first it covers.
+    ``keys`` holds distinct hashes, so equal texts can't overfill a prefix however many
+    there are.  The driver sees only the total and the largest count.
     """
     total, depth = keys.count(), 0
     while capacity * 2**depth < 16 * total:
         depth += 1
     while True:
-        counts = {r.prefix: r["count"] for r in keys.groupBy(prefix("key", depth).alias("prefix")).count().collect()}
-        if max(counts.values(), default=0) <= capacity or depth >= 40:
-            return depth, split_buckets(counts, depth, capacity)
+        counts = stored(keys.groupBy(prefix("key", depth).alias("prefix")).agg(F.count("*").alias("n")), "prefix-counts")
+        if (counts.agg(F.max("n")).first()[0] or 0) <= capacity or depth >= 40:
+            break
         depth += 1
 
+    widest = min(depth, WIDEST)
+    near = counts.groupBy(F.shiftright("prefix", widest)).agg(F.collect_list(F.struct("prefix", "n")).alias("near"))
+
+    def bucket(own: Column) -> Column:
+        def together(bits: int) -> Column:
+            first = F.shiftright(own, bits)
+            return F.aggregate("near", F.lit(0).cast("bigint"), lambda n, x: n + F.when(F.shiftright(x["prefix"], bits) == first, x["n"]).otherwise(0))
+
+        fitting = (F.when(together(bits) <= capacity, F.shiftleft(F.shiftright(own, bits), bits)) for bits in range(widest, 0, -1))
+        return F.coalesce(*fitting, own)
 
-def directory(spark: SparkSession, depth: int, buckets: list[Bucket]) -> DataFrame:
-    """One row per prefix with the number of the bucket that holds it."""
-    numbers = ",".join(str(n) for n, b in enumerate(buckets) for _ in range(b.first, b.last + 1))
-    return spark.range(0, 2**depth, 1, 1).select(F.col("id").alias("prefix"), F.element_at(F.split(F.lit(numbers), ","), (F.col("id") + 1).cast("int")).cast("int").alias("bucket"))
+    placed = near.select(F.explode(F.transform("near", lambda x: F.struct(x["prefix"].alias("prefix"), bucket(x["prefix"]).alias("bucket")))).alias("at"))
+    return depth, placed.select("at.*")
 
 
 def build_index(rows: DataFrame, entries: DataFrame, path: str, capacity: int = BUCKET_KEYS) -> DataFrame:
@@ -78,7 +68,7 @@ def build_index(rows: DataFrame, entries: DataFrame, path: str, capacity: int =
     The index has one row per distinct text: bucket, key, sha, keep_id, size.
     """
     heads = stored(entries.groupBy("key").agg(F.min("sha").alias("sha"), F.max("id").alias("keep_id"), F.count("*").alias("size")), "text-heads")
-    depth, buckets = plan_directory(heads, capacity)
+    depth, buckets = directory(heads, capacity)
 
     # Only rows of chains are read again.  Equal texts meet in the aggregate's key and
     # merge before the shuffle, so a text with very many copies travels as a few rows.
@@ -90,8 +80,8 @@ def build_index(rows: DataFrame, entries: DataFrame, path: str, capacity: int =
     chains = compared.join(several, "key", "left_semi").select("key", F.sha2(F.col("text").cast("binary"), 256).alias("sha"), "keep_id", "size")
 
     placed = heads.where("size = 1").unionByName(chains).withColumn("prefix", prefix("key", depth))
-    owned = placed.join(directory(rows.sparkSession, depth, buckets), "prefix").drop("prefix")
-    owned.repartition("bucket").sortWithinPartitions("bucket", "key").write.partitionBy("bucket").parquet(path)
+    owned = placed.join(stored(buckets, "directory"), "prefix").drop("prefix")
+    owned.repartition("bucket").sortWithinPartitions("bucket", "key").write.parquet(path)
     return rows.sparkSession.read.schema(owned.schema).parquet(path)
 
 

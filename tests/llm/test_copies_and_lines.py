@@ -27,9 +27,18 @@ def test_copies_without_ids_and_in_an_empty_table(spark):
     assert exact_dedup.find_copies(rows.where("doc_id = 9")).count() == 0
 
 
-def test_only_overfull_buckets_split():
-    buckets = exact_dedup.split_buckets({0: 9, 1: 1, 2: 1, 3: 1}, 2, 10)
-    assert [(b.first, b.last, b.keys) for b in buckets] == [(0, 1, 10), (2, 3, 2)]
+def test_only_overfull_buckets_split(spark):
+    # One bucket would hold 12 of 10; its left half is full, its right half holds two.
+    keys = [n << 3 for n in range(9)] + [1 << 61, 1 << 62, 3 << 61] + [-(1 << 63), -1]
+    depth, buckets = exact_dedup.directory(spark.createDataFrame([(k,) for k in keys], "key bigint"), 10)
+    found = {r.prefix: r.bucket for r in buckets.collect()}
+    size = 2**depth
+    assert found == {0: 0, size // 8: 0, size // 4: size // 4, 3 * size // 8: size // 4, size // 2: size // 2, size - 1: size // 2}
+
+
+def test_an_index_without_texts_has_an_empty_directory(spark):
+    depth, buckets = exact_dedup.directory(spark.createDataFrame([], "key bigint"), 10)
+    assert (depth, buckets.count()) == (0, 0)
 
 
 def cleaned(texts, min_chars=20, min_docs=3):
