@@ -6,6 +6,7 @@ the one with the highest product.  Vectors are grouped around sampled centres, a
 group becomes a tree of bounded size.  A node keeps its centre, its covering radius and
 its distance to the parent's centre, and a vector its distance to its page's centre, so
 the triangle inequality rules out nodes and vectors before their distance is computed.
+The same bound keeps a query away from whole groups that can't hold a match.
 """
 
 from __future__ import annotations
@@ -19,11 +20,15 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from docmill.llm.storage import stored
+
 GROUPS = 256  # sampled centres at most
 GROUP_ROWS = 5000  # rows aimed at per centre while there are fewer than GROUPS
 TREE_ROWS = 20_000  # larger groups are split into several trees
 PAGE, FAN = 128, 8  # vectors in a page; children of an inner node
-BLOCK = 256  # queries that travel together
+BLOCK = 256  # queries that go down a tree together
+BATCH = 20_000  # queries that one task answers
+SAMPLE = 1000  # rows that give the centres and a first bound for every query
 SLACK = 1e-6  # relative, for rounding in distances
 
 
@@ -80,38 +85,49 @@ def build_tree(ids: np.ndarray, vectors: np.ndarray) -> Tree:
     return Tree(ids[order], vectors[order], to_centre, root)
 
 
-def search(tree: Tree, query_id: int, query: np.ndarray, k: int) -> list[tuple[int, int]]:
-    """The k best (score, id) of one tree, ties to the smaller id; the query's own id is left out."""
-    target = np.append(query, 0.0)
-    reach = (np.abs(tree.vectors).max() + np.abs(target).max() + 1) * SLACK * len(target)
-    best, worst = [], np.inf  # worst: distance of the k-th best so far
-    start = float(np.sqrt(((tree.root.centre - target) ** 2).sum()))
-    waiting = [(0.0, 0, start, tree.root)]
+def search(tree: Tree, ids: np.ndarray, queries: np.ndarray, worst: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Scores and ids of each query's k best in one tree, ties to the smaller id; a query's own id is left out.
+
+    ``worst`` holds a distance within which every query surely has k matches, in this tree
+    or elsewhere.  Places that stay empty have the score minus infinity.  Queries go down
+    the tree together, each only to the nodes that its own bounds don't rule out.
+    """
+    targets = np.column_stack([queries, np.zeros(len(queries))])
+    squares = (targets**2).sum(1) + (tree.vectors[0] ** 2).sum()  # all stored vectors have the same length
+    slack = (np.abs(tree.vectors).max() + np.abs(targets).max() + 1) * SLACK * targets.shape[1]
+    reach = worst + slack
+    scores, found = np.full((len(ids), k), -np.inf), np.full((len(ids), k), np.iinfo(np.int64).max)
+    waiting = [(0.0, 0, tree.root, np.arange(len(ids)), distances(targets, tree.root.centre))]
     count = 0
     while waiting:
-        bound, _, away, node = heappop(waiting)
-        if bound > worst + reach:
+        bound, _, node, rows, away = heappop(waiting)
+        if bound > reach.max():
             break
-        if node.children:
-            for child in node.children:
-                if abs(away - child.to_parent) - child.radius > worst + reach:
-                    continue  # too far, whatever the distance to its centre is
-                own = float(np.sqrt(((child.centre - target) ** 2).sum()))
-                if own - child.radius <= worst + reach:
-                    count += 1
-                    heappush(waiting, (max(0.0, own - child.radius), count, own, child))
+        near = away - node.radius <= reach[rows]
+        rows, away = rows[near], away[near]
+        for child in node.children:
+            # Too far for a query, whatever its distance to the child's centre is?
+            near = np.abs(away - child.to_parent) - child.radius <= reach[rows]
+            own = distances(targets[rows[near]], child.centre)
+            if len(own):
+                count += 1
+                heappush(waiting, (max(0.0, float(own.min()) - child.radius), count, child, rows[near], own))
+        if node.children or not len(rows):
             continue
-        near = node.first + np.flatnonzero(np.abs(away - tree.to_centre[node.first : node.last]) <= worst + reach)
-        near = near[tree.ids[near] != query_id]
-        if len(near):
-            # Whole numbers below 2**53: these products are exact.
-            scores = tree.vectors[near, :-1] @ query
-            best = sorted([*best, *((-int(s), int(i)) for s, i in zip(scores, tree.ids[near]))])[:k]
-            if len(best) == k:
-                last = tree.vectors[near[0]]
-                squared = (query @ query) + (last @ last) + 2.0 * best[-1][0]
-                worst = float(np.sqrt(max(0.0, squared)))
-    return [(-s, i) for s, i in best]
+        page = slice(node.first, node.last)
+        within = np.abs(away[:, None] - tree.to_centre[page]) <= reach[rows][:, None]
+        members = node.first + np.flatnonzero(within.any(0))
+        # Whole numbers below 2**53: these products are exact.
+        products = queries[rows] @ tree.vectors[members, :-1].T
+        products[tree.ids[members] == ids[rows][:, None]] = -np.inf
+        better = (products >= scores[rows, -1:]).any(1) if len(members) else np.zeros(len(rows), bool)
+        rows = rows[better]
+        both = np.column_stack([scores[rows], products[better]])
+        names = np.column_stack([found[rows], np.broadcast_to(tree.ids[members], (len(rows), len(members)))])
+        order = np.lexsort((names, -both), axis=1)[:, :k]
+        scores[rows], found[rows] = np.take_along_axis(both, order, 1), np.take_along_axis(names, order, 1)
+        reach[rows] = np.minimum(reach[rows], np.sqrt(np.maximum(0.0, squares[rows] - 2 * scores[rows, -1])) + slack)
+    return scores, found
 
 
 def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "vec_id", vector_col: str = "embedding", scale: int = 1024) -> DataFrame:
@@ -121,7 +137,9 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "ve
     Returns ``query_id``, ``rank`` (from 1), ``id_col`` and ``score``; ties go to the
     smaller id, and a query never finds its own id.  Vectors that are NULL or hold NULL or
     a component that isn't finite take no part, nor do rows without an id.  Shorter
-    vectors count as if filled up with zeros.  Other columns are not returned.
+    vectors count as if filled up with zeros.  Of queries that share an id the smallest
+    vector is asked about; stored rows that share one each take a rank.  Other columns are
+    not returned.
     """
 
     def whole(table: DataFrame) -> DataFrame:
@@ -129,10 +147,11 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "ve
         fine = F.forall(vector_col, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x.cast("double")) < float("inf")))
         return table.where(F.col(id_col).isNotNull() & fine).select(F.col(id_col).cast("bigint").alias("id"), numbers.alias("v"))
 
-    rows, asked = whole(vectors), whole(queries)
+    rows, asked = whole(vectors), whole(queries).groupBy("id").agg(F.min("v").alias("v"))
     norm = F.aggregate("v", F.lit(0.0), lambda a, x: a + x * x)
     size = rows.agg(F.count("*").alias("n"), F.max(F.size("v")).alias("width"), F.max(norm).alias("norm")).first()
-    width = max(1, size.width or 0, asked.agg(F.max(F.size("v"))).first()[0] or 0)
+    questions = asked.agg(F.count("*").alias("n"), F.max(F.size("v")).alias("width")).first()
+    width = max(1, size.width or 0, questions.width or 0)
     largest = size.norm or 0.0
 
     def matrix(column: pd.Series) -> np.ndarray:
@@ -146,35 +165,58 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "ve
         return np.column_stack([out, np.sqrt(np.maximum(0.0, largest - (out * out).sum(1)))])
 
     groups = max(1, min(GROUPS, size.n // GROUP_ROWS))
-    sample = rows.orderBy(F.xxhash64("id"), "id").limit(groups).toPandas()
-    centres = lifted(sample["v"])
+    sample = rows.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).toPandas()
+    sampled, sample_ids = lifted(sample["v"]), sample["id"].to_numpy(np.int64)
+    centres = sampled[:groups]
 
     def assign(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
             x = lifted(part["v"])
             part["centre"] = ((centres**2).sum(1) - 2 * x @ centres.T).argmin(1)
+            part["away"] = np.sqrt(((x - centres[part["centre"]]) ** 2).sum(1))
             yield part
 
-    grouped = rows.mapInPandas(assign, "id bigint, v array<double>, centre int")
-    # Groups are cut by a hash of the id, so one dense region never fills a single task.
-    counts = {r.centre: r["count"] for r in grouped.groupBy("centre").count().collect()}
-    cuts = F.get(F.array(*(F.lit(max(1, -(-counts.get(c, 0) // TREE_ROWS))) for c in range(max(1, len(centres))))), F.col("centre"))
-    stored = grouped.withColumn("tree", F.struct("centre", F.pmod(F.xxhash64("id"), cuts).alias("cut")))
-    names = [(c, cut) for c, n in counts.items() for cut in range(-(-n // TREE_ROWS))]
+    grouped = stored(rows.mapInPandas(assign, "id bigint, v array<double>, centre int, away double"), "grouped-vectors")
+    known = {r.centre: r for r in grouped.groupBy("centre").agg(F.count("*").alias("n"), F.max("away").alias("radius")).collect()}
+    radii = np.array([known[c].radius if c in known else -np.inf for c in range(len(centres))])
 
-    blocks = max(1, -(-asked.count() // BLOCK))
-    every_tree = F.explode(F.from_json(F.lit(str([{"centre": c, "cut": n} for c, n in names]).replace("'", '"')), "array<struct<centre:int,cut:bigint>>"))
-    sent = asked.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks))).groupBy("block").agg(F.collect_list(F.struct("id", "v")).alias("queries")).select("queries", every_tree.alias("tree"))
+    def route(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Groups that can hold one of a query's k best, judged by its k best in the sample."""
+        for part in parts:
+            x = matrix(part["v"])
+            part["worst"] = np.inf
+            if len(sampled) > k:
+                scores = x @ sampled[:, :-1].T
+                scores[sample_ids == part["id"].to_numpy()[:, None]] = -np.inf
+                least = np.partition(scores, -k, axis=1)[:, -k]
+                part["worst"] = np.sqrt(np.maximum(0.0, (x * x).sum(1) + largest - 2 * least))
+            targets = np.column_stack([x, np.zeros(len(x))])
+            away = np.stack([distances(targets, c) for c in centres], 1) if len(centres) else np.zeros((len(x), 0))
+            limit = part["worst"].to_numpy() + (np.sqrt(largest) + np.abs(x).max(initial=0) + 1) * SLACK * width
+            part["centre"] = [np.flatnonzero(near) for near in away - radii <= limit[:, None]]
+            yield part
+
+    # Groups are cut by a hash of the id, so one dense region never fills a single task.  Very many
+    # queries are cut into batches, and each batch meets its own copy of a tree.
+    cuts = F.get(F.array(*(F.lit(-(-known[c].n // TREE_ROWS) if c in known else 1) for c in range(max(1, len(centres))))), F.col("centre"))
+    batches = F.lit(max(1, -(-questions.n // BATCH)))
+    key = ["centre", "cut", "batch"]
+    members = grouped.withColumn("cut", F.pmod(F.xxhash64("id"), cuts)).withColumn("batch", F.explode(F.sequence(F.lit(0), batches - 1)))
+    routed = asked.mapInPandas(route, "id bigint, v array<double>, worst double, centre array<int>").withColumn("centre", F.explode("centre"))
+    sent = routed.withColumn("cut", F.explode(F.sequence(F.lit(0).cast("bigint"), cuts.cast("bigint") - 1))).withColumn("batch", F.pmod(F.xxhash64("id"), batches).cast("int"))
 
     def answer(members: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        if len(members):
+        out = [pd.DataFrame({"query_id": [], "id": [], "score": []}, dtype=np.int64)]
+        if len(members) and len(wanted):
             tree = build_tree(members["id"].to_numpy(np.int64), lifted(members["v"]))
-            for block in wanted["queries"]:
-                ids, numbers = [q["id"] for q in block], matrix([q["v"] for q in block])
-                out += [(i, n, s) for i, q in zip(ids, numbers) for s, n in search(tree, i, q, k)]
-        return pd.DataFrame(out, columns=["query_id", "id", "score"])
-
-    found = stored.groupBy("tree").cogroup(sent.groupBy("tree")).applyInPandas(answer, "query_id bigint, id bigint, score bigint")
+            for start in range(0, len(wanted), BLOCK):
+                block = wanted.iloc[start : start + BLOCK]
+                ids = block["id"].to_numpy(np.int64)
+                scores, found = search(tree, ids, matrix(block["v"]), block["worst"].to_numpy(float), k)
+                query, place = np.nonzero(scores > -np.inf)
+                out.append(pd.DataFrame({"query_id": ids[query], "id": found[query, place], "score": scores[query, place].astype(np.int64)}))
+        return pd.concat(out)
+
+    found = members.groupBy(key).cogroup(sent.groupBy(key)).applyInPandas(answer, "query_id bigint, id bigint, score bigint")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", F.col("id").alias(id_col), "score")
