@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docmill.operators import replies as ops
-from docmill.operators.dataset import exact_split, version_sources
+from docmill.operators.dataset import exact_split, split_by_content, version_sources
 
 QA_COLUMNS = ["version_id", "line_no", "pair_no", "question", "input", "answer", "source"]
 INSTRUCTION_COLUMNS = ["version_id", "line_no", "pair_no", "instruction", "input", "output", "source"]
@@ -64,3 +64,16 @@ def publish_edited_dataset(spark, root: str, out: str | None = None, seed: int =
     return read_published(spark, target, records).select(
         "file_name", "line_no", "layout", "question", "input", "answer", "source", "split"
     )
+
+
+def split_reloaded_records(spark, root: str, seed: int = 42) -> DataFrame:
+    """Split reloaded QA records anew, by their content alone.
+
+    Datasets that were merged, edited or moved between files keep no usable file names and
+    line numbers; the sizes are exact all the same, also with many equal records.
+    """
+    from docmill.sources.jsonl import load_edited_jsonl as load
+    from docmill.sources.tables import read_table
+
+    records = load(read_table(spark, root, "qa_jsonl_lines")).where("status = 'ok' AND layout = 'qa'")
+    return split_by_content(records.select("question", "input", "answer", "source"), seed)
