@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docmill.operators.calls import VECTORS, call_id, embedding_requests, keep_calls
 from docmill.operators.prompts import prompt_expr
 from docmill.sinks.tables import append_new
 
@@ -22,7 +23,6 @@ CALLS = (
     "version_id bigint, line_no int, attempt int, context string, domain string, num_questions int, "
     "requested_at timestamp_ntz, received_at timestamp_ntz, latency_ms bigint, reply string, error string"
 )
-VECTORS = "version_id bigint, line_no int, embedding array<float>, elapsed_s double, error string"
 
 
 def _now() -> dt.datetime:
@@ -165,30 +165,14 @@ def retry_failed_calls(
     return spark.read.parquet(store)
 
 
-def _embed_batches(factory: Callable[[], object]):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        backend = factory()
-        for batch in batches:
-            ids, nos, vecs, secs, errs = [], [], [], [], []
-            for vid, no, line in zip(*(batch.column(c).to_pylist() for c in ("version_id", "line_no", "line"))):
-                t0 = time.perf_counter()
-                ((vector, error),) = backend.embed([line])
-                ids.append(vid), nos.append(no), vecs.append(vector), errs.append(error)
-                secs.append(time.perf_counter() - t0)
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "version_id": pa.array(ids, pa.int64()),
-                    "line_no": pa.array(nos, pa.int32()),
-                    "embedding": pa.array(vecs, pa.list_(pa.float32())),
-                    "elapsed_s": pa.array(secs, pa.float64()),
-                    "error": pa.array(errs, pa.string()),
-                }
-            )
-
-    return run
-
+def embed_lines(lines: DataFrame, factory: Callable[[], object], store: str, partitions: int | None = None) -> DataFrame:
+    """Embed every raw line; the vector, seconds taken and error are kept per line.
 
-def embed_lines(lines: DataFrame, factory: Callable[[], object], partitions: int | None = None) -> DataFrame:
-    """Embed every raw line; the vector and seconds taken are kept per line."""
-    rows = lines.select("version_id", "line_no", "line").repartition(partitions or call_tasks(lines.sparkSession), "version_id", "line_no")
-    return rows.mapInArrow(_embed_batches(factory), VECTORS)
+    Equal lines are sent once, and lines of similar length share a request, whose seconds
+    are divided among them.  Answers are saved in ``store`` as they come in; a job that
+    starts again with the same store sends only what is missing.
+    """
+    rows = lines.select("version_id", "line_no", call_id(F.col("line")).alias("call_id"))
+    texts = lines.where(F.col("line").isNotNull()).select(F.col("line").alias("text"))
+    vectors = keep_calls(texts, embedding_requests(factory), store, VECTORS, partitions)
+    return rows.join(vectors, "call_id", "left").select("version_id", "line_no", "embedding", F.col("seconds").alias("elapsed_s"), "error")

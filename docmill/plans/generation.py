@@ -80,9 +80,13 @@ def embed_corpus_lines(
     factory: Callable[[], object],
     out: str | None = None,
     partitions: int | None = None,
+    store: str | None = None,
 ) -> DataFrame:
-    """Embed every raw line of every decodable text file and store vectors with timings."""
+    """Embed every raw line of every decodable text file and store vectors with timings.
+
+    ``store`` keeps the model's answers; give it to let a stopped job go on where it was.
+    """
     lines = text_lines.split_lines(text_lines.text_documents(read_table(spark, root, "bucket_objects")))
     target = out or work_dir(spark, "vectors")
-    generation.embed_lines(lines, factory, partitions).write.parquet(target)
+    generation.embed_lines(lines, factory, store or work_dir(spark, "embedding-calls"), partitions).write.parquet(target)
     return spark.read.parquet(target)

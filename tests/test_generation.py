@@ -45,18 +45,44 @@ def test_one_call_per_prompt(spark, scratch):
     assert len(os.listdir(calls_dir)) == 20 + 5 * 2
 
 
-def test_embeddings_keep_vectors_and_errors(spark):
+def test_embeddings_keep_vectors_and_errors(spark, scratch):
     class HalfBroken:
         # A stand-in embedding model, made up for the test.
         def embed(self, texts):
             return [(None, "too long") if len(t) > 5 else ([float(len(t)), 0.5], None) for t in texts]
 
     lines = spark.createDataFrame([(1, 0, "ab\n"), (1, 1, "abcdefgh\n")], "version_id bigint, line_no int, line string")
-    rows = {r.line_no: r for r in generation.embed_lines(lines, HalfBroken).collect()}
+    rows = {r.line_no: r for r in generation.embed_lines(lines, HalfBroken, f"{scratch}/calls").collect()}
     assert rows[0].embedding == [3.0, 0.5] and rows[0].error is None and rows[0].elapsed_s >= 0
     assert rows[1].embedding is None and rows[1].error == "too long"
 
 
+def test_equal_lines_are_embedded_once_and_requests_are_shared(spark, scratch):
+    class Counting:
+        # A stand-in embedding model, made up for the test: tells how many texts came with each one.
+        def embed(self, texts):
+            if "bad\n" in texts and len(texts) > 1:
+                raise OSError("request refused")
+            return [(None, "refused") if t == "bad\n" else ([float(len(t)), float(len(texts))], None) for t in texts]
+
+    class Silent:
+        def embed(self, texts):
+            raise AssertionError("nothing is left to ask")
+
+    texts = ["same\n"] * 50 + [f"line {n:03}\n" for n in range(30)] + [None]
+    lines = spark.createDataFrame([(1, n, t, "x") for n, t in enumerate(texts)], "version_id bigint, line_no int, line string, error string")
+    found = {r.line_no: r for r in generation.embed_lines(lines, Counting, f"{scratch}/calls", partitions=1).collect()}
+    assert len(found) == 81
+    assert all(found[n].embedding == [5.0, 31.0] for n in range(50)) and all(found[n].embedding == [9.0, 31.0] for n in range(50, 80))
+    assert found[80].embedding is None
+    again = generation.embed_lines(lines, Silent, f"{scratch}/calls").where("embedding IS NOT NULL")
+    assert again.count() == 80
+
+    refused = spark.createDataFrame([(1, 0, "bad\n"), (1, 1, "good\n")], "version_id bigint, line_no int, line string")
+    alone = {r.line_no: (r.embedding, r.error) for r in generation.embed_lines(refused, Counting, f"{scratch}/others", partitions=1).collect()}
+    assert alone == {0: (None, "refused"), 1: ([5.0, 1.0], None)}
+
+
 def test_concurrent_calls_keep_rows_aligned(spark):
     import time as _time
 
